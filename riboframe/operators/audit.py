@@ -305,3 +305,37 @@ def drop_duplicate_rows(df: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("rows_in").cast("bigint"), F.col("rows_out").cast("bigint"),
         (F.col("rows_in") - F.col("rows_out")).cast("bigint").alias("removed"))
     return distinct, counts
+
+
+def length_quantiles(df: DataFrame, probabilities: tuple[float, ...] = (0.01, 0.5, 0.9, 0.99),
+                     accuracy: int = 10_000) -> DataFrame:
+    """Approximate percentiles of the sequence length and declared region lengths.
+
+    A mergeable quantile sketch per measure (rank error about ``1/accuracy``
+    of the count), so the profile is one partial aggregate.  Every value
+    returned is an actual value of its column.
+    """
+    measures = {
+        "seq_length": F.length("tx_sequence").cast("double"),
+        "utr5_length": F.col("utr5_length"),
+        "cds_length": F.col("cds_length"),
+        "utr3_length": F.col("utr3_length"),
+    }
+    entries = [F.struct(F.lit(m).alias("measure"), F.when(~missing(x), x).alias("x"))
+               for m, x in measures.items()]
+    long = df.select(F.inline(F.array(*entries))).filter(F.col("x").isNotNull())
+    probs = list(probabilities)
+    agg = long.groupBy("measure").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"),
+        F.percentile_approx("x", probs, accuracy).alias("q"))
+    pairs = F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), F.col("q").alias("v"))
+    return agg.select("measure", "n", F.inline(pairs)).select(
+        "measure", F.col("p").cast("double").alias("p"), "n", F.col("v").cast("double").alias("value"))
+
+
+def approx_distinct_sequences(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Exact row count and HyperLogLog++ estimates of distinct Names and sequences."""
+    return df.agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.approx_count_distinct("Name", rsd).cast("double").alias("names_estimate"),
+        F.approx_count_distinct("tx_sequence", rsd).cast("double").alias("sequences_estimate"))

@@ -55,15 +55,18 @@ def basic_matrix(df: DataFrame, direction: str = "logFC") -> DataFrame:
     sheet is scanned once."""
     distinct = df.select(*TRANSCRIPT_COLUMNS).dropDuplicates()
     base = with_region_bounds(complete_rows(distinct))
-    composition = [c for c in feat.composition_columns_for(base)
-                   if not str(c._jc.toString()).endswith("tx_A_pct") ]
     shares = feat.composition_columns_for(base)[:12]
     lengths = feat.length_columns(F.col("tx_length"), F.col("utr5_length"),
                                   F.col("cds_length"), F.col("utr3_length"))
-    del composition
     return base.select("Name", *shares, *lengths, *target_columns(direction))
 
 
+def clean_basic_matrix(df: DataFrame) -> DataFrame:
+    """The basic matrix as the linear models take it: infinite features become
+    null, then rows with any null feature or target are dropped."""
+    return clean_matrix(basic_matrix(df), BASIC_FEATURES, LOGFC_TARGETS, drop="any")
+
+
 def infinities_to_null(df: DataFrame, columns: list[str]) -> DataFrame:
     """Replace +/-Infinity (and NaN) by null in ``columns``."""
     return df.withColumns({c: F.when(finite(F.col(c)), F.col(c)) for c in columns})

@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_DIR_CONF = "riboframe.output.dir"
+OUTPUT_DIR_CONF = "spark.riboframe.output.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -111,3 +111,49 @@ def env_path(name: str) -> str:
     if not value:
         raise RuntimeError(f"environment variable {name} is not set")
     return value
+
+
+# ---------------------------------------------------------------- versioned tables
+
+def _fs_and_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, hpath
+
+
+def table_versions(spark: SparkSession, path: str) -> list[int]:
+    """Committed versions of a versioned table folder (``path/v=<n>`` with a
+    ``_SUCCESS`` marker), ascending."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v="):
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                out.append(int(name[2:]))
+    return sorted(out)
+
+
+def read_current_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """The latest committed version of a versioned table, or None."""
+    versions = table_versions(spark, path)
+    if not versions:
+        return None
+    return spark.read.parquet(f"{path.rstrip('/')}/v={versions[-1]}")
+
+
+def commit_new_version(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the next version of a versioned table and read it back.
+
+    Readers only ever see committed versions, so a job that fails half-way
+    leaves the current version untouched and a rerun simply writes again.
+    """
+    versions = table_versions(df.sparkSession, path)
+    nxt = (versions[-1] + 1) if versions else 1
+    target = f"{path.rstrip('/')}/v={nxt}"
+    df.write.mode("overwrite").parquet(target)
+    return df.sparkSession.read.parquet(target)
