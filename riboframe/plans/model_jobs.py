@@ -76,3 +76,60 @@ def feature_target_correlation_job(spark: SparkSession, data_dir: str) -> DataFr
                                                  F.asc("feature"))
     return long.select("feature", "target", "n", "pearson",
                        F.row_number().over(order).cast("int").alias("abs_rank"))
+
+
+# ---------------------------------------------------------------- linear models
+
+def ridge_loo_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge per target on the standardised basic features, penalty chosen by
+    exact leave-one-out R^2 over 50 log-spaced values; the coefficient table
+    is persisted."""
+    from riboframe.operators import models
+    std = write_and_reload(standardize_features_job(spark, data_dir),
+                           output_path(spark, "model_matrix/basic_standardized"))
+    table = models.ridge_loo_table(std, BASIC_FEATURES, LOGFC_TARGETS)
+    return write_and_reload(table, output_path(spark, "models/ridge_loo_coefficients"))
+
+
+def elastic_net_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elastic net per target on the standardised basic features; penalty and
+    L1 ratio chosen by five-fold cross-validated MSE, then refitted on all rows."""
+    from riboframe.operators import models
+    std = write_and_reload(standardize_features_job(spark, data_dir),
+                           output_path(spark, "model_matrix/basic_standardized"))
+    return models.elastic_net_table(std, BASIC_FEATURES, LOGFC_TARGETS)
+
+
+def _folded_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = clean_model_matrix_job(spark, data_dir)
+    folded = split.assign_folds(clean, k=5, seed=42)
+    return write_and_reload(folded, output_path(spark, "model_matrix/basic_folds"))
+
+
+def ridge_cross_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold cross-validation of the leave-one-out-tuned ridge on the basic
+    features: one model per target and fold, scored on the held-out fold."""
+    from riboframe.operators import models
+    folded = _folded_matrix(spark, data_dir)
+    return models.ridge_cross_validation(folded, BASIC_FEATURES, LOGFC_TARGETS)
+
+
+def elastic_net_cross_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nested cross-validation of the elastic net for the presets the basic
+    matrix carries (``basic`` and ``basic_no5``) and both targets; the
+    per-fold coefficients are written next to the metrics."""
+    from riboframe.operators import models, presets
+    folded = _folded_matrix(spark, data_dir)
+    nested = write_and_reload(
+        split.assign_folds(folded, k=5, seed=42, salt="inner", out="inner_fold"),
+        output_path(spark, "model_matrix/basic_nested_folds"))
+    metrics, coefs = [], []
+    for preset in ("basic", "basic_no5"):
+        feats = presets.preset_features(preset)
+        m, c = models.elastic_net_nested_cv(nested, feats, LOGFC_TARGETS, preset)
+        metrics.append(m)
+        coefs.append(c)
+    all_metrics = metrics[0].unionByName(metrics[1])
+    write_and_reload(coefs[0].unionByName(coefs[1]),
+                     output_path(spark, "models/elastic_net_cv_coefficients"))
+    return write_and_reload(all_metrics, output_path(spark, "models/elastic_net_cv_metrics"))

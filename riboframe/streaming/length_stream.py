@@ -74,6 +74,15 @@ def upsert_batch(table_path: str):
     return run
 
 
+def _stream_folder(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """A file stream watches a folder: for a single file, its parent and name."""
+    from riboframe.session import _fs_and_path
+    fs, hpath = _fs_and_path(spark, path)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return hpath.getParent().toString(), hpath.getName()
+    return path, None
+
+
 def run_incremental_lengths(spark: SparkSession, source_path: str, table_path: str,
                             checkpoint_path: str, files_per_batch: int = 1) -> DataFrame:
     """Run the stream over everything available now, then return the table.
@@ -81,9 +90,13 @@ def run_incremental_lengths(spark: SparkSession, source_path: str, table_path: s
     ``source_path`` is a Parquet file or folder of the sheet; new files under
     it are picked up by later runs with the same ``checkpoint_path``.
     """
-    stream = (spark.readStream.schema(TRANSCRIPT_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source_path))
+    reader = (spark.readStream.schema(TRANSCRIPT_SCHEMA)
+              .option("maxFilesPerTrigger", files_per_batch))
+    folder, name = _stream_folder(spark, source_path)
+    if name is not None:
+        # A single file: watch its folder for that file name only.
+        reader = reader.option("pathGlobFilter", name)
+    stream = reader.parquet(folder)
     query = (latest_lengths(stream).writeStream
              .outputMode("update")
              .option("checkpointLocation", checkpoint_path)
