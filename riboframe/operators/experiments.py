@@ -1,0 +1,241 @@
+"""Model experiments: boosted-tree searches per feature set and target, and
+the nested cross-validated comparison of ridge, elastic net and trees.
+
+Matrices are persisted once per experiment (features imputed, split marks as
+columns), so every fit reads the same stored rows.  Metrics are Spark
+aggregates over prediction tables; nothing row-sized reaches the driver.
+"""
+
+from __future__ import annotations
+
+import json
+import time
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riboframe.functions.stats import regression_aggregates, spearman_by
+from riboframe.operators import linear as L
+from riboframe.operators import models, split, trees
+from riboframe.operators.prepare import impute_median, infinities_to_null
+from riboframe.session import output_path, write_and_reload
+
+
+def tree_matrix(df: DataFrame, features: list[str], target: str, seed: int = 42,
+                test_size: float = 0.2, cv: int = 5, impute: str = "whole") -> DataFrame:
+    """Impute features, keep rows with the target, mark the hold-out and the
+    search folds of the training rows, and assemble the feature vector.
+
+    ``impute="whole"`` fills with medians of the whole table, as the tree
+    experiments do; ``"train"`` uses training rows only.
+    """
+    base = infinities_to_null(df.select("Name", *features, target), features + [target])
+    base = base.filter(F.col(target).isNotNull())
+    marked = split.holdout_split(base, test_size, seed)
+    if impute == "whole":
+        filled = impute_median(marked, features)
+    else:
+        filled = impute_median(marked, features, fit_on=marked.filter(~F.col("is_test")))
+    train = split.assign_folds(filled.filter(~F.col("is_test")), k=cv, seed=seed, salt="search",
+                               out="cv_fold")
+    test = filled.filter(F.col("is_test")).withColumn("cv_fold", F.lit(0))
+    return trees.assemble(train.unionByName(test), features)
+
+
+def holdout_report(pred: DataFrame, target: str) -> dict:
+    scored = pred.select("Name", F.col(target).alias("y_true_test"),
+                         F.col("prediction").alias("y_pred_test"), F.lit(1).alias("_g"))
+    m = scored.groupBy("_g").agg(*regression_aggregates()).first()
+    s = spearman_by(scored, ["_g"], "y_true_test", "y_pred_test").first()
+    if m is None:
+        return {"n_test": 0, "test_r2": None, "test_rmse": None, "test_mae": None,
+                "pearson_r": None, "spearman_r": None}
+    return {"n_test": int(m["n"]), "test_r2": m["r2"], "test_rmse": m["rmse"],
+            "test_mae": m["mae"], "pearson_r": m["pearson"],
+            "spearman_r": None if s is None else s["spearman"]}
+
+
+def gbt_search_run(df: DataFrame, features: list[str], target: str, feature_set: str,
+                   n_iter: int = 10, cv: int = 5, seed: int = 42,
+                   max_trees: int | None = None, write_to: str | None = None) -> dict:
+    """Random search by ``cv``-fold R^2 on the training rows, refit of the best
+    setting and scoring on the hold-out.  Returns the run summary and, with
+    ``write_to``, writes predictions, search trials and importances there."""
+    spark = df.sparkSession
+    matrix = write_and_reload(tree_matrix(df, features, target, seed, cv=cv),
+                              output_path(spark, "experiments", "_matrix", feature_set, target))
+    train = matrix.filter(~F.col("is_test"))
+    test = matrix.filter(F.col("is_test"))
+    settings = trees.sample_settings(n_iter, seed)
+    trials = trees.random_search(train, target, settings, "cv_fold", max_trees, seed)
+    best, best_score = trees.best_setting(trials, settings)
+    model = trees.fit(train, target, trees.mllib_params(settings[best], max_trees), seed)
+    pred = model.transform(test)
+    report = holdout_report(pred, target)
+    summary = {
+        "feature_subset": feature_set, "model_name": "gbt", "target_col": target,
+        "n_features": len(features), "n_train": train.count(), **report,
+        "best_params": json.dumps(settings[best], sort_keys=True), "best_cv_r2": best_score,
+    }
+    if write_to:
+        base = f"{write_to}/feature_subset={feature_set}/target_col={target}"
+        (pred.select("Name", F.col(target).alias("y_true_test"),
+                     F.col("prediction").alias("y_pred_test"))
+         .write.mode("overwrite").option("header", True).csv(f"{base}/predictions"))
+        spark.createDataFrame(trials, "candidate int, split int, params string, test_r2 double, "
+                                      "train_r2 double, fit_seconds double").write.mode(
+            "overwrite").option("header", True).csv(f"{base}/search")
+        spark.createDataFrame(trees.importance_rows(model, features),
+                              "feature string, splits int, gain_importance double").write.mode(
+            "overwrite").option("header", True).csv(f"{base}/importance")
+        spark.createDataFrame([(json.dumps(summary, sort_keys=True),)], "value string").write.mode(
+            "overwrite").text(f"{base}/summary")
+    return summary
+
+
+SUMMARY_SCHEMA = ("feature_subset string, model_name string, target_col string, n_features int, "
+                  "n_train bigint, n_test bigint, best_cv_r2 double, test_r2 double, "
+                  "test_rmse double, test_mae double, pearson_r double, spearman_r double, "
+                  "best_params string")
+
+
+def summaries_frame(spark, rows: list[dict]) -> DataFrame:
+    cols = [c.split()[0] for c in SUMMARY_SCHEMA.split(", ")]
+    return spark.createDataFrame([tuple(r.get(c) for c in cols) for r in rows], SUMMARY_SCHEMA)
+
+
+def gbt_early_stopping_run(df: DataFrame, features: list[str], target: str, feature_set: str,
+                           max_trees: int = 1000, patience: int = 50, seed: int = 42,
+                           setting: dict | None = None) -> dict:
+    """Fit on the training rows without their validation tail (last tenth by
+    Name), find the best round on the tail's loss curve with ``patience``,
+    refit with that many rounds and score the hold-out."""
+    spark = df.sparkSession
+    matrix = write_and_reload(tree_matrix(df, features, target, seed, cv=2),
+                              output_path(spark, "experiments", "_es_matrix", feature_set, target))
+    train = split.tail_split(matrix.filter(~F.col("is_test")), ["Name", target], 0.1)
+    train = write_and_reload(train, output_path(spark, "experiments", "_es_train", feature_set,
+                                                target))
+    fit_rows = train.filter(~F.col("is_validation"))
+    val_rows = train.filter(F.col("is_validation"))
+    params = trees.mllib_params(setting or {"learning_rate": 0.05, "num_leaves": 31,
+                                            "max_depth": -1, "min_child_samples": 20,
+                                            "subsample": 1.0, "colsample_bytree": 1.0,
+                                            "n_estimators": max_trees}, max_trees)
+    full = trees.fit(fit_rows, target, params, seed)
+    losses = trees.validation_curve(full, val_rows)
+    best_round = trees.early_stopping_round(losses, patience)
+    refit = trees.fit(fit_rows, target, {**params, "maxIter": best_round}, seed)
+    report = holdout_report(refit.transform(matrix.filter(F.col("is_test"))), target)
+    return {"feature_subset": feature_set, "target_col": target, "rounds_fitted": len(losses),
+            "best_round": best_round, "best_validation_mse": float(losses[best_round - 1]),
+            "n_validation": val_rows.count(), **report}
+
+
+# ---------------------------------------------------------------- model comparison
+
+def compare_fold_rows(df: DataFrame, features: list[str], targets: list[str], subset: str,
+                      methods: tuple[str, ...], max_trees: int = 300, tree_setting: dict | None = None
+                      ) -> list[dict]:
+    """Nested cross-validation of each method with shared outer folds.
+
+    ``df`` holds Name, the features, the targets and an outer ``fold``
+    column.  Features are imputed per outer fold from its training rows.
+    Returns one record per (method, fold) with time and per-target R^2 and RMSE.
+    """
+    spark = df.sparkSession
+    out = []
+    folds = sorted(r[0] for r in df.select("fold").distinct().collect())
+    for method in methods:
+        if method in ("ridge", "elasticnet"):
+            start = time.time()
+            clean = infinities_to_null(df, features + targets).na.drop(subset=targets)
+            filled_parts = []
+            for f in folds:
+                part = impute_median(clean.filter(F.col("fold") == f), features,
+                                     fit_on=clean.filter(F.col("fold") != f))
+                filled_parts.append(part)
+            filled = filled_parts[0]
+            for p in filled_parts[1:]:
+                filled = filled.unionByName(p)
+            filled = write_and_reload(filled, output_path(spark, "compare", "_filled", subset))
+            if method == "ridge":
+                m, _ = models.ridge_fold_models(filled, features, targets, "fold")
+            else:
+                m = _enet_fold_models(filled, features, targets)
+            elapsed = (time.time() - start) / len(folds)
+            preds = models.linear_predictions(filled, features, targets, m, "fold")
+            metrics = models.fold_metrics(preds).collect()
+            for f in folds:
+                rec = {"subset": subset, "method": method, "fold": int(f), "time_s": elapsed}
+                for row in metrics:
+                    if row["fold"] == f:
+                        rec[f"r2_{row['target']}"] = row["r2"]
+                        rec[f"rmse_{row['target']}"] = row["rmse"]
+                out.append(rec)
+        elif method == "gbt":
+            for f in folds:
+                rec = {"subset": subset, "method": method, "fold": int(f)}
+                start = time.time()
+                for t in targets:
+                    rows = df.filter(F.col(t).isNotNull())
+                    tr = rows.filter(F.col("fold") != f)
+                    te = rows.filter(F.col("fold") == f)
+                    tr_f = trees.assemble(impute_median(tr, features), features)
+                    te_f = trees.assemble(impute_median(te, features, fit_on=tr), features)
+                    params = trees.mllib_params(tree_setting or {"n_estimators": max_trees},
+                                                max_trees)
+                    model = trees.fit(tr_f, t, params)
+                    pred = model.transform(te_f).select(
+                        F.col(t).alias("y_true_test"), F.col("prediction").alias("y_pred_test"))
+                    row = pred.agg(*regression_aggregates()).first()
+                    rec[f"r2_{t}"] = row["r2"]
+                    rec[f"rmse_{t}"] = row["rmse"]
+                rec["time_s"] = time.time() - start
+                out.append(rec)
+    return out
+
+
+def _enet_fold_models(df: DataFrame, features: list[str], targets: list[str]) -> dict[int, dict]:
+    """Per outer fold, the elastic net tuned on inner folds of its training rows."""
+    nested = split.assign_folds(df, k=5, seed=42, salt="inner", out="inner_fold")
+    nested = write_and_reload(nested, output_path(df.sparkSession, "compare", "_nested"))
+    metrics, coefs = models.elastic_net_nested_cv(nested, features, targets, "compare")
+    out: dict[int, dict] = {}
+    for r in coefs.collect():
+        out.setdefault(r["fold"], {})[(r["target"], r["feature"])] = r["coef"]
+    # Rebuild the fitted models from the persisted fold statistics.
+    cells = L.cell_moments(nested, features, targets, "fold")
+    tot = L.total(cells)
+    models_out = {}
+    for f, coef in out.items():
+        train = tot - cells[f]
+        w = [[coef[(t, x)] for t in targets] for x in features]
+        import numpy as np
+        models_out[f] = {"mean_x": train.mean_x, "scale": train.scale(),
+                         "coef": np.asarray(w, dtype=float), "intercept": train.mean_y}
+    return models_out
+
+
+def summarize_folds(spark, records: list[dict], targets: list[str], n_features: dict[str, int]
+                    ) -> tuple[DataFrame, DataFrame]:
+    """Fold table (metrics rounded to 4 places, time to 3) and per (subset,
+    method) summary: feature count, total time (2 places), mean and
+    population sd of each metric."""
+    metric_cols = [f"{m}_{t}" for t in targets for m in ("r2", "rmse")]
+    schema = "subset string, method string, fold int, time_s double, " + ", ".join(
+        f"{c} double" for c in metric_cols)
+    rows = [tuple([r["subset"], r["method"], r["fold"], r.get("time_s")]
+                  + [r.get(c) for c in metric_cols]) for r in records]
+    folds = spark.createDataFrame(rows, schema)
+    rounded = folds.select("subset", "method", "fold", F.bround("time_s", 3).alias("time_s"),
+                           *[F.bround(c, 4).alias(c) for c in metric_cols])
+    nf = spark.createDataFrame(list(n_features.items()), "subset string, n_features int")
+    aggs = [F.bround(F.sum("time_s"), 2).alias("total_time_s")]
+    for c in metric_cols:
+        aggs += [F.bround(F.avg(c), 4).alias(f"{c}_mean"),
+                 F.bround(F.stddev_pop(c), 4).alias(f"{c}_std")]
+    summary = folds.groupBy("subset", "method").agg(*aggs).join(nf, "subset").select(
+        "subset", "method", "n_features", "total_time_s",
+        *[f"{c}_{s}" for c in metric_cols for s in ("mean", "std")])
+    return rounded, summary

@@ -1,0 +1,165 @@
+"""Boosted regression trees with MLlib: random search, early stopping,
+prediction and split-count importance.
+
+Every fit is a distributed ``GBTRegressor`` job.  Fits of one search are
+independent, so a small driver-side thread pool submits several at once and
+Spark interleaves their tasks.  The design matrix is assembled once and
+persisted before searching; folds and the hold-out mark are columns of it.
+
+MLlib grows trees level by level and has no leaf-count or leaf-penalty
+settings, so the search space is mapped as follows: the number of leaves
+caps the depth at ``ceil(log2(leaves))``; a depth of -1 means "only that
+cap"; the column share becomes MLlib's per-node feature subset; the L1/L2
+leaf penalties have no counterpart and are not searched.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+import time
+from concurrent.futures import ThreadPoolExecutor
+
+import numpy as np
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riboframe.functions.stats import regression_aggregates
+
+# Candidate values of the tree search (the reference search space).
+SEARCH_SPACE = {
+    "n_estimators": [300, 500, 800],
+    "learning_rate": [0.01, 0.03, 0.05, 0.1],
+    "num_leaves": [7, 15, 31, 63, 127],
+    "max_depth": [-1, 3, 5, 7, 10, 15],
+    "min_child_samples": [5, 10, 20, 30, 50, 100],
+    "subsample": [0.6, 0.7, 0.8, 0.9, 1.0],
+    "colsample_bytree": [0.6, 0.7, 0.8, 0.9, 1.0],
+}
+MAX_PARALLEL_FITS = 4
+
+
+def sample_settings(n_iter: int, seed: int, space: dict | None = None) -> list[dict]:
+    """``n_iter`` settings drawn independently from ``space`` with a seeded generator."""
+    space = space or SEARCH_SPACE
+    rng = np.random.default_rng(seed)
+    out = []
+    for _ in range(n_iter):
+        out.append({k: v[int(rng.integers(len(v)))] for k, v in sorted(space.items())})
+    return out
+
+
+def mllib_params(setting: dict, max_trees: int | None = None) -> dict:
+    """GBTRegressor parameters for a search setting, the tree count capped at ``max_trees``."""
+    cap = max(1, math.ceil(math.log2(setting.get("num_leaves", 31))))
+    depth = setting.get("max_depth", -1)
+    depth = cap if depth is None or depth < 0 else min(depth, cap)
+    trees = setting.get("n_estimators", 100)
+    if max_trees is not None:
+        trees = min(trees, max_trees)
+    share = setting.get("colsample_bytree", 1.0)
+    return {
+        "maxIter": int(trees),
+        "stepSize": float(setting.get("learning_rate", 0.1)),
+        "maxDepth": int(min(depth, 30)),
+        "minInstancesPerNode": int(setting.get("min_child_samples", 20)),
+        "subsamplingRate": float(setting.get("subsample", 1.0)),
+        "featureSubsetStrategy": "all" if share >= 1.0 else str(share),
+    }
+
+
+def assemble(df: DataFrame, features: list[str], out: str = "features") -> DataFrame:
+    """Add the feature vector column; missing values must be filled beforehand."""
+    return VectorAssembler(inputCols=features, outputCol=out, handleInvalid="keep").transform(df)
+
+
+def fit(df: DataFrame, label: str, params: dict, seed: int = 42) -> GBTRegressionModel:
+    est = GBTRegressor(featuresCol="features", labelCol=label, predictionCol="prediction",
+                       lossType="squared", seed=seed, maxBins=64, **params)
+    return est.fit(df)
+
+
+def r2_score(pred: DataFrame, label: str) -> float | None:
+    row = pred.select(F.col(label).alias("y_true_test"),
+                      F.col("prediction").alias("y_pred_test")).agg(*regression_aggregates()).first()
+    return None if row is None else row["r2"]
+
+
+def random_search(train: DataFrame, label: str, settings: list[dict], fold: str = "cv_fold",
+                  max_trees: int | None = None, seed: int = 42) -> list[dict]:
+    """Score every setting by k-fold R^2 on ``train`` (folds in column ``fold``).
+
+    Returns one record per (candidate, split) with params (JSON, keys sorted),
+    test_r2, train_r2 and fit_seconds.  A failed fit has null scores.
+    """
+    splits = sorted(r[0] for r in train.select(fold).distinct().collect())
+    jobs = [(c, s) for c in range(len(settings)) for s in range(len(splits))]
+
+    def one(job):
+        c, s = job
+        held = splits[s]
+        tr = train.filter(F.col(fold) != held)
+        te = train.filter(F.col(fold) == held)
+        start = time.time()
+        try:
+            model = fit(tr, label, mllib_params(settings[c], max_trees), seed)
+            test = r2_score(model.transform(te), label)
+            trn = r2_score(model.transform(tr), label)
+        except Exception:
+            test, trn = None, None
+        return {"candidate": c, "split": s, "params": json.dumps(settings[c], sort_keys=True),
+                "test_r2": test, "train_r2": trn, "fit_seconds": time.time() - start}
+
+    with ThreadPoolExecutor(MAX_PARALLEL_FITS) as pool:
+        return list(pool.map(one, jobs))
+
+
+def best_setting(trials: list[dict], settings: list[dict]) -> tuple[int, float | None]:
+    """Index and mean test R^2 of the best candidate (a failed split disqualifies)."""
+    best, best_score = 0, None
+    for c in range(len(settings)):
+        scores = [t["test_r2"] for t in trials if t["candidate"] == c]
+        if not scores or any(s is None for s in scores):
+            continue
+        mean = float(np.mean(scores))
+        if best_score is None or mean > best_score:
+            best, best_score = c, mean
+    return best, best_score
+
+
+def validation_curve(model: GBTRegressionModel, validation: DataFrame) -> list[float]:
+    """Squared-error loss on ``validation`` after each boosting round."""
+    return list(model.evaluateEachIteration(validation, "squared"))
+
+
+def early_stopping_round(losses: list[float], patience: int = 50) -> int:
+    """1-based best round: training stops once the loss has not improved for
+    ``patience`` rounds; the best round seen up to then wins."""
+    best, best_round = math.inf, 0
+    for i, loss in enumerate(losses):
+        if loss < best:
+            best, best_round = loss, i
+        elif i - best_round >= patience:
+            break
+    return best_round + 1
+
+
+def split_counts(model: GBTRegressionModel, features: list[str]) -> dict[str, int]:
+    """Number of split nodes on each feature over all trees of ``model``."""
+    counts = {f: 0 for f in features}
+    for line in model.toDebugString.splitlines():
+        line = line.strip()
+        if line.startswith("If (feature "):
+            idx = int(line[len("If (feature "):].split(" ", 1)[0])
+            counts[features[idx]] += 1
+    return counts
+
+
+def importance_rows(model: GBTRegressionModel, features: list[str]) -> list[tuple]:
+    """(feature, splits, gain_importance) for every feature, by splits descending."""
+    counts = split_counts(model, features)
+    gains = model.featureImportances.toArray()
+    rows = [(f, int(counts[f]), float(gains[i])) for i, f in enumerate(features)]
+    return sorted(rows, key=lambda r: (-r[1], -r[2], r[0]))

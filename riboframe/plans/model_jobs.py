@@ -133,3 +133,122 @@ def elastic_net_cross_validation_job(spark: SparkSession, data_dir: str) -> Data
     write_and_reload(coefs[0].unionByName(coefs[1]),
                      output_path(spark, "models/elastic_net_cv_coefficients"))
     return write_and_reload(all_metrics, output_path(spark, "models/elastic_net_cv_metrics"))
+
+
+# ---------------------------------------------------------------- trees and experiments
+
+# Compute budgets of the registered tree jobs.  The operators default to the
+# full search (10 settings, five folds, up to 800 trees); these jobs run a
+# stated smaller budget so that a whole report finishes in minutes.
+TREE_SEARCH_SETTINGS = 4
+TREE_SEARCH_FOLDS = 3
+TREE_MAX_TREES = 40
+EARLY_STOPPING_MAX_TREES = 150
+EARLY_STOPPING_PATIENCE = 50
+
+
+def _tree_basic_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Basic matrix with the depletion-minus-control targets the tree runs use."""
+    matrix = prepare.basic_matrix(_sheet(spark, data_dir), direction="TE_diff")
+    return write_and_reload(matrix, output_path(spark, "model_matrix/basic_te_diff"))
+
+
+def gbt_random_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random search of boosted-tree settings by cross-validated R^2 on the
+    training rows, refit of the best and scoring on a 20 percent hold-out,
+    for both targets on the basic features."""
+    from riboframe.operators import experiments
+    from riboframe.operators.prepare import TE_DIFF_TARGETS
+    matrix = _tree_basic_matrix(spark, data_dir)
+    rows = [experiments.gbt_search_run(matrix, BASIC_FEATURES, t, "basic", TREE_SEARCH_SETTINGS,
+                                       TREE_SEARCH_FOLDS, 42, TREE_MAX_TREES,
+                                       write_to=output_path(spark, "gbt_random_search"))
+            for t in TE_DIFF_TARGETS]
+    return experiments.summaries_frame(spark, rows)
+
+
+def gbt_early_stopping_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees fitted with a validation tail, stopped when the tail's loss
+    has not improved for 50 rounds, refitted at the best round and scored on
+    the hold-out, for both targets on the basic features."""
+    from riboframe.operators import experiments
+    from riboframe.operators.prepare import TE_DIFF_TARGETS
+    matrix = _tree_basic_matrix(spark, data_dir)
+    rows = [experiments.gbt_early_stopping_run(matrix, BASIC_FEATURES, t, "basic",
+                                               EARLY_STOPPING_MAX_TREES, EARLY_STOPPING_PATIENCE)
+            for t in TE_DIFF_TARGETS]
+    schema = ("feature_subset string, target_col string, rounds_fitted int, best_round int, "
+              "best_validation_mse double, n_validation bigint, n_test bigint, test_r2 double, "
+              "test_rmse double, test_mae double, pearson_r double, spearman_r double")
+    cols = [c.split()[0] for c in schema.split(", ")]
+    return spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], schema)
+
+
+def predict_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leave-one-out-tuned ridge fitted on the 80 percent training rows of the
+    cleaned basic matrix, scoring the 20 percent hold-out: Name, target,
+    observed and predicted value."""
+    from riboframe.operators import models
+    clean = clean_model_matrix_job(spark, data_dir)
+    marked = split.holdout_split(clean, 0.2, 42).withColumn(
+        "fold", F.when(F.col("is_test"), F.lit(1)).otherwise(F.lit(0)))
+    marked = write_and_reload(marked, output_path(spark, "model_matrix/basic_holdout"))
+    fitted, _ = models.ridge_fold_models(marked, BASIC_FEATURES, LOGFC_TARGETS, "fold")
+    # The model fitted without fold 1 (the hold-out) scores the hold-out rows.
+    preds = models.linear_predictions(marked.filter("is_test"), BASIC_FEATURES, LOGFC_TARGETS,
+                                      {1: fitted[1]}, "fold")
+    return preds.select("Name", "target", "y_true_test", "y_pred_test")
+
+
+def _feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    from riboframe.operators.assemble import build_feature_matrix
+    return write_and_reload(build_feature_matrix(_sheet(spark, data_dir)),
+                            output_path(spark, "features/merged_features_for_models"))
+
+
+def run_experiments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted-tree search, hold-out scoring and importances for six feature
+    sets and both targets over the full feature matrix; every run's outputs
+    are written under ``experiments/``.  Returns the leaderboard, ranked
+    within each target by test R^2."""
+    from pyspark.sql import Window
+
+    from riboframe.operators import experiments, presets
+    from riboframe.operators.prepare import TE_DIFF_TARGETS, target_columns
+    matrix = _feature_matrix(spark, data_dir)
+    matrix = matrix.select("*", *target_columns("TE_diff"))
+    sets = ["Elongation_dynamics", "Elongation_dynamics_w_dicodon", "3_prime_dynamics",
+            "full_model", "basic", "codon_aa_lengths_kmers"]
+    rows = []
+    for name in sets:
+        feats = presets.resolve_features(matrix.columns, name, on_missing="warn")
+        for t in TE_DIFF_TARGETS:
+            rows.append(experiments.gbt_search_run(
+                matrix, feats, t, name, 2, TREE_SEARCH_FOLDS, 42, 20,
+                write_to=output_path(spark, "experiments")))
+    board = experiments.summaries_frame(spark, rows)
+    order = Window.partitionBy("target_col").orderBy(F.desc_nulls_last("test_r2"),
+                                                     F.asc("feature_subset"))
+    return board.withColumn("board_rank", F.row_number().over(order).cast("int"))
+
+
+def compare_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nested-CV comparison with shared outer folds: ridge, elastic net and
+    boosted trees on the basic features, ridge and trees on the full feature
+    matrix.  Writes the fold table; returns the per-(subset, method) summary."""
+    from riboframe.operators import experiments, presets
+    from riboframe.operators.prepare import target_columns
+    matrix = _feature_matrix(spark, data_dir).select("*", *target_columns("logFC"))
+    records, n_features = [], {}
+    for subset, preset, methods in (("basic", "basic", ("ridge", "elasticnet", "gbt")),
+                                    ("full", "full_model", ("ridge", "gbt"))):
+        feats = presets.resolve_features(matrix.columns, preset, on_missing="warn")
+        n_features[subset] = len(feats)
+        data = matrix.select("Name", *feats, *LOGFC_TARGETS)
+        folded = write_and_reload(split.assign_folds(data, k=5, seed=42),
+                                  output_path(spark, "compare", "_folds", subset))
+        records += experiments.compare_fold_rows(folded, feats, LOGFC_TARGETS, subset, methods,
+                                                 max_trees=TREE_MAX_TREES)
+    folds, summary = experiments.summarize_folds(spark, records, LOGFC_TARGETS, n_features)
+    write_and_reload(folds, output_path(spark, "compare", "fold_results"))
+    return write_and_reload(summary, output_path(spark, "compare", "summary"))
