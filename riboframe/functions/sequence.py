@@ -29,12 +29,12 @@ def upper_ascii(s: Column) -> Column:
 
 def to_dna(s: Column) -> Column:
     """Upper-cased DNA spelling (U becomes T)."""
-    return F.translate(s, _LOWER + "U", _UPPER + "T")
+    return F.translate(upper_ascii(s), "U", "T")
 
 
 def to_rna(s: Column) -> Column:
     """Upper-cased RNA spelling (T becomes U)."""
-    return F.translate(s, _LOWER + "T", _UPPER + "U")
+    return F.translate(upper_ascii(s), "T", "U")
 
 
 def slice0(s: Column, start: Column, length: Column | None = None) -> Column:

@@ -20,6 +20,13 @@ def transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "te_transcripts")
 
 
+def source_tag(data_dir: str) -> str:
+    """A short stable tag of a source folder, so tables merged from different
+    sources never share a target."""
+    import hashlib
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def _write(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return write_and_reload(df, output_path(spark, name))
 
@@ -40,7 +47,7 @@ def ingest_transcripts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_transcripts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest record per Name, merged into the versioned ``latest_transcripts``
     table (older records replaced; rerunning on the same input changes nothing)."""
-    path = output_path(spark, "latest_transcripts")
+    path = output_path(spark, f"latest_transcripts-{source_tag(data_dir)}")
     incoming = ingest.latest_transcripts(transcripts(spark, data_dir))
     merged = ingest.merge_latest(read_current_version(spark, path), incoming)
     return commit_new_version(merged, path)
