@@ -67,6 +67,11 @@ def clean_basic_matrix(df: DataFrame) -> DataFrame:
     return clean_matrix(basic_matrix(df), BASIC_FEATURES, LOGFC_TARGETS, drop="any")
 
 
+def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
+    """Drop rows with a null (or NaN) in any column, or in ``subset``."""
+    return df.na.drop(how="any", subset=subset)
+
+
 def infinities_to_null(df: DataFrame, columns: list[str]) -> DataFrame:
     """Replace +/-Infinity (and NaN) by null in ``columns``."""
     return df.withColumns({c: F.when(finite(F.col(c)), F.col(c)) for c in columns})

@@ -101,12 +101,16 @@ def random_search(train: DataFrame, label: str, settings: list[dict], fold: str
         c, s = job
         held = splits[s]
         tr = train.filter(F.col(fold) != held)
-        te = train.filter(F.col(fold) == held)
         start = time.time()
         try:
             model = fit(tr, label, mllib_params(settings[c], max_trees), seed)
-            test = r2_score(model.transform(te), label)
-            trn = r2_score(model.transform(tr), label)
+            # Both scores in one pass over the search rows.
+            scored = model.transform(train).select(
+                (F.col(fold) == held).alias("_held"), F.col(label).alias("y_true_test"),
+                F.col("prediction").alias("y_pred_test"))
+            by_side = {r["_held"]: r["r2"]
+                       for r in scored.groupBy("_held").agg(*regression_aggregates()).collect()}
+            test, trn = by_side.get(True), by_side.get(False)
         except Exception:
             test, trn = None, None
         return {"candidate": c, "split": s, "params": json.dumps(settings[c], sort_keys=True),

@@ -145,6 +145,9 @@ TREE_SEARCH_FOLDS = 3
 TREE_MAX_TREES = 40
 EARLY_STOPPING_MAX_TREES = 150
 EARLY_STOPPING_PATIENCE = 50
+EXPERIMENT_SETTINGS = 2
+EXPERIMENT_FOLDS = 2
+EXPERIMENT_MAX_TREES = 15
 
 
 def _tree_basic_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,13 +222,19 @@ def run_experiments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     matrix = matrix.select("*", *target_columns("TE_diff"))
     sets = ["Elongation_dynamics", "Elongation_dynamics_w_dicodon", "3_prime_dynamics",
             "full_model", "basic", "codon_aa_lengths_kmers"]
-    rows = []
-    for name in sets:
-        feats = presets.resolve_features(matrix.columns, name, on_missing="warn")
-        for t in TE_DIFF_TARGETS:
-            rows.append(experiments.gbt_search_run(
-                matrix, feats, t, name, 2, TREE_SEARCH_FOLDS, 42, 20,
-                write_to=output_path(spark, "experiments")))
+    runs = [(name, presets.resolve_features(matrix.columns, name, on_missing="warn"), t)
+            for name in sets for t in TE_DIFF_TARGETS]
+
+    def one(run):
+        name, feats, t = run
+        return experiments.gbt_search_run(matrix, feats, t, name, EXPERIMENT_SETTINGS,
+                                          EXPERIMENT_FOLDS, 42, EXPERIMENT_MAX_TREES,
+                                          write_to=output_path(spark, "experiments"))
+
+    # Runs are independent: submit a few at once so their small jobs overlap.
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(3) as pool:
+        rows = list(pool.map(one, runs))
     board = experiments.summaries_frame(spark, rows)
     order = Window.partitionBy("target_col").orderBy(F.desc_nulls_last("test_r2"),
                                                      F.asc("feature_subset"))
@@ -248,7 +257,7 @@ def compare_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
         folded = write_and_reload(split.assign_folds(data, k=5, seed=42),
                                   output_path(spark, "compare", "_folds", subset))
         records += experiments.compare_fold_rows(folded, feats, LOGFC_TARGETS, subset, methods,
-                                                 max_trees=TREE_MAX_TREES)
+                                                 max_trees=EXPERIMENT_MAX_TREES)
     folds, summary = experiments.summarize_folds(spark, records, LOGFC_TARGETS, n_features)
     write_and_reload(folds, output_path(spark, "compare", "fold_results"))
     return write_and_reload(summary, output_path(spark, "compare", "summary"))

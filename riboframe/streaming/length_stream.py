@@ -25,7 +25,10 @@ from riboframe.sources.transcripts import LENGTH_COLUMNS, TRANSCRIPT_SCHEMA, app
 
 FEATURE_COLUMNS = ["Name", "received_at", "tx_length", "utr5_fraction", "cds_fraction",
                    "utr3_fraction"]
+# Hash buckets of the feature table; a micro-batch rewrites only the buckets
+# holding Names it changed.
 BUCKETS = 64
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def latest_lengths(stream: DataFrame) -> DataFrame:
@@ -90,6 +93,13 @@ def run_incremental_lengths(spark: SparkSession, source_path: str, table_path: s
     ``source_path`` is a Parquet file or folder of the sheet; new files under
     it are picked up by later runs with the same ``checkpoint_path``.
     """
+    # One state entry per Name: keep it in RocksDB (off-heap, spills to local
+    # disk of the executor, snapshots to the checkpoint) unless the session
+    # already chose a provider.
+    provider_key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(provider_key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(provider_key, ROCKSDB_PROVIDER)
     reader = (spark.readStream.schema(TRANSCRIPT_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch))
     folder, name = _stream_folder(spark, source_path)
