@@ -30,7 +30,8 @@ def _rows(day_offsets):
 def _expected(spark, rows):
     latest = latest_transcripts(spark.createDataFrame(rows, TRANSCRIPT_SCHEMA)).drop("versions")
     feats = length_features(latest)
-    return {r["Name"]: r for r in latest.select("Name", "received_at").join(feats, "Name").collect()}
+    both = latest.select("Name", "received_at").join(feats, "Name", "left")
+    return {r["Name"]: r for r in both.collect()}
 
 
 def _table(df):
@@ -55,7 +56,10 @@ def test_order_restart_and_late_update(spark):
     for name, row in want.items():
         assert got[name]["received_at"] == row["received_at"]
         for c in ("tx_length", "utr5_fraction", "cds_fraction", "utr3_fraction"):
-            assert got[name][c] == pytest.approx(row[c]) if row[c] is not None else got[name][c] is None
+            if row[c] is None:
+                assert got[name][c] is None
+            else:
+                assert got[name][c] == pytest.approx(row[c])
     assert got["c"]["utr5_fraction"] is None
     # Restart on the same checkpoint with nothing new: unchanged.
     again = _table(run_incremental_lengths(spark, f"{src}/*", table, ckpt))
