@@ -14,9 +14,9 @@ task, so positions come from a range-partitioned sort instead:
 The intermediate is checkpointed to shared storage before the counts are
 taken, so both passes see the same partitioning even if a task is retried.
 
-Shuffled orders come from a seeded 64-bit hash of the row's contents, so an
-assignment depends only on the data and the seed: not on partitioning, row
-order or reruns.
+Shuffled orders come from two seeded 64-bit hashes of the row's contents, so
+an assignment depends only on the data and the seed: not on partitioning,
+row order or reruns.
 """
 
 from __future__ import annotations
@@ -64,31 +64,39 @@ def global_positions(df: DataFrame, order: list[Column], out: str = "position",
         "_mid", "_pid", "_local", "_offset")
 
 
-def assign_folds(df: DataFrame, k: int = 5, seed: int = 42, key: str = "Name",
-                 salt: str = "fold", out: str = "fold") -> DataFrame:
+def _hash_order(df: DataFrame, seed: int, salt: str) -> tuple[DataFrame, list[Column]]:
+    """Two independent 64-bit hashes of the row contents as a 128-bit order key.
+
+    Distinct rows collide on both only with negligible probability; rows that
+    are equal in every column are interchangeable anyway.
+    """
+    columns = df.columns
+    keyed = df.withColumns({"_h1": content_hash(columns, seed, salt),
+                            "_h2": content_hash(columns, seed, salt + ":2")})
+    return keyed, [F.col("_h1"), F.col("_h2")]
+
+
+def assign_folds(df: DataFrame, k: int = 5, seed: int = 42, salt: str = "fold",
+                 out: str = "fold") -> DataFrame:
     """Shuffled, disjoint, exhaustive folds ``1..k`` whose sizes differ by at most one.
 
     Returns ``df`` with column ``out``.  Rows are ordered by a seeded hash of
-    their contents (ties by the contents themselves) and dealt round-robin.
+    their contents and dealt round-robin.
     """
-    columns = df.columns
-    h = content_hash(columns, seed, salt)
-    order = [h.alias("_h")] + [F.col(f"`{c}`") for c in columns]
-    with_h = df.withColumn("_h", h)
-    pos = global_positions(with_h, [F.col("_h")] + order[1:], "_pos")
+    keyed, order = _hash_order(df, seed, salt)
+    pos = global_positions(keyed, order, "_pos")
     return pos.withColumn(out, ((F.col("_pos") - 1) % k + 1).cast("int")).drop(
-        "_h", "_pos", "_n")
+        "_h1", "_h2", "_pos", "_n")
 
 
 def holdout_split(df: DataFrame, test_size: float = 0.2, seed: int = 42,
                   salt: str = "holdout", out: str = "is_test") -> DataFrame:
     """Mark exactly ``ceil(test_size * n)`` rows, chosen by a seeded hash of
     their contents, as the test set."""
-    columns = df.columns
-    with_h = df.withColumn("_h", content_hash(columns, seed, salt))
-    pos = global_positions(with_h, [F.col("_h")] + [F.col(f"`{c}`") for c in columns], "_pos")
+    keyed, order = _hash_order(df, seed, salt)
+    pos = global_positions(keyed, order, "_pos")
     cut = F.ceil(F.lit(test_size) * F.col("_n") - F.lit(1e-9))
-    return pos.withColumn(out, F.col("_pos") <= cut).drop("_h", "_pos", "_n")
+    return pos.withColumn(out, F.col("_pos") <= cut).drop("_h1", "_h2", "_pos", "_n")
 
 
 def tail_split(df: DataFrame, order_by: list[str], fraction: float = 0.1,

@@ -39,6 +39,8 @@ SEARCH_SPACE = {
     "colsample_bytree": [0.6, 0.7, 0.8, 0.9, 1.0],
 }
 MAX_PARALLEL_FITS = 4
+# Matrices wider than this run their fits one or two at a time.
+WIDE_FEATURES = 200
 
 
 def sample_settings(n_iter: int, seed: int, space: dict | None = None) -> list[dict]:
@@ -76,8 +78,11 @@ def assemble(df: DataFrame, features: list[str], out: str = "features") -> DataF
 
 
 def fit(df: DataFrame, label: str, params: dict, seed: int = 42) -> GBTRegressionModel:
+    # maxMemoryInMB bounds the per-level split statistics gathered on the
+    # driver (features x bins x nodes); wide matrices then train fewer nodes
+    # per pass instead of exhausting the driver heap.
     est = GBTRegressor(featuresCol="features", labelCol=label, predictionCol="prediction",
-                       lossType="squared", seed=seed, maxBins=64, **params)
+                       lossType="squared", seed=seed, maxBins=64, maxMemoryInMB=64, **params)
     return est.fit(df)
 
 
@@ -116,7 +121,9 @@ def random_search(train: DataFrame, label: str, settings: list[dict], fold: str
         return {"candidate": c, "split": s, "params": json.dumps(settings[c], sort_keys=True),
                 "test_r2": test, "train_r2": trn, "fit_seconds": time.time() - start}
 
-    with ThreadPoolExecutor(MAX_PARALLEL_FITS) as pool:
+    n_features = len(train.select("features").first()[0]) if len(jobs) else 0
+    workers = MAX_PARALLEL_FITS if n_features <= WIDE_FEATURES else 2
+    with ThreadPoolExecutor(workers) as pool:
         return list(pool.map(one, jobs))
 
 

@@ -233,8 +233,13 @@ def run_experiments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # Runs are independent: submit a few at once so their small jobs overlap.
     from concurrent.futures import ThreadPoolExecutor
+    narrow = [r for r in runs if len(r[1]) <= 200]
+    wide = [r for r in runs if len(r[1]) > 200]
     with ThreadPoolExecutor(3) as pool:
-        rows = list(pool.map(one, runs))
+        done = dict(zip([(r[0], r[2]) for r in narrow], pool.map(one, narrow)))
+    # Wide feature sets run one at a time; each already fits in parallel.
+    done.update({(r[0], r[2]): one(r) for r in wide})
+    rows = [done[(r[0], r[2])] for r in runs]
     board = experiments.summaries_frame(spark, rows)
     order = Window.partitionBy("target_col").orderBy(F.desc_nulls_last("test_r2"),
                                                      F.asc("feature_subset"))

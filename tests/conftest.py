@@ -31,6 +31,7 @@ def spark():
         extra_conf={
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "4",
+            "spark.driver.memory": "6g",
             "spark.riboframe.output.dir": f"{scratch}/out",
             "spark.checkpoint.dir": f"{scratch}/checkpoints",
             "spark.sql.warehouse.dir": f"{scratch}/warehouse",
