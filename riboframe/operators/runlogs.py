@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from riboframe.functions.stats import (
     finite,
     join_small,
-    pearson,
     regression_aggregates,
     spearman_by,
 )
@@ -291,5 +290,5 @@ __all__ = [
     "latest_predictions", "scorable_predictions", "fold_regression_metrics",
     "spearman_correlation", "holdout_metrics", "cv_summary", "null_rmse_reduction",
     "regularization_summary", "coefficient_importance", "top_features", "tree_importance",
-    "rank_candidates", "leaderboard", "run_summaries", "run_timing_summary", "pearson",
+    "rank_candidates", "leaderboard", "run_summaries", "run_timing_summary",
 ]
