@@ -18,8 +18,9 @@ from riboframe.session import reliable_checkpoint
 
 # Groups with at most this many values are sorted whole when taking an exact median.
 SMALL_GROUP = 200_000
-# Relative rank accuracy of the quantile sketch that brackets the median.
-SKETCH_ACCURACY = 100_000
+# Relative rank accuracy of the quantile sketch that brackets the median
+# (a sketch holds O(accuracy) entries, and wide tables build one per column).
+SKETCH_ACCURACY = 10_000
 # Half-width of the median bracket, in quantile units (must exceed 1/SKETCH_ACCURACY).
 BRACKET = 5.0 / SKETCH_ACCURACY
 
