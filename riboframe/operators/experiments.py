@@ -57,7 +57,8 @@ def holdout_report(pred: DataFrame, target: str) -> dict:
 
 def gbt_search_run(df: DataFrame, features: list[str], target: str, feature_set: str,
                    n_iter: int = 10, cv: int = 5, seed: int = 42,
-                   max_trees: int | None = None, write_to: str | None = None) -> dict:
+                   max_trees: int | None = None, write_to: str | None = None,
+                   max_depth: int | None = None) -> dict:
     """Random search by ``cv``-fold R^2 on the training rows, refit of the best
     setting and scoring on the hold-out.  Returns the run summary and, with
     ``write_to``, writes predictions, search trials and importances there."""
@@ -67,9 +68,9 @@ def gbt_search_run(df: DataFrame, features: list[str], target: str, feature_set:
     train = matrix.filter(~F.col("is_test"))
     test = matrix.filter(F.col("is_test"))
     settings = trees.sample_settings(n_iter, seed)
-    trials = trees.random_search(train, target, settings, "cv_fold", max_trees, seed)
+    trials = trees.random_search(train, target, settings, "cv_fold", max_trees, seed, max_depth)
     best, best_score = trees.best_setting(trials, settings)
-    model = trees.fit(train, target, trees.mllib_params(settings[best], max_trees), seed)
+    model = trees.fit(train, target, trees.mllib_params(settings[best], max_trees, max_depth), seed)
     pred = model.transform(test)
     report = holdout_report(pred, target)
     summary = {

@@ -53,11 +53,15 @@ def sample_settings(n_iter: int, seed: int, space: dict | None = None) -> list[d
     return out
 
 
-def mllib_params(setting: dict, max_trees: int | None = None) -> dict:
-    """GBTRegressor parameters for a search setting, the tree count capped at ``max_trees``."""
+def mllib_params(setting: dict, max_trees: int | None = None,
+                 max_depth: int | None = None) -> dict:
+    """GBTRegressor parameters for a search setting, the tree count capped at
+    ``max_trees`` and the depth at ``max_depth``."""
     cap = max(1, math.ceil(math.log2(setting.get("num_leaves", 31))))
     depth = setting.get("max_depth", -1)
     depth = cap if depth is None or depth < 0 else min(depth, cap)
+    if max_depth is not None:
+        depth = min(depth, max_depth)
     trees = setting.get("n_estimators", 100)
     if max_trees is not None:
         trees = min(trees, max_trees)
@@ -93,7 +97,8 @@ def r2_score(pred: DataFrame, label: str) -> float | None:
 
 
 def random_search(train: DataFrame, label: str, settings: list[dict], fold: str = "cv_fold",
-                  max_trees: int | None = None, seed: int = 42) -> list[dict]:
+                  max_trees: int | None = None, seed: int = 42,
+                  max_depth: int | None = None) -> list[dict]:
     """Score every setting by k-fold R^2 on ``train`` (folds in column ``fold``).
 
     Returns one record per (candidate, split) with params (JSON, keys sorted),
@@ -108,7 +113,7 @@ def random_search(train: DataFrame, label: str, settings: list[dict], fold: str
         tr = train.filter(F.col(fold) != held)
         start = time.time()
         try:
-            model = fit(tr, label, mllib_params(settings[c], max_trees), seed)
+            model = fit(tr, label, mllib_params(settings[c], max_trees, max_depth), seed)
             # Both scores in one pass over the search rows.
             scored = model.transform(train).select(
                 (F.col(fold) == held).alias("_held"), F.col(label).alias("y_true_test"),

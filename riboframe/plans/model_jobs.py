@@ -148,6 +148,7 @@ EARLY_STOPPING_PATIENCE = 50
 EXPERIMENT_SETTINGS = 2
 EXPERIMENT_FOLDS = 2
 EXPERIMENT_MAX_TREES = 15
+EXPERIMENT_MAX_DEPTH = 5
 
 
 def _tree_basic_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,7 +230,8 @@ def run_experiments_job(spark: SparkSession, data_dir: str) -> DataFrame:
         name, feats, t = run
         return experiments.gbt_search_run(matrix, feats, t, name, EXPERIMENT_SETTINGS,
                                           EXPERIMENT_FOLDS, 42, EXPERIMENT_MAX_TREES,
-                                          write_to=output_path(spark, "experiments"))
+                                          write_to=output_path(spark, "experiments"),
+                                          max_depth=EXPERIMENT_MAX_DEPTH)
 
     # Runs are independent: submit a few at once so their small jobs overlap.
     from concurrent.futures import ThreadPoolExecutor
