@@ -65,6 +65,7 @@ def gbt_search_run(df: DataFrame, features: list[str], target: str, feature_set:
     spark = df.sparkSession
     matrix = write_and_reload(tree_matrix(df, features, target, seed, cv=cv),
                               output_path(spark, "experiments", "_matrix", feature_set, target))
+    matrix = trees.sized_for_training(matrix, len(features))
     train = matrix.filter(~F.col("is_test"))
     test = matrix.filter(F.col("is_test"))
     settings = trees.sample_settings(n_iter, seed)
@@ -117,6 +118,7 @@ def gbt_early_stopping_run(df: DataFrame, features: list[str], target: str, feat
     train = split.tail_split(matrix.filter(~F.col("is_test")), ["Name", target], 0.1)
     train = write_and_reload(train, output_path(spark, "experiments", "_es_train", feature_set,
                                                 target))
+    train = trees.sized_for_training(train, len(features))
     fit_rows = train.filter(~F.col("is_validation"))
     val_rows = train.filter(F.col("is_validation"))
     params = trees.mllib_params(setting or {"learning_rate": 0.05, "num_leaves": 31,
@@ -141,31 +143,34 @@ def compare_fold_rows(df: DataFrame, features: list[str], targets: list[str], su
     """Nested cross-validation of each method with shared outer folds.
 
     ``df`` holds Name, the features, the targets and an outer ``fold``
-    column.  Features are imputed per outer fold from its training rows.
-    Returns one record per (method, fold) with time and per-target R^2 and RMSE.
+    column.  One imputation pass fills every row with the medians of the
+    folds other than its own, so a held-out row never contributes to the
+    values it is filled with.  Returns one record per (method, fold) with the
+    time and per-target R^2 and RMSE.
     """
     spark = df.sparkSession
     out = []
     folds = sorted(r[0] for r in df.select("fold").distinct().collect())
+    start = time.time()
+    clean = infinities_to_null(df, features + targets)
+    clean = write_and_reload(clean, output_path(spark, "compare", "_clean", subset))
+    base = output_path(spark, "compare", "_filled", subset)
+    for f in folds:
+        part = impute_median(clean.filter(F.col("fold") == f), features,
+                             fit_on=clean.filter(F.col("fold") != f))
+        part.write.mode("overwrite").parquet(f"{base}/fold={f}")
+    filled = spark.read.parquet(*[f"{base}/fold={f}" for f in folds]).select(*df.columns)
+    impute_time = (time.time() - start) / len(folds)
     for method in methods:
         if method in ("ridge", "elasticnet"):
             start = time.time()
-            clean = infinities_to_null(df, features + targets).na.drop(subset=targets)
-            filled_parts = []
-            for f in folds:
-                part = impute_median(clean.filter(F.col("fold") == f), features,
-                                     fit_on=clean.filter(F.col("fold") != f))
-                filled_parts.append(part)
-            filled = filled_parts[0]
-            for p in filled_parts[1:]:
-                filled = filled.unionByName(p)
-            filled = write_and_reload(filled, output_path(spark, "compare", "_filled", subset))
+            rows = filled.na.drop(subset=targets)
             if method == "ridge":
-                m, _ = models.ridge_fold_models(filled, features, targets, "fold")
+                m, _ = models.ridge_fold_models(rows, features, targets, "fold")
             else:
-                m = _enet_fold_models(filled, features, targets)
-            elapsed = (time.time() - start) / len(folds)
-            preds = models.linear_predictions(filled, features, targets, m, "fold")
+                m = _enet_fold_models(rows, features, targets)
+            elapsed = (time.time() - start) / len(folds) + impute_time
+            preds = models.linear_predictions(rows, features, targets, m, "fold")
             metrics = models.fold_metrics(preds).collect()
             for f in folds:
                 rec = {"subset": subset, "method": method, "fold": int(f), "time_s": elapsed}
@@ -175,24 +180,20 @@ def compare_fold_rows(df: DataFrame, features: list[str], targets: list[str], su
                         rec[f"rmse_{row['target']}"] = row["rmse"]
                 out.append(rec)
         elif method == "gbt":
+            assembled = trees.sized_for_training(trees.assemble(filled, features), len(features))
+            params = trees.mllib_params(tree_setting or {"n_estimators": max_trees}, max_trees)
             for f in folds:
                 rec = {"subset": subset, "method": method, "fold": int(f)}
                 start = time.time()
                 for t in targets:
-                    rows = df.filter(F.col(t).isNotNull())
-                    tr = rows.filter(F.col("fold") != f)
-                    te = rows.filter(F.col("fold") == f)
-                    tr_f = trees.assemble(impute_median(tr, features), features)
-                    te_f = trees.assemble(impute_median(te, features, fit_on=tr), features)
-                    params = trees.mllib_params(tree_setting or {"n_estimators": max_trees},
-                                                max_trees)
-                    model = trees.fit(tr_f, t, params)
-                    pred = model.transform(te_f).select(
+                    rows = assembled.filter(F.col(t).isNotNull())
+                    model = trees.fit(rows.filter(F.col("fold") != f), t, params)
+                    pred = model.transform(rows.filter(F.col("fold") == f)).select(
                         F.col(t).alias("y_true_test"), F.col("prediction").alias("y_pred_test"))
                     row = pred.agg(*regression_aggregates()).first()
                     rec[f"r2_{t}"] = row["r2"]
                     rec[f"rmse_{t}"] = row["rmse"]
-                rec["time_s"] = time.time() - start
+                rec["time_s"] = time.time() - start + impute_time
                 out.append(rec)
     return out
 

@@ -81,6 +81,27 @@ def assemble(df: DataFrame, features: list[str], out: str = "features") -> DataF
     return VectorAssembler(inputCols=features, outputCol=out, handleInvalid="keep").transform(df)
 
 
+# Feature values a training partition should carry: every partition builds a
+# full split histogram (features x bins x nodes) per tree level, so small
+# partitions of a wide matrix multiply that work without adding parallelism.
+VALUES_PER_PARTITION = 5_000_000
+
+
+def training_partitions(rows: int, n_features: int, max_partitions: int) -> int:
+    """Partition count for tree training on ``rows`` x ``n_features`` values."""
+    wanted = math.ceil(rows * max(n_features, 1) / VALUES_PER_PARTITION)
+    return max(1, min(max_partitions, wanted))
+
+
+def sized_for_training(df: DataFrame, n_features: int) -> DataFrame:
+    """Coalesce ``df`` to the training partition count for its size."""
+    spark = df.sparkSession
+    limit = max(spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
+    parts = training_partitions(df.count(), n_features, limit)
+    return df.coalesce(parts) if parts < df.rdd.getNumPartitions() else df
+
+
 def fit(df: DataFrame, label: str, params: dict, seed: int = 42) -> GBTRegressionModel:
     # maxMemoryInMB bounds the per-level split statistics gathered on the
     # driver (features x bins x nodes); wide matrices then train fewer nodes

@@ -215,6 +215,14 @@ def run_experiments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     sets and both targets over the full feature matrix; every run's outputs
     are written under ``experiments/``.  Returns the leaderboard, ranked
     within each target by test R^2."""
+    from riboframe.session import wide_plans
+    with wide_plans(spark):
+        return _run_experiments(spark, data_dir)
+
+
+def _run_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from concurrent.futures import ThreadPoolExecutor
+
     from pyspark.sql import Window
 
     from riboframe.operators import experiments, presets
@@ -234,7 +242,6 @@ def run_experiments_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                           max_depth=EXPERIMENT_MAX_DEPTH)
 
     # Runs are independent: submit a few at once so their small jobs overlap.
-    from concurrent.futures import ThreadPoolExecutor
     narrow = [r for r in runs if len(r[1]) <= 200]
     wide = [r for r in runs if len(r[1]) > 200]
     with ThreadPoolExecutor(3) as pool:
@@ -252,6 +259,12 @@ def compare_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested-CV comparison with shared outer folds: ridge, elastic net and
     boosted trees on the basic features, ridge and trees on the full feature
     matrix.  Writes the fold table; returns the per-(subset, method) summary."""
+    from riboframe.session import wide_plans
+    with wide_plans(spark):
+        return _compare_models(spark, data_dir)
+
+
+def _compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     from riboframe.operators import experiments, presets
     from riboframe.operators.prepare import target_columns
     matrix = _feature_matrix(spark, data_dir).select("*", *target_columns("logFC"))

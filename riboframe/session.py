@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -157,3 +158,23 @@ def commit_new_version(df: DataFrame, path: str) -> DataFrame:
     target = f"{path.rstrip('/')}/v={nxt}"
     df.write.mode("overwrite").parquet(target)
     return df.sparkSession.read.parquet(target)
+
+
+@contextmanager
+def wide_plans(spark: SparkSession):
+    """Optimizer settings for plans over a thousand-column matrix.
+
+    Constraint propagation infers predicates from every CASE/COALESCE of
+    every column, which is quadratic in plan width; it is switched off for
+    the duration and restored afterwards.
+    """
+    key = "spark.sql.constraintPropagation.enabled"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        yield spark
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
