@@ -91,23 +91,26 @@ def length_features(df: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- composition
 
-def _composition_columns(s_upper: Column, u: Column, c: Column, v: Column) -> list[Column]:
-    parts = seq.regions(s_upper, u, c, v)
-    cols = []
-    for region in ("utr5", "cds", "utr3"):
-        cols += seq.base_shares(parts[region], region)
-    cols += seq.base_shares(s_upper, "tx")
-    return cols
+def with_upper_regions(df: DataFrame) -> DataFrame:
+    """Add the upper-cased sequence and its three declared regions as columns
+    ``_r_tx``, ``_r_utr5``, ``_r_cds``, ``_r_utr3``, so every share reads a
+    region computed once per row."""
+    up = df.withColumn("_r_tx", seq.upper_ascii(F.col("tx_sequence")))
+    parts = seq.regions(F.col("_r_tx"), F.col("u"), F.col("c"), F.col("v"))
+    return up.withColumns({f"_r_{r}": parts[r] for r in ("utr5", "cds", "utr3")})
 
 
 def composition_columns_for(df: DataFrame) -> list[Column]:
-    s = seq.upper_ascii(F.col("tx_sequence"))
-    return _composition_columns(s, F.col("u"), F.col("c"), F.col("v"))
+    """The sixteen share columns over the regions of ``with_upper_regions``."""
+    cols = []
+    for region in COMPOSITION_REGIONS:
+        cols += seq.base_shares(F.col(f"_r_{region}"), region)
+    return cols
 
 
 def nucleotide_composition(df: DataFrame) -> DataFrame:
     """Shares of A, C, G, T in the 5'UTR, CDS, 3'UTR (declared length) and whole string."""
-    base = with_region_bounds(complete_rows(df))
+    base = with_upper_regions(with_region_bounds(complete_rows(df)))
     return base.select("Name", *composition_columns_for(base))
 
 
@@ -118,9 +121,8 @@ def wobble_columns(cds_upper: Column) -> list[Column]:
 
 def wobble_composition(df: DataFrame) -> DataFrame:
     """Shares of A, C, G, T at the third letter of every complete CDS codon."""
-    base = with_region_bounds(complete_rows(df))
-    cds = seq.slice0(seq.upper_ascii(F.col("tx_sequence")), F.col("u"), F.col("c"))
-    return base.select("Name", *wobble_columns(cds))
+    base = with_upper_regions(with_region_bounds(complete_rows(df)))
+    return base.select("Name", *wobble_columns(F.col("_r_cds")))
 
 
 # ---------------------------------------------------------------- codons
@@ -229,16 +231,32 @@ def with_kmer_counts(base: DataFrame, ks: tuple[int, ...] = tuple(KMER_SIZES),
     return out.drop(*[f"_{r}_seq" for r in region_names])
 
 
+def with_kmer_shares(base: DataFrame, ks: tuple[int, ...] = tuple(KMER_SIZES),
+                     region_names: tuple[str, ...] = tuple(KMER_REGIONS)) -> DataFrame:
+    """Add ``_f_{region}_k{k}``: the frequency array of each region and k
+    (count / windows, all 0.0 when the region is shorter than k), computed as
+    one array expression per block rather than one division per word."""
+    blocks = {}
+    for r in region_names:
+        for k in ks:
+            windows = (F.col(f"{r}_len") - F.lit(k - 1)).cast("double")
+            counts = F.col(f"{r}_counts")[f"k{k}"]
+            blocks[f"_f_{r}_k{k}"] = F.when(
+                windows > 0, F.transform(counts, lambda c: c.cast("double") / windows)
+            ).otherwise(F.array_repeat(F.lit(0.0), 4 ** k))
+    return base.withColumns(blocks)
+
+
 def kmer_columns(ks: tuple[int, ...] = tuple(KMER_SIZES),
                  region_names: tuple[str, ...] = tuple(KMER_REGIONS)) -> list[Column]:
-    """Wide k-mer frequency columns ``{region}_k{k}_{word}`` from count structs."""
+    """Wide k-mer frequency columns ``{region}_k{k}_{word}`` from the arrays of
+    ``with_kmer_shares``."""
     cols = []
     for r in region_names:
         for k in ks:
-            windows = F.col(f"{r}_len") - F.lit(k - 1)
-            counts = F.col(f"{r}_counts")[f"k{k}"]
+            arr = F.col(f"_f_{r}_k{k}")
             for i, w in enumerate(words(k)):
-                cols.append(seq.share(counts[i], windows).alias(f"{r}_k{k}_{w}"))
+                cols.append(arr[i].alias(f"{r}_k{k}_{w}"))
     return cols
 
 
@@ -254,7 +272,7 @@ def kmer_frequencies(df: DataFrame, ks: tuple[int, ...] = tuple(KMER_SIZES),
     Frequency = occurrences / (len - k + 1); words holding other letters count
     only in the denominator; a region shorter than k gives 0.0 everywhere.
     """
-    base = with_kmer_counts(kmer_rows(df), ks, region_names)
+    base = with_kmer_shares(with_kmer_counts(kmer_rows(df), ks, region_names), ks, region_names)
     return base.select("Name", *kmer_columns(ks, region_names))
 
 

@@ -54,7 +54,7 @@ def basic_matrix(df: DataFrame, direction: str = "logFC") -> DataFrame:
     two targets.  Every family is computed in the same projection, so the
     sheet is scanned once."""
     distinct = df.select(*TRANSCRIPT_COLUMNS).dropDuplicates()
-    base = with_region_bounds(complete_rows(distinct))
+    base = feat.with_upper_regions(with_region_bounds(complete_rows(distinct)))
     shares = feat.composition_columns_for(base)[:12]
     lengths = feat.length_columns(F.col("tx_length"), F.col("utr5_length"),
                                   F.col("cds_length"), F.col("utr3_length"))
@@ -63,8 +63,25 @@ def basic_matrix(df: DataFrame, direction: str = "logFC") -> DataFrame:
 
 def clean_basic_matrix(df: DataFrame) -> DataFrame:
     """The basic matrix as the linear models take it: infinite features become
-    null, then rows with any null feature or target are dropped."""
-    return clean_matrix(basic_matrix(df), BASIC_FEATURES, LOGFC_TARGETS, drop="any")
+    null, then rows with any null feature or target are dropped.
+
+    Base shares of a complete row are always finite (a count over a length,
+    0.0 for an empty region), so only the length features and the targets can
+    be missing or infinite.  The row filter is stated on those few small
+    expressions, ahead of the wide projection; a filter over the projected
+    columns would have every share formula inlined into it.
+    """
+    distinct = df.select(*TRANSCRIPT_COLUMNS).dropDuplicates()
+    base = with_region_bounds(complete_rows(distinct))
+    lengths = feat.length_columns(F.col("tx_length"), F.col("utr5_length"),
+                                  F.col("cds_length"), F.col("utr3_length"))
+    targets = target_columns("logFC")
+    keep = F.lit(True)
+    for c in lengths + targets:
+        keep = keep & finite(c)
+    kept = feat.with_upper_regions(base.filter(keep))
+    shares = feat.composition_columns_for(kept)[:12]
+    return kept.select("Name", *shares, *lengths, *targets)
 
 
 def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
