@@ -43,6 +43,7 @@ from riboframe.sources.transcripts import (
     REGION_LENGTH_COLUMNS,
     apply_value_rules,
     complete_rows,
+    spread_for_cpu,
     with_region_bounds,
 )
 
@@ -206,7 +207,8 @@ def codon_usage_totals(df: DataFrame, window: str = "shifted") -> DataFrame:
 def kmer_rows(df: DataFrame) -> DataFrame:
     """Rows the k-mer family keeps: a sequence and three usable region lengths."""
     clean = apply_value_rules(df.select("Name", "tx_sequence", *REGION_LENGTH_COLUMNS))
-    return with_region_bounds(clean.filter(_present("tx_sequence", *REGION_LENGTH_COLUMNS)))
+    kept = spread_for_cpu(clean.filter(_present("tx_sequence", *REGION_LENGTH_COLUMNS)))
+    return with_region_bounds(kept)
 
 
 def kmer_regions(s: Column, u: Column, c: Column) -> dict[str, Column]:

@@ -101,6 +101,19 @@ def apply_value_rules(df: DataFrame) -> DataFrame:
     return df.select(*exprs)
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input has fewer partitions than that.
+
+    Sequence features cost CPU per letter, not I/O per byte, so a sheet stored
+    as a single row group would otherwise be processed by one task.  Large
+    inputs already have many more partitions than cores and pass unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def complete_rows(df: DataFrame) -> DataFrame:
     """Rows where none of the ten core columns is missing (after value rules).
 
@@ -112,7 +125,7 @@ def complete_rows(df: DataFrame) -> DataFrame:
     for name in CORE_COLUMNS:
         term = F.col(name).isNotNull()
         cond = term if cond is None else cond & term
-    return clean.filter(cond)
+    return spread_for_cpu(clean.filter(cond))
 
 
 def with_region_bounds(df: DataFrame) -> DataFrame:

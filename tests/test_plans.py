@@ -1,5 +1,6 @@
-"""Physical plans: feature families are row-local (no shuffle) and read only
-the columns they use; run-log metrics shuffle twice at most."""
+"""Physical plans: feature families are row-local (no keyed shuffle; a
+single-partition input is only spread round-robin over the cores) and read
+only the columns they use; run-log metrics shuffle twice at most."""
 
 from __future__ import annotations
 
@@ -15,6 +16,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _keyed_exchanges(plan: str) -> int:
+    """Exchanges other than a round-robin spread of the input."""
+    return sum(1 for line in plan.splitlines()
+               if "Exchange" in line and "RoundRobinPartitioning" not in line)
+
+
 def _read_schema(plan: str) -> set[str]:
     """Columns the Parquet scan reads (its output list)."""
     m = re.search(r"FileScan parquet \[([^\]]*)\]", plan)
@@ -34,13 +41,13 @@ def sheet(spark, sample_dir):
 ])
 def test_families_prune_columns_and_do_not_shuffle(sheet, family, columns):
     plan = _plan(family(sheet))
-    assert "Exchange" not in plan
+    assert _keyed_exchanges(plan) == 0
     assert _read_schema(plan) == columns
 
 
 def test_composition_does_not_shuffle(sheet):
     plan = _plan(feat.nucleotide_composition(sheet))
-    assert "Exchange" not in plan
+    assert _keyed_exchanges(plan) == 0
     assert "received_at" not in _read_schema(plan)
 
 
