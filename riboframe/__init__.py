@@ -16,4 +16,12 @@ Layout:
 * ``streaming`` -- Structured Streaming jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle as _cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions and classes of this package travel to Python workers by value, so
+# executors need no separate installation of it.
+_cloudpickle.register_pickle_by_value(sys.modules[__name__])

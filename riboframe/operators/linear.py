@@ -34,6 +34,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riboframe.session import broadcast_payload, broadcast_value
+
 BLOCK = 8192
 RIDGE_ALPHAS = np.logspace(-3, 4, 50)
 L1_RATIOS = (0.1, 0.3, 0.5, 0.7, 0.9, 0.95, 1.0)
@@ -213,7 +215,7 @@ def loo_errors(df: DataFrame, features: list[str], targets: list[str],
     ``{fold: array[t, len(alphas)]}``.
     """
     spark = df.sparkSession
-    bc = spark.sparkContext.broadcast({k: s for k, s in systems.items()})
+    bc = broadcast_value(spark, dict(systems))
     p, t, a = len(features), len(targets), len(alphas)
     xcols = [f"x{i}" for i in range(p)]
     ycols = [f"y{i}" for i in range(t)]
@@ -222,7 +224,7 @@ def loo_errors(df: DataFrame, features: list[str], targets: list[str],
                      *[F.col(f"`{c}`").cast("double").alias(f"y{i}") for i, c in enumerate(targets)])
 
     def run(batches):
-        sys_ = bc.value
+        sys_ = broadcast_payload(bc)
         acc = {k: np.zeros((t, a)) for k in sys_}
         for pdf in batches:
             own = pdf["_fold"].to_numpy()

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from riboframe.functions.stats import regression_aggregates
 from riboframe.operators import linear as L
+from riboframe.session import broadcast_payload, broadcast_value
 
 PRED_SCHEMA = T.StructType([
     T.StructField("Name", T.StringType()),
@@ -44,12 +45,13 @@ def run_tasks(spark: SparkSession, tasks: list[dict], fn, schema: str | T.Struct
     # Tasks are CPU-bound solves over broadcast statistics: a few per core.
     parts = max(1, min(len(tasks), 4 * spark.sparkContext.defaultParallelism))
     task_df = spark.createDataFrame(frame).repartition(parts, "_task")
-    bc = spark.sparkContext.broadcast(tasks)
+    bc = broadcast_value(spark, tasks)
 
     def run(batches):
+        payload = broadcast_payload(bc)
         for pdf in batches:
             for i in pdf["_task"]:
-                rows = fn(bc.value[int(i)])
+                rows = fn(payload[int(i)])
                 if rows:
                     yield pd.DataFrame(rows)
 
@@ -65,7 +67,7 @@ def linear_predictions(df: DataFrame, features: list[str], targets: list[str],
     ``Name, target, fold, y_true_test, y_pred_test``.
     """
     spark = df.sparkSession
-    bc = spark.sparkContext.broadcast(models)
+    bc = broadcast_value(spark, models)
     p = len(features)
     rows = df.select("Name", (F.col(fold).cast("int") if fold else F.lit(0)).alias("_fold"),
                      *[F.col(f"`{c}`").cast("double").alias(f"x{i}") for i, c in enumerate(features)],
@@ -73,7 +75,7 @@ def linear_predictions(df: DataFrame, features: list[str], targets: list[str],
     xcols = [f"x{i}" for i in range(p)]
 
     def run(batches):
-        ms = bc.value
+        ms = broadcast_payload(bc)
         for pdf in batches:
             out = []
             for k, grp in pdf.groupby("_fold"):

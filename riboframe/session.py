@@ -178,3 +178,16 @@ def wide_plans(spark: SparkSession):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, previous)
+
+
+def broadcast_value(spark: SparkSession, value):
+    """Broadcast ``value`` serialised by value (package classes included), so
+    workers can read it without importing this package."""
+    from pyspark import cloudpickle
+    return spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+
+def broadcast_payload(bc):
+    """The value of a ``broadcast_value`` broadcast, inside a task."""
+    from pyspark import cloudpickle
+    return cloudpickle.loads(bc.value)
