@@ -18,7 +18,7 @@ from riboframe.functions.stats import regression_aggregates, spearman_by
 from riboframe.operators import linear as L
 from riboframe.operators import models, split, trees
 from riboframe.operators.prepare import impute_median, infinities_to_null
-from riboframe.session import output_path, write_and_reload
+from riboframe.session import scratch_table_path, write_and_reload
 
 
 def tree_matrix(df: DataFrame, features: list[str], target: str, seed: int = 42,
@@ -64,7 +64,7 @@ def gbt_search_run(df: DataFrame, features: list[str], target: str, feature_set:
     ``write_to``, writes predictions, search trials and importances there."""
     spark = df.sparkSession
     matrix = write_and_reload(tree_matrix(df, features, target, seed, cv=cv),
-                              output_path(spark, "experiments", "_matrix", feature_set, target))
+                              scratch_table_path(spark, "tree_matrix"))
     matrix = trees.sized_for_training(matrix, len(features))
     train = matrix.filter(~F.col("is_test"))
     test = matrix.filter(F.col("is_test"))
@@ -114,10 +114,9 @@ def gbt_early_stopping_run(df: DataFrame, features: list[str], target: str, feat
     refit with that many rounds and score the hold-out."""
     spark = df.sparkSession
     matrix = write_and_reload(tree_matrix(df, features, target, seed, cv=2),
-                              output_path(spark, "experiments", "_es_matrix", feature_set, target))
+                              scratch_table_path(spark, "tree_matrix"))
     train = split.tail_split(matrix.filter(~F.col("is_test")), ["Name", target], 0.1)
-    train = write_and_reload(train, output_path(spark, "experiments", "_es_train", feature_set,
-                                                target))
+    train = write_and_reload(train, scratch_table_path(spark, "tree_train"))
     train = trees.sized_for_training(train, len(features))
     fit_rows = train.filter(~F.col("is_validation"))
     val_rows = train.filter(F.col("is_validation"))
@@ -153,8 +152,8 @@ def compare_fold_rows(df: DataFrame, features: list[str], targets: list[str], su
     folds = sorted(r[0] for r in df.select("fold").distinct().collect())
     start = time.time()
     clean = infinities_to_null(df, features + targets)
-    clean = write_and_reload(clean, output_path(spark, "compare", "_clean", subset))
-    base = output_path(spark, "compare", "_filled", subset)
+    clean = write_and_reload(clean, scratch_table_path(spark, "compare_clean"))
+    base = scratch_table_path(spark, "compare_filled")
     for f in folds:
         part = impute_median(clean.filter(F.col("fold") == f), features,
                              fit_on=clean.filter(F.col("fold") != f))
@@ -201,7 +200,7 @@ def compare_fold_rows(df: DataFrame, features: list[str], targets: list[str], su
 def _enet_fold_models(df: DataFrame, features: list[str], targets: list[str]) -> dict[int, dict]:
     """Per outer fold, the elastic net tuned on inner folds of its training rows."""
     nested = split.assign_folds(df, k=5, seed=42, salt="inner", out="inner_fold")
-    nested = write_and_reload(nested, output_path(df.sparkSession, "compare", "_nested"))
+    nested = write_and_reload(nested, scratch_table_path(df.sparkSession, "compare_nested"))
     metrics, coefs = models.elastic_net_nested_cv(nested, features, targets, "compare")
     out: dict[int, dict] = {}
     for r in coefs.collect():

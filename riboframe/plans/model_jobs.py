@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riboframe.functions.stats import pearson
 from riboframe.operators import prepare, split
 from riboframe.operators.prepare import BASIC_FEATURES, LOGFC_TARGETS
-from riboframe.session import output_path, write_and_reload
+from riboframe.session import output_path, scratch_table_path, write_and_reload
 from riboframe.sources.tables import read_table
 
 MATRIX_COLUMNS = ["Name", *BASIC_FEATURES, *LOGFC_TARGETS]
@@ -86,7 +86,7 @@ def ridge_loo_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     is persisted."""
     from riboframe.operators import models
     std = write_and_reload(standardize_features_job(spark, data_dir),
-                           output_path(spark, "model_matrix/basic_standardized"))
+                           scratch_table_path(spark, "basic_standardized"))
     table = models.ridge_loo_table(std, BASIC_FEATURES, LOGFC_TARGETS)
     return write_and_reload(table, output_path(spark, "models/ridge_loo_coefficients"))
 
@@ -96,14 +96,14 @@ def elastic_net_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     L1 ratio chosen by five-fold cross-validated MSE, then refitted on all rows."""
     from riboframe.operators import models
     std = write_and_reload(standardize_features_job(spark, data_dir),
-                           output_path(spark, "model_matrix/basic_standardized"))
+                           scratch_table_path(spark, "basic_standardized"))
     return models.elastic_net_table(std, BASIC_FEATURES, LOGFC_TARGETS)
 
 
 def _folded_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_model_matrix_job(spark, data_dir)
     folded = split.assign_folds(clean, k=5, seed=42)
-    return write_and_reload(folded, output_path(spark, "model_matrix/basic_folds"))
+    return write_and_reload(folded, scratch_table_path(spark, "basic_folds"))
 
 
 def ridge_cross_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def elastic_net_cross_validation_job(spark: SparkSession, data_dir: str) -> Data
     folded = _folded_matrix(spark, data_dir)
     nested = write_and_reload(
         split.assign_folds(folded, k=5, seed=42, salt="inner", out="inner_fold"),
-        output_path(spark, "model_matrix/basic_nested_folds"))
+        scratch_table_path(spark, "basic_nested_folds"))
     metrics, coefs = [], []
     for preset in ("basic", "basic_no5"):
         feats = presets.preset_features(preset)
@@ -154,7 +154,7 @@ EXPERIMENT_MAX_DEPTH = 5
 def _tree_basic_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Basic matrix with the depletion-minus-control targets the tree runs use."""
     matrix = prepare.basic_matrix(_sheet(spark, data_dir), direction="TE_diff")
-    return write_and_reload(matrix, output_path(spark, "model_matrix/basic_te_diff"))
+    return write_and_reload(matrix, scratch_table_path(spark, "basic_te_diff"))
 
 
 def gbt_random_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +196,7 @@ def predict_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_model_matrix_job(spark, data_dir)
     marked = split.holdout_split(clean, 0.2, 42).withColumn(
         "fold", F.when(F.col("is_test"), F.lit(1)).otherwise(F.lit(0)))
-    marked = write_and_reload(marked, output_path(spark, "model_matrix/basic_holdout"))
+    marked = write_and_reload(marked, scratch_table_path(spark, "basic_holdout"))
     fitted, _ = models.ridge_fold_models(marked, BASIC_FEATURES, LOGFC_TARGETS, "fold")
     # The model fitted without fold 1 (the hold-out) scores the hold-out rows.
     preds = models.linear_predictions(marked.filter("is_test"), BASIC_FEATURES, LOGFC_TARGETS,
@@ -207,7 +207,7 @@ def predict_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     from riboframe.operators.assemble import build_feature_matrix
     return write_and_reload(build_feature_matrix(_sheet(spark, data_dir)),
-                            output_path(spark, "features/merged_features_for_models"))
+                            scratch_table_path(spark, "feature_matrix"))
 
 
 def run_experiments_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,7 +275,7 @@ def _compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
         n_features[subset] = len(feats)
         data = matrix.select("Name", *feats, *LOGFC_TARGETS)
         folded = write_and_reload(split.assign_folds(data, k=5, seed=42),
-                                  output_path(spark, "compare", "_folds", subset))
+                                  scratch_table_path(spark, f"compare_folds_{subset}"))
         records += experiments.compare_fold_rows(folded, feats, LOGFC_TARGETS, subset, methods,
                                                  max_trees=EXPERIMENT_MAX_TREES)
     folds, summary = experiments.summarize_folds(spark, records, LOGFC_TARGETS, n_features)
