@@ -149,8 +149,15 @@ def average_ranks(df: DataFrame, keys: list[str], value: str, out: str,
 
 def spearman_by(df: DataFrame, keys: list[str], x: str, y: str) -> DataFrame:
     """Spearman correlation of ``x`` and ``y`` per group: Pearson on average ranks."""
-    rx = average_ranks(df, keys, x, "_rx")
-    ry = average_ranks(df, keys, y, "_ry")
+    # Both sides are ranked in one pass: the two columns are stacked with a
+    # side marker that becomes part of the ranking group.
+    stacked = (df.select(*keys, F.lit(0).alias("_side"), F.col(x).alias("_v"))
+               .unionByName(df.select(*keys, F.lit(1).alias("_side"), F.col(y).alias("_v"))))
+    ranks = average_ranks(stacked, [*keys, "_side"], "_v", "_r")
+    rx = ranks.filter(F.col("_side") == 0).select(*keys, F.col("_v").alias(x),
+                                                  F.col("_r").alias("_rx"))
+    ry = ranks.filter(F.col("_side") == 1).select(*keys, F.col("_v").alias(y),
+                                                  F.col("_r").alias("_ry"))
     with_ranks = df.select(*keys, x, y).join(rx, [*keys, x]).join(ry, [*keys, y])
     return with_ranks.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
