@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from riboframe.functions.stats import regression_aggregates
 
-# Candidate values of the tree search (the reference search space).
+# Candidate values of the boosted-tree search, per setting.
 SEARCH_SPACE = {
     "n_estimators": [300, 500, 800],
     "learning_rate": [0.01, 0.03, 0.05, 0.1],
