@@ -53,7 +53,8 @@ def shingle_sets(texts: pa.Array, length: int = SHINGLE) -> tuple[np.ndarray, np
             keys.append(whole)
             rows.append(short.astype(np.uint64))
     key = np.concatenate(keys) >> np.uint64(ID_BITS)
-    both = np.unique((np.concatenate(rows) << np.uint64(64 - ID_BITS)) | key)
+    both = np.sort((np.concatenate(rows) << np.uint64(64 - ID_BITS)) | key)
+    both = both[np.append(True, both[1:] != both[:-1])[:len(both)]]
     row = (both >> np.uint64(64 - ID_BITS)).astype(np.int64)
     return both & np.uint64((1 << (64 - ID_BITS)) - 1), np.searchsorted(row, np.arange(len(counts) + 1))
 

@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riboframe.llm.mixing import fit_mixture
 from riboframe.llm.near_duplicates import near_duplicates
 from riboframe.llm.page_text import page_text
+from riboframe.llm.repeated_passages import remove_repeated_passages
 from riboframe.llm.secrets import find_secrets
+from riboframe.llm.segmentation import default_model_path, load_model, sample_segmentations
 from riboframe.llm.toxicity import fit_toxicity, score_toxicity
 from riboframe.llm.vector_duplicates import vector_near_duplicates
 from riboframe.llm.vector_search import top_k
 from riboframe.llm.warc_archive import archive_path, read_archives, write_archives
 
+QUALITY_SHARES = {"1": 0.9, "0": 0.1}
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -72,3 +77,26 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_archives(spark, path).withColumn(
         "intact", (F.col("record_type") == "revisit") | (F.sha2("payload", 256) == F.col("payload_digest")))
     return records.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "intact")
+
+
+def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without passages that occurred before, as counts and a digest."""
+    kept = remove_repeated_passages(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return kept.select("row.doc_id", "n_words", "n_removed", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled documents, with their quality as the domain."""
+    return _table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("domain"))
+
+
+def document_mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rates that give good documents nine tenths of all tokens."""
+    mixture, scored = fit_mixture(_table(spark, data_dir, "documents"), quality_labels(spark, data_dir), QUALITY_SHARES)
+    return scored.select("doc_id", "n_tokens", "probability", mixture.rate(F.col("probability")).alias("rate"))
+
+
+def document_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two distinct sampled segmentations of every document."""
+    found = sample_segmentations(_table(spark, data_dir, "documents").select("doc_id", "text"), load_model(default_model_path()))
+    return found.select("row.doc_id", "samples")
