@@ -172,14 +172,14 @@ def _compare(least: float):
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of up to BLOCK_ROWS rows of one leaf, from rows sorted by leaf."""
-    names = ["leaf", "ids", "copies", "units", "sizes", "leaves"]
+    names = ["leaf", "parts", "ids", "copies", "units", "sizes", "leaves"]
     held, leaf = [], None
 
     def block():
         ids, copies, units, leaves = zip(*held, strict=True)
         sizes = np.array([len(x) for x in leaves], np.int32)
         return pa.RecordBatch.from_pydict(dict(zip(names, [
-            [leaf], [np.array(ids, np.int64).tobytes()], [np.array(copies, np.int64).tobytes()],
+            [leaf[0]], [leaf[1]], [np.array(ids, np.int64).tobytes()], [np.array(copies, np.int64).tobytes()],
             [np.stack(units).tobytes()], [sizes.tobytes()], [np.concatenate(leaves).tobytes()]], strict=True)))
 
     for batch in batches:
@@ -188,20 +188,21 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         units = unpacked(batch.column("unit"))
         offsets = batch.column("leaves").offsets.to_numpy()
         values = batch.column("leaves").values.to_numpy()
-        rows = zip(batch.column("leaf").to_numpy(), batch.column("id").to_numpy(), batch.column("copies").to_numpy(),
+        places = zip(*(batch.column(c).to_pylist() for c in ("leaf", "parts", "part")), strict=True)
+        rows = zip(places, batch.column("id").to_numpy(), batch.column("copies").to_numpy(),
                    units, offsets[:-1], offsets[1:], strict=True)
         for now, one, copies, unit, start, end in rows:
             if held and (now != leaf or len(held) == BLOCK_ROWS):
                 yield block()
                 held = []
-            leaf = int(now)
+            leaf = now
             held.append((one, copies, unit, values[start:end]))
     if held:
         yield block()
 
 
 def vector_near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                           least_cosine: float = 0.9, trees: int = 10, leaf_rows: int = 256, spill: float = 0.025,
+                           least_cosine: float = 0.9, trees: int = 8, leaf_rows: int = 256, spill: float = 0.02,
                            sample_rows: int = SAMPLE_ROWS, seed: int = 7) -> DataFrame:
     """``(id, n_links, component_id, kept)`` for every row of ``vectors``.
 
@@ -228,19 +229,23 @@ def vector_near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_co
     depth = max(0, int(np.ceil(np.log2(max(1, min(total / leaf_rows, len(sample) / 8))))))
     fitted = np.stack([np.frombuffer(x) for x in sample]) if len(sample) else np.zeros((1, lengths["length"] // 8))
     forest = spark.sparkContext.broadcast(Forest(fitted, trees, depth, spill, seed))
-    placed = classes.mapInArrow(_place(forest), "unit binary, id long, copies long, leaves array<long>")
-    member = placed.withColumn("leaf", F.explode("leaves"))
-    member = saved(member, "leaves")
-    sizes = member.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("parts"))
-    member = member.join(sizes, "leaf").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
-    blocks = (member.repartition("leaf", "part").sortWithinPartitions("leaf", "part")
-              .mapInArrow(_pack, "leaf long, ids binary, copies binary, units binary, sizes binary, leaves binary"))
-    blocks = saved(blocks.withColumn("block", F.xxhash64("ids")), "blocks")
-    x, y = (blocks.select("leaf", *(F.col(c).alias(f"{side}_{c}") for c in blocks.columns if c != "leaf"))
-            for side in "xy")
-    pairs = x.join(y, "leaf").where("x_block <= y_block").withColumn("same", F.expr("x_block = y_block"))
-    found = saved(pairs.repartition(F.xxhash64("x_block", "y_block")).mapInArrow(
-        _compare(least_cosine), "id long, n long, root long"), "found")
+    placed = saved(classes.mapInArrow(_place(forest), "unit binary, id long, copies long, leaves array<long>"), "leaves")
+    # A few thousand leaves a tree at most, as each needs eight sampled vectors.
+    sizes = placed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").agg(
+        F.ceil(F.count("*") / BLOCK_ROWS).alias("parts"))
+    member = placed.withColumn("leaf", F.explode("leaves")).join(F.broadcast(sizes), "leaf").withColumn(
+        "part", F.pmod(F.xxhash64("id"), F.col("parts")))
+    blocks = saved(member.repartition("leaf", "part").sortWithinPartitions("leaf", "part").mapInArrow(
+        _pack, "leaf long, parts long, ids binary, copies binary, units binary, sizes binary, leaves binary"), "blocks")
+    fields = ["ids", "copies", "units", "sizes", "leaves"]
+    x, y = (blocks.select("leaf", "parts", *(F.col(c).alias(f"{side}_{c}") for c in fields)) for side in "xy")
+    alone = blocks.select("leaf", *(F.col(c).alias(f"{side}_{c}") for side in "xy" for c in fields), F.lit(True).alias("same"))
+    # Only leaves of several blocks have blocks to compare with others.
+    pairs = x.where("parts > 1").drop("parts").join(y.where("parts > 1").drop("parts"), "leaf").where("x_ids < y_ids")
+    pairs = pairs.repartition(F.xxhash64("leaf", "x_ids", "y_ids")).withColumn("same", F.lit(False))
+    result = "id long, n long, root long"
+    found = saved(alone.mapInArrow(_compare(least_cosine), result).union(
+        pairs.select(alone.columns).mapInArrow(_compare(least_cosine), result)), "found")
     counts = found.groupBy("id").agg(F.sum("n").alias("n"))
     linked = connected_components(found.where("id <> root").select(F.col("id").alias("a"), F.col("root").alias("b")))
     reached = (classes.join(counts, "id", "left").join(linked.withColumnRenamed("node", "id"), "id", "left")
