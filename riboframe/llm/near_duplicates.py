@@ -7,9 +7,9 @@ and every link is confirmed on the full shingle sets.
 
 Documents with equal shingle sets are one class from the start; only class
 representatives are banded and compared. Within a bucket the members are first
-compared with one member (a few such passes with other choices follow), which
-joins a group of copies of any size in linear work. Only pairs that are still
-in different components after that are compared one by one.
+compared with one member, which joins a group of copies in linear work. Up to
+``most_passes`` such passes, each with another member, leave few pairs that are
+still in different components; those are compared one by one.
 """
 
 from __future__ import annotations
@@ -117,7 +117,7 @@ def _confirm(percent: int):
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85,
-                    bands: int = BANDS, rows: int = ROWS_PER_BAND, star_passes: int = 2) -> DataFrame:
+                    bands: int = BANDS, rows: int = ROWS_PER_BAND, most_passes: int = 3) -> DataFrame:
     """``(id, n_shingles, component_id, kept)`` for every row of ``docs``.
 
     Two documents are linked when ``100 * |A & B| >= percent * |A | B|`` for
@@ -147,11 +147,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_y"))
         return pairs.join(left, "a").join(right, "b").mapInArrow(_confirm(percent), "a long, b long")
 
-    links, nodes = None, member.select(F.col("x").alias("node"), F.col("x").alias("component")).distinct()
-    for turn in range(star_passes + 1):
-        placed = member.join(nodes.withColumnRenamed("node", "x"), "x")
-        if turn < star_passes:
-            choice = F.struct(F.lit(0) if turn == 0 else F.xxhash64("x", F.lit(turn)), "x", "n", "component")
+    links = linked = None
+    nodes = member.select(F.col("x").alias("node"), F.col("x").alias("component")).distinct()
+    memberships = member.count()
+    for turn in range(most_passes + 1):
+        placed = saved(member.join(nodes.withColumnRenamed("node", "x"), "x"), "placed")
+        parts = placed.groupBy("bucket", "component").agg(F.count("*").cast("double").alias("size"))
+        left = parts.groupBy("bucket").agg((F.pow(F.sum("size"), 2) - F.sum(F.col("size") * F.col("size"))).alias("pairs"))
+        left = left.agg(F.sum("pairs")).first()[0] or 0
+        if not left:
+            break
+        single = left <= 2 * memberships or turn == most_passes
+        if not single:
+            choice = F.struct(F.xxhash64("x", F.lit(turn)), "x", "n", "component")
             centre = placed.groupBy("bucket").agg(F.min(choice).alias("c")).select(
                 "bucket", F.col("c.x").alias("b"), F.col("c.n").alias("m"), F.col("c.component").alias("other"))
             pairs = placed.join(centre, "bucket").where("component <> other").withColumnRenamed("x", "a")
@@ -163,13 +171,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             pairs = placed.join(mixed, "bucket").join(other, "bucket").where("component < other")
             pairs = pairs.withColumnRenamed("x", "a")
         found = saved(confirmed(pairs), "confirmed")
-        if links is not None and found.isEmpty():
-            continue
-        links = found if links is None else links.union(found)
-        linked = connected_components(links)
-        nodes = member.select(F.col("x").alias("node")).distinct().join(linked, "node", "left").select(
-            "node", F.coalesce("component", "node").alias("component"))
-
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            linked = connected_components(links)
+            nodes = member.select(F.col("x").alias("node")).distinct().join(linked, "node", "left").select(
+                "node", F.coalesce("component", "node").alias("component"))
+        if single:
+            break
+
+    if linked is None:
+        linked = nodes.limit(0)
     reached = classes.select(*same_set, F.col("rep").alias("node")).join(linked, "node", "left").select(
         *same_set, F.coalesce("component", "node").alias("component_id"))
     out = signed.drop("bands").join(reached, same_set, "left").select(

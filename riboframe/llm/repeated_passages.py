@@ -15,7 +15,6 @@ fingerprints of their words.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +27,11 @@ WINDOW = 20
 ROUNDS = 5
 FIRST_ROUND = 3  # earlier symbols are too short to tell passages apart
 FAR = 1 << 40
-PLACES = pa.schema([("route", pa.int64()), ("proof", pa.int64()), ("known", pa.bool_()), ("id", pa.int64()),
-                    ("low", pa.int32()), ("high", pa.int32())])
+# A row asks whether the passage with this hash is met elsewhere, or states a
+# known place. To keep the shuffle small, ``place`` packs the first window's word
+# number with 31 more bits of hash, or, if negative, with the number of further windows.
+PLACES = pa.schema([("route", pa.int64()), ("id", pa.int64()), ("place", pa.int64())])
+PLACES_DDL = "route long, id long, place long"
 
 
 class Symbols:
@@ -103,9 +105,15 @@ def _starts(words: Words, window: int) -> np.ndarray:
     return left >= window
 
 
-def _rows(route, proof, known, ids, low, high) -> pa.RecordBatch:
-    columns = (np.asarray(route).view(np.int64), np.asarray(proof).view(np.int64), known, ids, low, high)
-    return pa.RecordBatch.from_arrays([pa.array(c).cast(t) for c, t in zip(columns, PLACES.types, strict=True)], schema=PLACES)
+def _asked(prints: np.ndarray, more: np.ndarray, ids: np.ndarray, low: np.ndarray) -> pa.RecordBatch:
+    place = ((more >> np.uint64(33)).astype(np.int64) << 32) | low
+    return pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(ids), pa.array(place)], schema=PLACES)
+
+
+def _known(ids: np.ndarray, low: np.ndarray, high: np.ndarray) -> pa.RecordBatch:
+    place = ((high - low) << 32) | low | np.int64(-1 << 63)
+    return pa.RecordBatch.from_arrays([pa.array(mix(ids.view(np.uint64)).view(np.int64)), pa.array(ids), pa.array(place)],
+                                      schema=PLACES)
 
 
 def _suspects(window: int):
@@ -129,22 +137,26 @@ def _suspects(window: int):
             high = np.append(low[1:], len(place)) - 1
             key, certain = keys[low], certain[low]
             # Of the places in this slice that share a key, one asks the others' slices.
-            names, first, which, count = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
+            _, first, which, count = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
             shared = count[which] > 1
-            known = certain | shared
             ids = batch.column("id").to_numpy()[row[low]]
-            base = words.first[row[low]]
-            yield _rows(np.where(known, mix(ids.view(np.uint64)), key), key, known, ids, place[low] - base, place[high] - base)
-            asks = first[(count > 1) & (names != np.iinfo(np.uint64).max)]
-            yield _rows(key[asks], key[asks], np.zeros(len(asks), bool), ids[asks], (place[low] - base)[asks],
-                        (place[high] - base)[asks])
+            start, last = place[low] - words.first[row[low]], place[high] - words.first[row[low]]
+            known = certain | shared
+            yield _known(ids[known], start[known], last[known])
+            # What is only asked needs its number of windows back, in place of further hash bits.
+            asks = first[~certain[first]]
+            size = ((last - start)[asks].astype(np.uint64)) << np.uint64(33)
+            yield _asked(key[asks], size, ids[asks], start[asks])
 
     return run
 
 
-def _met(ordered: bool):
-    """Known places, and places whose (route, proof) occurs again. Rows are sorted
-    by these; with ``ordered``, the first place of each is left out."""
+def _met(verify: bool):
+    """Places (low, high) that are known, or whose hash occurs again.
+
+    Rows are sorted by hash. With ``verify`` the further bits must agree too, and
+    the first place of a passage is left out.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -152,16 +164,19 @@ def _met(ordered: bool):
             if not batch.num_rows:
                 continue
             table = pa.Table.from_batches([held, batch] if held is not None else [batch]).combine_chunks()
-            route, proof = table.column("route").to_numpy(), table.column("proof").to_numpy()
-            known = table.column("known").to_numpy()
-            again = (route[1:] == route[:-1]) & (proof[1:] == proof[:-1]) & ~known[1:] & ~known[:-1]
-            keep = known.copy()
+            route, ids, place = (table.column(c).to_numpy() for c in PLACES.names)
+            keep = place < 0
+            again = (route[1:] == route[:-1]) & ~keep[1:] & ~keep[:-1]
+            if verify:
+                again &= (place[1:] >> 32) == (place[:-1] >> 32)
             keep[1:] |= again
-            if not ordered:
+            if not verify:
                 keep[:-1] |= again
             if held is not None:  # already passed on with its own batch, unless only now met
-                keep[0] = not ordered and again[0]
-            yield from table.select(["id", "low", "high"]).filter(pa.array(keep)).to_batches()
+                keep[0] = not verify and len(again) > 0 and again[0]
+            low = place[keep] & 0x7FFFFFFF
+            more = np.where(verify & (place[keep] >= 0), 0, (place[keep] >> 32) & 0x7FFFFFFF)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[keep]), pa.array(low), pa.array(low + more)], ["id", "low", "high"])
             held = batch.slice(batch.num_rows - 1)
 
     return run
@@ -183,15 +198,17 @@ def _verify(window: int):
         for batch in slices(batches, "text"):
             words = Words(batch.column("text"))
             place = _windows(words.first[:-1], batch.column("places"))
+            if not len(place):
+                continue
             row = np.searchsorted(words.first, place, "right") - 1
             ids = batch.column("id").to_numpy()[row]
             start = place - words.first[row]
             prints = [sequence_hashes(words.hashes, window, seed)[place] for seed in (0, 1)]
-            order = np.lexsort((start, ids, prints[1], prints[0]))
+            order = np.lexsort((start, ids, prints[1] >> np.uint64(33), prints[0]))
             first = np.ones(len(order), bool)
-            first[1:] = (prints[0][order][1:] != prints[0][order][:-1]) | (prints[1][order][1:] != prints[1][order][:-1])
+            first[1:] = (prints[0][order][1:] != prints[0][order][:-1]) | (prints[1][order][1:] >> np.uint64(33) != prints[1][order][:-1] >> np.uint64(33))
             asks = order[first]
-            yield _rows(prints[0][asks], prints[1][asks], np.zeros(len(asks), bool), ids[asks], start[asks], start[asks])
+            yield _asked(prints[0][asks], prints[1][asks], ids[asks], start[asks])
             later = np.sort(order[~first])
             if len(later):
                 new = np.ones(len(later), bool)
@@ -199,8 +216,7 @@ def _verify(window: int):
                 low = np.flatnonzero(new)
                 high = later[np.append(low[1:], len(later)) - 1]
                 low = later[low]
-                route = mix(ids[low].view(np.uint64))
-                yield _rows(route, route, np.ones(len(low), bool), ids[low], start[low], start[high])
+                yield _known(ids[low], start[low], start[high])
 
     return run
 
@@ -232,10 +248,6 @@ def _remove(window: int):
     return run
 
 
-def digest(text: str) -> str:
-    return sha256(text.encode()).hexdigest()
-
-
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                              window: int = WINDOW) -> DataFrame:
     """Every row of ``docs`` without its text as a struct column ``row``, with the
@@ -247,20 +259,22 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     Ids are expected to be unique; of rows that repeat an id, passages count as
     one document's. Rows without an id keep all their words.
     """
-    source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    source = source.where("id is not null and text is not null")
-    ddl = "route long, proof long, known boolean, id long, low int, high int"
+    none = F.array().cast("array<struct<low:bigint,high:bigint>>")
+    rest = [c for c in docs.columns if c != text_col]
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.struct(*rest).alias("row"))
 
-    def by_document(places: DataFrame, ordered: bool, order: list[str]) -> DataFrame:
-        met = places.repartition("route").sortWithinPartitions(*order).mapInArrow(_met(ordered), "id long, low int, high int")
+    def by_document(places: DataFrame, verify: bool) -> DataFrame:
+        order = [F.col("route"), *([F.shiftright("place", 32), F.col("id"), F.col("place")] if verify else [])]
+        met = places.repartition("route").sortWithinPartitions(*order).mapInArrow(_met(verify), "id long, low long, high long")
         return met.groupBy("id").agg(F.collect_list(F.struct("low", "high")).alias("places"))
 
-    suspects = by_document(source.mapInArrow(_suspects(window), ddl), False, ["route", "proof"])
-    windows = source.join(suspects, "id").mapInArrow(_verify(window), ddl)
-    repeated = by_document(windows, True, ["route", "proof", "id", "low"])
-    rest = [c for c in docs.columns if c != text_col]
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.struct(*rest).alias("row"))
-    rows = rows.join(repeated, "id", "left").select("row", "text", F.coalesce(
-        "places", F.array().cast("array<struct<low:int,high:int>>")).alias("places"))
+    def placed(places: DataFrame) -> DataFrame:
+        """All rows with their places; both uses have the same columns, so they share one shuffle of the texts."""
+        return rows.join(places, "id", "left").select("id", "text", "row", F.coalesce("places", none).alias("places"))
+
+    source = rows.select("id", "text").where("id is not null and text is not null")
+    suspects = by_document(source.mapInArrow(_suspects(window), PLACES_DDL), False)
+    repeated = by_document(placed(suspects).mapInArrow(_verify(window), PLACES_DDL), True)
+    result = placed(repeated)
     kind = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(_remove(window), f"row {kind}, text string, n_words long, n_removed long")
+    return result.mapInArrow(_remove(window), f"row {kind}, text string, n_words long, n_removed long")
