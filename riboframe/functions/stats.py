@@ -1,9 +1,8 @@
 """Distributed statistics the operators share.
 
 * Regression metrics are single aggregates (partial aggregation, no sort).
-* Exact medians avoid collecting a column into one task: an approximate
-  quantile sketch brackets the middle ranks, and only the values inside the
-  bracket (a small, bounded fraction of the column) are sorted.
+* Exact medians count each distinct value and find the middle by cumulative
+  counts, so a column that is mostly one value is as cheap as any other.
 * Average ranks (for Spearman correlation) are a distributed prefix sum over
   range-partitioned distinct values, so one large group is spread over many
   tasks instead of being sorted by a single window task.
@@ -16,14 +15,6 @@ from pyspark.sql import functions as F
 
 from riboframe.session import reliable_checkpoint
 
-# Groups with at most this many values are sorted whole when taking an exact median.
-SMALL_GROUP = 200_000
-# Relative rank accuracy of the quantile sketch that brackets the median
-# (a sketch holds O(accuracy) entries, and wide tables build one per column).
-SKETCH_ACCURACY = 10_000
-# Half-width of the median bracket, in quantile units (must exceed 1/SKETCH_ACCURACY).
-BRACKET = 5.0 / SKETCH_ACCURACY
-
 
 def finite(c: Column) -> Column:
     """True for values that are neither null, NaN nor infinite."""
@@ -36,43 +27,13 @@ def exact_medians(long: DataFrame, keys: list[str], value: str) -> DataFrame:
 
     Returns ``keys + [n, median]``.
     """
-    counts = long.groupBy(*keys).agg(
-        F.count(value).alias("n"),
-        F.percentile_approx(value, [0.5 - BRACKET, 0.5 + BRACKET], SKETCH_ACCURACY).alias("q"),
-    )
-    bounds = counts.select(
-        *keys, "n",
-        F.floor((F.col("n") + 1) / 2).alias("r1"),
-        (F.floor(F.col("n") / 2) + 1).alias("r2"),
-        F.when(F.col("n") > SMALL_GROUP, F.col("q")[0]).alias("lo"),
-        F.when(F.col("n") > SMALL_GROUP, F.col("q")[1]).alias("hi"),
-    )
-    bounds = reliable_checkpoint(bounds)
-    # One row per group: a bounded side, small enough to broadcast when the
-    # number of groups is small, otherwise a regular shuffle join.
-    joined = long.join(_maybe_broadcast(bounds, keys), keys)
-    below = F.col("lo").isNotNull() & (F.col(value) < F.col("lo"))
-    inside = F.col("lo").isNull() | ((F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi")))
-    per_group = joined.groupBy(*keys).agg(
-        F.first("n").alias("n"), F.first("r1").alias("r1"), F.first("r2").alias("r2"),
-        F.count_if(below).alias("below"),
-        F.sort_array(F.collect_list(F.when(inside, F.col(value)))).alias("middle"),
-    )
-    a = F.element_at("middle", (F.col("r1") - F.col("below")).cast("int"))
-    b = F.element_at("middle", (F.col("r2") - F.col("below")).cast("int"))
-    ok = ((F.col("r1") - F.col("below")) >= 1) & ((F.col("r2") - F.col("below")) <= F.size("middle"))
-    result = per_group.select(*keys, "n", F.when(ok, (a + b) / 2).alias("median"), ok.alias("ok"))
-    result = reliable_checkpoint(result)
-    if result.filter(~F.col("ok")).limit(1).count() > 0:
-        # The sketch's rank guarantee failed to bracket some group: take the
-        # exact percentile for those groups only.
-        bad = result.filter(~F.col("ok")).select(*keys)
-        exact = (long.join(bad, keys)
-                 .groupBy(*keys).agg(F.count(value).alias("n"),
-                                     F.percentile(value, 0.5).alias("median")))
-        result = result.filter(F.col("ok")).select(*keys, "n", "median").unionByName(exact)
-        return result
-    return result.select(*keys, "n", "median")
+    counted = cumulative_counts(long, keys, value)
+    sizes = counted.groupBy(*keys).agg(F.sum("_cnt").alias("n"))
+    upto = F.col("_before") + F.col("_cnt")
+    middle = counted.join(_maybe_broadcast(sizes, keys), keys).groupBy(*keys, "n").agg(
+        F.min(F.when(upto >= F.floor((F.col("n") + 1) / 2), F.col(value))).alias("_a"),
+        F.min(F.when(upto >= F.floor(F.col("n") / 2) + 1, F.col(value))).alias("_b"))
+    return middle.select(*keys, "n", ((F.col("_a") + F.col("_b")) / 2).alias("median"))
 
 
 BROADCAST_ROWS = 100_000
@@ -100,9 +61,10 @@ def regression_aggregates(y: str = "y_true_test", p: str = "y_pred_test") -> lis
     err = F.col(y) - F.col(p)
     n = F.count(F.lit(1))
     sse = F.sum(err * err)
-    sst = F.var_pop(y) * n
-    r2 = (F.when(sst == 0, F.when(sse == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
-          .otherwise(F.lit(1.0) - sse / sst))
+    # Merged variances of equal values need not be exactly 0; the range is.
+    flat = F.min(y) == F.max(y)
+    r2 = (F.when(flat, F.when(sse == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
+          .otherwise(F.lit(1.0) - F.try_divide(sse, F.var_pop(y) * n)))
     return [
         n.alias("n"),
         r2.alias("r2"),
@@ -114,15 +76,15 @@ def regression_aggregates(y: str = "y_true_test", p: str = "y_pred_test") -> lis
 
 def pearson(x: Column, y: Column) -> Column:
     """Pearson correlation aggregate; null when undefined."""
-    return F.when((F.count(F.lit(1)) >= 2) & (F.var_pop(x) > 0) & (F.var_pop(y) > 0),
-                  F.corr(x, y))
-
+    varied = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when((F.count(F.lit(1)) >= 2) & varied,
+                  F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 
-def average_ranks(df: DataFrame, keys: list[str], value: str, out: str,
-                  partitions: int | None = None) -> DataFrame:
-    """Per-group average ranks of ``value`` (ties get the mean of their ranks).
 
-    Returns the distinct ``(keys, value)`` pairs with column ``out``.  Works on
+def cumulative_counts(df: DataFrame, keys: list[str], value: str,
+                      partitions: int | None = None) -> DataFrame:
+    """Distinct ``(keys, value)`` pairs with their number of rows ``_cnt`` and the
+    number of rows of the group with a smaller value, ``_before``.  Works on
     distinct values with their counts, range-partitions them by
     ``(keys, value)`` so a large group spans many tasks, and turns per-task
     totals into offsets with a small prefix sum.
@@ -142,9 +104,15 @@ def average_ranks(df: DataFrame, keys: list[str], value: str, out: str,
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_part_total").over(prior), F.lit(0)))
     ranked = ranged.join(F.broadcast(offsets.select("_pid", *keys, "_offset"))
                          if offsets.count() <= BROADCAST_ROWS else offsets, ["_pid", *keys])
-    # Rows before this value: offset + local cumulative - own count.
     before = F.col("_offset") + F.col("_local_cum") - F.col("_cnt")
-    return ranked.select(*keys, value, (before + (F.col("_cnt") + 1) / 2.0).alias(out))
+    return ranked.select(*keys, value, "_cnt", before.alias("_before"))
+
+
+def average_ranks(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
+    """Per-group average ranks of ``value`` (ties get the mean of their ranks), as
+    the distinct ``(keys, value)`` pairs with column ``out``."""
+    counted = cumulative_counts(df, keys, value)
+    return counted.select(*keys, value, (F.col("_before") + (F.col("_cnt") + 1) / 2.0).alias(out))
 
 
 def spearman_by(df: DataFrame, keys: list[str], x: str, y: str) -> DataFrame:

@@ -113,7 +113,8 @@ def null_rmse_reduction(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     cv = _runs_with_split(runs, "cv5")
     scored = join_small(scorable_predictions(predictions), cv, "run_id", "left_semi")
     null = scored.groupBy("run_id", "repeat_no").agg(
-        F.stddev_pop("y_true_test").alias("null_rmse"))
+        F.when(F.min("y_true_test") == F.max("y_true_test"), F.lit(0.0))
+        .otherwise(F.stddev_pop("y_true_test")).alias("null_rmse"))
     folds = scored.groupBy(*FOLD_KEY).agg(F.sqrt(F.avg(
         (F.col("y_true_test") - F.col("y_pred_test")) ** 2)).alias("rmse"))
     mean = folds.groupBy("run_id", "repeat_no").agg(F.avg("rmse").alias("mean_rmse"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riboframe.functions.stats import pearson
 from riboframe.operators import prepare, split
 from riboframe.operators.prepare import BASIC_FEATURES, LOGFC_TARGETS
-from riboframe.session import output_path, scratch_table_path, write_and_reload
+from riboframe.session import fresh_output_path, scratch_table_path, write_and_reload
 from riboframe.sources.tables import read_table
 
 MATRIX_COLUMNS = ["Name", *BASIC_FEATURES, *LOGFC_TARGETS]
@@ -26,7 +26,7 @@ def _sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_model_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned basic matrix, persisted for the fitting jobs."""
     clean = prepare.clean_basic_matrix(_sheet(spark, data_dir)).select(*MATRIX_COLUMNS)
-    return write_and_reload(clean, output_path(spark, "model_matrix/basic_clean"))
+    return write_and_reload(clean, fresh_output_path(spark, "model_matrix/basic_clean"))
 
 
 def impute_median_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def ridge_loo_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     std = write_and_reload(standardize_features_job(spark, data_dir),
                            scratch_table_path(spark, "basic_standardized"))
     table = models.ridge_loo_table(std, BASIC_FEATURES, LOGFC_TARGETS)
-    return write_and_reload(table, output_path(spark, "models/ridge_loo_coefficients"))
+    return write_and_reload(table, fresh_output_path(spark, "models/ridge_loo_coefficients"))
 
 
 def elastic_net_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,61 +131,8 @@ def elastic_net_cross_validation_job(spark: SparkSession, data_dir: str) -> Data
         coefs.append(c)
     all_metrics = metrics[0].unionByName(metrics[1])
     write_and_reload(coefs[0].unionByName(coefs[1]),
-                     output_path(spark, "models/elastic_net_cv_coefficients"))
-    return write_and_reload(all_metrics, output_path(spark, "models/elastic_net_cv_metrics"))
-
-
-# ---------------------------------------------------------------- trees and experiments
-
-# Compute budgets of the registered tree jobs.  The operators default to the
-# full search (10 settings, five folds, up to 800 trees); these jobs run a
-# stated smaller budget so that a whole report finishes in minutes.
-TREE_SEARCH_SETTINGS = 4
-TREE_SEARCH_FOLDS = 3
-TREE_MAX_TREES = 40
-EARLY_STOPPING_MAX_TREES = 150
-EARLY_STOPPING_PATIENCE = 50
-EXPERIMENT_SETTINGS = 2
-EXPERIMENT_FOLDS = 2
-EXPERIMENT_MAX_TREES = 15
-EXPERIMENT_MAX_DEPTH = 5
-
-
-def _tree_basic_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Basic matrix with the depletion-minus-control targets the tree runs use."""
-    matrix = prepare.basic_matrix(_sheet(spark, data_dir), direction="TE_diff")
-    return write_and_reload(matrix, scratch_table_path(spark, "basic_te_diff"))
-
-
-def gbt_random_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Random search of boosted-tree settings by cross-validated R^2 on the
-    training rows, refit of the best and scoring on a 20 percent hold-out,
-    for both targets on the basic features."""
-    from riboframe.operators import experiments
-    from riboframe.operators.prepare import TE_DIFF_TARGETS
-    matrix = _tree_basic_matrix(spark, data_dir)
-    rows = [experiments.gbt_search_run(matrix, BASIC_FEATURES, t, "basic", TREE_SEARCH_SETTINGS,
-                                       TREE_SEARCH_FOLDS, 42, TREE_MAX_TREES,
-                                       write_to=output_path(spark, "gbt_random_search"))
-            for t in TE_DIFF_TARGETS]
-    return experiments.summaries_frame(spark, rows)
-
-
-def gbt_early_stopping_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosted trees fitted with a validation tail, stopped when the tail's loss
-    has not improved for 50 rounds, refitted at the best round and scored on
-    the hold-out, for both targets on the basic features."""
-    from riboframe.operators import experiments
-    from riboframe.operators.prepare import TE_DIFF_TARGETS
-    matrix = _tree_basic_matrix(spark, data_dir)
-    rows = [experiments.gbt_early_stopping_run(matrix, BASIC_FEATURES, t, "basic",
-                                               EARLY_STOPPING_MAX_TREES, EARLY_STOPPING_PATIENCE)
-            for t in TE_DIFF_TARGETS]
-    schema = ("feature_subset string, target_col string, rounds_fitted int, best_round int, "
-              "best_validation_mse double, n_validation bigint, n_test bigint, test_r2 double, "
-              "test_rmse double, test_mae double, pearson_r double, spearman_r double")
-    cols = [c.split()[0] for c in schema.split(", ")]
-    return spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], schema)
+                     fresh_output_path(spark, "models/elastic_net_cv_coefficients"))
+    return write_and_reload(all_metrics, fresh_output_path(spark, "models/elastic_net_cv_metrics"))
 
 
 def predict_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,82 +149,3 @@ def predict_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     preds = models.linear_predictions(marked.filter("is_test"), BASIC_FEATURES, LOGFC_TARGETS,
                                       {1: fitted[1]}, "fold")
     return preds.select("Name", "target", "y_true_test", "y_pred_test")
-
-
-def _feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    from riboframe.operators.assemble import build_feature_matrix
-    return write_and_reload(build_feature_matrix(_sheet(spark, data_dir)),
-                            scratch_table_path(spark, "feature_matrix"))
-
-
-def run_experiments_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosted-tree search, hold-out scoring and importances for six feature
-    sets and both targets over the full feature matrix; every run's outputs
-    are written under ``experiments/``.  Returns the leaderboard, ranked
-    within each target by test R^2."""
-    from riboframe.session import wide_plans
-    with wide_plans(spark):
-        return _run_experiments(spark, data_dir)
-
-
-def _run_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
-    from concurrent.futures import ThreadPoolExecutor
-
-    from pyspark.sql import Window
-
-    from riboframe.operators import experiments, presets
-    from riboframe.operators.prepare import TE_DIFF_TARGETS, target_columns
-    matrix = _feature_matrix(spark, data_dir)
-    matrix = matrix.select("*", *target_columns("TE_diff"))
-    sets = ["Elongation_dynamics", "Elongation_dynamics_w_dicodon", "3_prime_dynamics",
-            "full_model", "basic", "codon_aa_lengths_kmers"]
-    runs = [(name, presets.resolve_features(matrix.columns, name, on_missing="warn"), t)
-            for name in sets for t in TE_DIFF_TARGETS]
-
-    def one(run):
-        name, feats, t = run
-        return experiments.gbt_search_run(matrix, feats, t, name, EXPERIMENT_SETTINGS,
-                                          EXPERIMENT_FOLDS, 42, EXPERIMENT_MAX_TREES,
-                                          write_to=output_path(spark, "experiments"),
-                                          max_depth=EXPERIMENT_MAX_DEPTH)
-
-    # Runs are independent: submit a few at once so their small jobs overlap.
-    narrow = [r for r in runs if len(r[1]) <= 200]
-    wide = [r for r in runs if len(r[1]) > 200]
-    with ThreadPoolExecutor(3) as pool:
-        done = dict(zip([(r[0], r[2]) for r in narrow], pool.map(one, narrow)))
-    # Wide feature sets run one at a time; each already fits in parallel.
-    done.update({(r[0], r[2]): one(r) for r in wide})
-    rows = [done[(r[0], r[2])] for r in runs]
-    board = experiments.summaries_frame(spark, rows)
-    order = Window.partitionBy("target_col").orderBy(F.desc_nulls_last("test_r2"),
-                                                     F.asc("feature_subset"))
-    return board.withColumn("board_rank", F.row_number().over(order).cast("int"))
-
-
-def compare_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nested-CV comparison with shared outer folds: ridge, elastic net and
-    boosted trees on the basic features, ridge and trees on the full feature
-    matrix.  Writes the fold table; returns the per-(subset, method) summary."""
-    from riboframe.session import wide_plans
-    with wide_plans(spark):
-        return _compare_models(spark, data_dir)
-
-
-def _compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    from riboframe.operators import experiments, presets
-    from riboframe.operators.prepare import target_columns
-    matrix = _feature_matrix(spark, data_dir).select("*", *target_columns("logFC"))
-    records, n_features = [], {}
-    for subset, preset, methods in (("basic", "basic", ("ridge", "elasticnet", "gbt")),
-                                    ("full", "full_model", ("ridge", "gbt"))):
-        feats = presets.resolve_features(matrix.columns, preset, on_missing="warn")
-        n_features[subset] = len(feats)
-        data = matrix.select("Name", *feats, *LOGFC_TARGETS)
-        folded = write_and_reload(split.assign_folds(data, k=5, seed=42),
-                                  scratch_table_path(spark, f"compare_folds_{subset}"))
-        records += experiments.compare_fold_rows(folded, feats, LOGFC_TARGETS, subset, methods,
-                                                 max_trees=EXPERIMENT_MAX_TREES)
-    folds, summary = experiments.summarize_folds(spark, records, LOGFC_TARGETS, n_features)
-    write_and_reload(folds, output_path(spark, "compare", "fold_results"))
-    return write_and_reload(summary, output_path(spark, "compare", "summary"))

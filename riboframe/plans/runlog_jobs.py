@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riboframe.operators import presets, runlogs
-from riboframe.session import output_path
+from riboframe.session import fresh_output_path, output_path
 from riboframe.sources.tables import read_table
 
 
@@ -29,7 +29,7 @@ def latest_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = output_path(spark, "latest_predictions")
     _write_by_run(latest, path, ["run_id"])
     runs = latest.select("run_id").distinct()
-    written = spark.read.parquet(path).join(runs, "run_id", "left_semi")
+    written = spark.read.schema(latest.schema).parquet(path).join(runs, "run_id", "left_semi")
     return written.select(*runlogs.PREDICTION_COLUMNS)
 
 
@@ -82,7 +82,7 @@ def leaderboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     board = runlogs.leaderboard(_t(spark, data_dir, "model_runs"),
                                 _t(spark, data_dir, "model_predictions"),
                                 _t(spark, data_dir, "search_trials"))
-    path = output_path(spark, "leaderboard")
+    path = fresh_output_path(spark, "leaderboard")
     (board.orderBy(F.asc("target_col"), F.desc_nulls_last("test_r2"), F.asc("run_id"))
      .write.mode("overwrite").parquet(path))
     return spark.read.parquet(path)

@@ -2,19 +2,29 @@
 
 Every job reads ``te_transcripts`` from a project folder and returns a
 DataFrame.  Jobs that produce a table for later stages write it (Parquet,
-overwriting) under the session's output folder and return the table read
+in a fresh folder) under the session's output folder and return the table read
 back, so downstream work starts from storage instead of recomputing.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riboframe.operators import assemble, audit, features as feat, ingest
-from riboframe.session import commit_new_version, output_path, read_current_version, write_and_reload
+from riboframe.session import (
+    commit_new_version,
+    fresh_output_path,
+    output_path,
+    read_current_version,
+    write_and_reload,
+)
 from riboframe.sources.tables import read_table
 
+LOG = logging.getLogger(__name__)
+
 
 def transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "te_transcripts")
@@ -28,7 +38,7 @@ def source_tag(data_dir: str) -> str:
 
 
 def _write(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    return write_and_reload(df, output_path(spark, name))
+    return write_and_reload(df, fresh_output_path(spark, name))
 
 
 # ---------------------------------------------------------------- loading
@@ -54,12 +64,10 @@ def latest_transcripts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incomplete_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows the extractors' validation would drop, with the reasons."""
-    return audit.incomplete_rows(transcripts(spark, data_dir))
-
-
-def incomplete_row_count(spark: SparkSession, data_dir: str) -> int:
-    return incomplete_rows_job(spark, data_dir).count()
+    """Rows the extractors' validation would drop, with the reasons; logs their number."""
+    found = audit.incomplete_rows(transcripts(spark, data_dir))
+    LOG.info("%d incomplete rows", found.count())
+    return found
 
 
 def drop_duplicate_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,6 +61,11 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
+def fresh_output_path(spark: SparkSession, *parts: str) -> str:
+    """A new folder for this run, so that no other run's result changes under its readers."""
+    return output_path(spark, *parts, f"run-{uuid.uuid4().hex[:12]}")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The reliable checkpoint folder of the session.
 

@@ -1,5 +1,4 @@
-"""Shared statistics: exact medians on groups large enough to use the sketch
-bracket, and average ranks spread over many range partitions."""
+"""Shared statistics: exact medians, metrics of constant groups and average ranks spread over many range partitions."""
 
 from __future__ import annotations
 
@@ -27,8 +26,26 @@ def test_exact_median_large_and_small_groups(spark):
 def test_average_ranks_with_ties_across_partitions(spark):
     values = [3.0, 1.0, 2.0, 2.0, 5.0, 2.0, 7.0, 1.0] * 50
     df = spark.createDataFrame([("k", v) for v in values], "k string, v double")
-    ranks = {r["v"]: r["r"] for r in stats.average_ranks(df, ["k"], "v", "r", partitions=7).collect()}
+    ranks = {r["v"]: r["r"] for r in stats.average_ranks(df, ["k"], "v", "r").collect()}
     ordered = sorted(values)
     for v, r in ranks.items():
         positions = [i + 1 for i, x in enumerate(ordered) if x == v]
         assert r == pytest.approx(sum(positions) / len(positions))
+
+
+def test_exact_median_of_a_mostly_constant_column(spark):
+    values = [0.0] * 600 + [float(i) for i in range(1, 401)]
+    df = spark.createDataFrame([("k", v) for v in values], "g string, x double").repartition(5)
+    assert stats.exact_medians(df, ["g"], "x").first()["median"] == float(np.median(values))
+
+
+def test_metrics_of_constant_groups(spark):
+    truth = [0.1 * k for k in range(30)]
+    groups = {"truth": ([0.3] * 30, truth), "prediction": (truth, [0.3] * 30), "both": ([0.3] * 30, [0.3] * 30)}
+    rows = [(name, y, p) for name, (ys, ps) in groups.items() for y, p in zip(ys, ps)]
+    df = spark.createDataFrame(rows, "g string, y double, p double").repartition(7)
+    got = {r["g"]: r for r in df.groupBy("g").agg(*stats.regression_aggregates("y", "p")).collect()}
+    assert all(r["pearson"] is None for r in got.values())
+    assert got["truth"]["r2"] == 0.0 and got["both"]["r2"] == 1.0
+    ranks = {r["g"]: r["spearman"] for r in stats.spearman_by(df, ["g"], "y", "p").collect()}
+    assert set(ranks.values()) == {None}
