@@ -130,7 +130,7 @@ class Lattice:
             top = total.max(axis=1)
             mass[low:high] = top + np.log(np.exp(total - top[:, None]).sum(axis=1))
             total -= mass[low:high, None]
-        self.chance = np.exp(scores)
+        self.chance = np.exp(scores, out=scores)
 
 
 def _uniform(key: np.ndarray, place: np.ndarray, turn: int) -> np.ndarray:
@@ -184,7 +184,7 @@ class Search:
         self.places = rank[index]
         place = place[order]
         after = np.minimum(np.arange(1, LONGEST + 1) + place[:, None], len(inside) - 1)
-        self.lattice = Lattice(vocabulary, data, inside[place], (ends[inside] - inside)[place], self.places[after], temperature)
+        self.lattice = Lattice(vocabulary, data, inside[place], (ends[inside] - inside)[place], self.places.astype(np.int32)[after], temperature)
         self.shift = begin[:-1][same] - self.units  # from a unit's place in the texts to its own bytes
         self.row = np.repeat(np.arange(len(texts)), np.diff(self.first))
         self.keys = keys
@@ -287,7 +287,7 @@ SAMPLE = pa.struct([("ids", pa.list_(pa.int32())), ("log_prob", pa.float64()), (
 def _encode(model, k: int, temperature: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(model.value)
-        for batch in slices(batches, "text", most_bytes=1 << 22):
+        for batch in slices(batches, "text", most_bytes=3 << 20):
             texts = [text or "" for text in batch.column("text").to_pylist()]
             search = Search(vocabulary, texts, batch.column("key").to_numpy().view(np.uint64), temperature)
             columns = []
