@@ -287,7 +287,7 @@ SAMPLE = pa.struct([("ids", pa.list_(pa.int32())), ("log_prob", pa.float64()), (
 def _encode(model, k: int, temperature: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(model.value)
-        for batch in slices(batches, "text", most_bytes=3 << 20):
+        for batch in slices(batches, "text", most_bytes=1 << 20):
             texts = [text or "" for text in batch.column("text").to_pylist()]
             search = Search(vocabulary, texts, batch.column("key").to_numpy().view(np.uint64), temperature)
             columns = []
