@@ -117,7 +117,7 @@ def _confirm(percent: int):
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85,
-                    bands: int = BANDS, rows: int = ROWS_PER_BAND, most_passes: int = 3) -> DataFrame:
+                    bands: int = BANDS, rows: int = ROWS_PER_BAND, most_passes: int = 2) -> DataFrame:
     """``(id, n_shingles, component_id, kept)`` for every row of ``docs``.
 
     Two documents are linked when ``100 * |A & B| >= percent * |A | B|`` for
