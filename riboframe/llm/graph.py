@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riboframe.llm.tables import saved
 
 
+def local_roots(p: np.ndarray, q: np.ndarray, size: int) -> np.ndarray:
+    """Smallest node that each of ``size`` nodes reaches by the links p-q."""
+    root = np.arange(size)
+    while len(p):
+        low = np.minimum(root[p], root[q])
+        before = root.copy()
+        np.minimum.at(root, root[p], low)
+        np.minimum.at(root, root[q], low)
+        root = root[root]
+        if (before == root).all():
+            break
+    return root
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links(a, b)``.
 

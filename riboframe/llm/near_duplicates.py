@@ -7,9 +7,11 @@ and every link is confirmed on the full shingle sets.
 
 Documents with equal shingle sets are one class from the start; only class
 representatives are banded and compared. Within a bucket the members are first
-compared with one member, which joins a group of copies in linear work. Up to
-``most_passes`` such passes, each with another member, leave few pairs that are
-still in different components; those are compared one by one.
+compared with one member, which joins a group of copies in linear work. After
+``passes`` such passes, each with another member, buckets whose members are
+still in different components are packed into blocks of bounded size. Blocks are
+compared as a whole, unless all their members are known to be connected, and
+send on a spanning forest of their links.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riboframe.llm.graph import connected_components
+from riboframe.llm.graph import connected_components, local_roots
 from riboframe.llm.tables import saved
 from riboframe.llm.words import Words, mix, sequence_hashes, slices
 
@@ -29,6 +31,8 @@ SHINGLE = 5
 ROWS_PER_BAND = 6
 BANDS = 24
 ID_BITS = 12  # rows of one slice; shingles keep the other 52 bits
+BLOCK_ROWS = 256
+BLOCK_SHINGLES = 1 << 18
 
 
 def shingle_sets(texts: pa.Array, length: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -116,8 +120,109 @@ def _confirm(percent: int):
     return run
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of bounded size from rows sorted by bucket, group and part."""
+    held, place, total = [], None, 0
+
+    def block():
+        ids, components, sets = zip(*held, strict=True)
+        return pa.RecordBatch.from_pydict({
+            "bucket": [place[0]], "group": [place[1]], "ids": [np.array(ids, np.int64).tobytes()],
+            "components": [np.array(components, np.int64).tobytes()],
+            "sizes": [np.array([len(x) // 8 for x in sets], np.int64).tobytes()], "sets": [b"".join(sets)]})
+
+    for batch in batches:
+        keys = zip(*(batch.column(c).to_pylist() for c in ("bucket", "group", "part")), strict=True)
+        rows = zip(*(batch.column(c).to_pylist() for c in ("x", "component", "shingles")), strict=True)
+        for now, row in zip(keys, rows, strict=True):
+            if held and (now != place or len(held) == BLOCK_ROWS or total + len(row[2]) > 8 * BLOCK_SHINGLES):
+                yield block()
+                held, total = [], 0
+            place = now
+            held.append(row)
+            total += len(row[2])
+    if held:
+        yield block()
+
+
+def shared_counts(x: np.ndarray, x_sizes: np.ndarray, y: np.ndarray, y_sizes: np.ndarray) -> np.ndarray:
+    """Size of the intersection of every set of x with every set of y.
+
+    ``x`` and ``y`` hold the distinct elements of their sets back to back.
+    """
+    common = np.intersect1d(x, y)
+    out = np.zeros((len(x_sizes), len(y_sizes)), np.float64)
+    sides = []
+    for values, sizes in ((x, x_sizes), (y, y_sizes)):
+        at = np.minimum(np.searchsorted(common, values), max(0, len(common) - 1))
+        known = common[at] == values if len(common) else np.zeros(len(values), bool)
+        row, at = np.repeat(np.arange(len(sizes)), sizes)[known], at[known]
+        order = np.argsort(at, kind="stable")
+        sides.append((row[order], at[order], len(sizes)))
+    width = 4096
+    for low in range(0, len(common), width):
+        flags = []
+        for row, at, rows in sides:
+            start, end = np.searchsorted(at, [low, low + width])
+            flag = np.zeros((rows, width), np.float32)
+            flag[row[start:end], at[start:end] - low] = 1
+            flags.append(flag)
+        out += flags[0] @ flags[1].T
+    return out
+
+
+def _compare(percent: int):
+    """Links between the sets of two blocks, or within one block, as a spanning forest."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                (a, ca, na, sa), (b, cb, nb, sb) = (
+                    [np.frombuffer(batch.column(f"{side}_{field}")[k].as_buffer(), kind) for field, kind in
+                     (("ids", np.int64), ("components", np.int64), ("sizes", np.int64), ("sets", np.uint64))]
+                    for side in "xy")
+                shared = shared_counts(sa, na, sb, nb)
+                i, j = np.nonzero((100 * shared >= percent * (na[:, None] + nb - shared)) & (ca[:, None] != cb))
+                nodes, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+                root = nodes[local_roots(at[i], at[len(a) + j], len(nodes))]
+                moved = root != nodes
+                yield pa.RecordBatch.from_arrays([pa.array(root[moved]), pa.array(nodes[moved])], ["a", "b"])
+
+    return run
+
+
+def _compare_blocks(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between members of one bucket that are in different components.
+
+    A component that fills a block of its own is a group, as are all smaller
+    ones together; a group of one component is not compared with itself.
+    """
+    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("rows"), F.sum("n").alias("shingles"))
+    mixed = parts.groupBy("bucket").agg(F.count("*").alias("components")).where("components > 1").select("bucket")
+    parts = parts.join(mixed, "bucket").withColumn("group", F.when(F.col("rows") >= BLOCK_ROWS, F.col("component")))
+    whole = parts.groupBy("bucket", "group").agg(F.ceil(F.greatest(
+        F.sum("rows") / BLOCK_ROWS, F.sum("shingles") / BLOCK_SHINGLES)).alias("parts"))
+    parts = parts.select("bucket", "component", "group").join(
+        whole.withColumnRenamed("group", "same"), ["bucket"]).where(F.col("group").eqNullSafe(F.col("same"))).drop("same")
+    member = (placed.join(parts, ["bucket", "component"]).withColumn("part", F.pmod(F.xxhash64("x"), F.col("parts")))
+              .join(sets.withColumnRenamed("id", "x"), "x")
+              .select("bucket", "group", "part", "x", "component", "shingles"))
+    order = ["bucket", "group", "part"]
+    blocks = saved(member.repartition(*order).sortWithinPartitions(*order).mapInArrow(
+        _pack, "bucket long, group long, ids binary, components binary, sizes binary, sets binary"), "blocks")
+    fields = ["ids", "components", "sizes", "sets"]
+    alone = blocks.where("group is null").select(*(F.col(c).alias(f"{side}_{c}") for side in "xy" for c in fields))
+    several = blocks.groupBy("bucket").agg(F.count("*").alias("blocks")).where("blocks > 1").select("bucket")
+    x, y = (blocks.join(several, "bucket").select(
+        "bucket", F.col("group").alias(f"{side}_group"), *(F.col(c).alias(f"{side}_{c}") for c in fields)) for side in "xy")
+    pairs = x.join(y, "bucket").where("x_ids < y_ids and (x_group is null or y_group is null or x_group <> y_group)")
+    result = "a long, b long"
+    return alone.mapInArrow(_compare(percent), result).union(
+        pairs.select(alone.columns).mapInArrow(_compare(percent), result)).distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85,
-                    bands: int = BANDS, rows: int = ROWS_PER_BAND, most_passes: int = 2) -> DataFrame:
+                    bands: int = BANDS, rows: int = ROWS_PER_BAND, passes: int = 2) -> DataFrame:
     """``(id, n_shingles, component_id, kept)`` for every row of ``docs``.
 
     Two documents are linked when ``100 * |A & B| >= percent * |A | B|`` for
@@ -149,35 +254,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     links = linked = None
     nodes = member.select(F.col("x").alias("node"), F.col("x").alias("component")).distinct()
-    memberships = member.count()
-    for turn in range(most_passes + 1):
+    for turn in range(passes + 1):
         placed = saved(member.join(nodes.withColumnRenamed("node", "x"), "x"), "placed")
-        parts = placed.groupBy("bucket", "component").agg(F.count("*").cast("double").alias("size"))
-        left = parts.groupBy("bucket").agg((F.pow(F.sum("size"), 2) - F.sum(F.col("size") * F.col("size"))).alias("pairs"))
-        left = left.agg(F.sum("pairs")).first()[0] or 0
-        if not left:
-            break
-        single = left <= 2 * memberships or turn == most_passes
-        if not single:
+        if turn < passes:
             choice = F.struct(F.xxhash64("x", F.lit(turn)), "x", "n", "component")
             centre = placed.groupBy("bucket").agg(F.min(choice).alias("c")).select(
                 "bucket", F.col("c.x").alias("b"), F.col("c.n").alias("m"), F.col("c.component").alias("other"))
-            pairs = placed.join(centre, "bucket").where("component <> other").withColumnRenamed("x", "a")
+            found = confirmed(placed.join(centre, "bucket").where("component <> other").withColumnRenamed("x", "a"))
         else:
-            other = placed.select("bucket", F.col("x").alias("b"), F.col("n").alias("m"),
-                                  F.col("component").alias("other"))
-            mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-            mixed = mixed.where("low < high").select("bucket")
-            pairs = placed.join(mixed, "bucket").join(other, "bucket").where("component < other")
-            pairs = pairs.withColumnRenamed("x", "a")
-        found = saved(confirmed(pairs), "confirmed")
+            found = _compare_blocks(placed, sets, percent)
+        found = saved(found, "confirmed")
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             linked = connected_components(links)
             nodes = member.select(F.col("x").alias("node")).distinct().join(linked, "node", "left").select(
                 "node", F.coalesce("component", "node").alias("component"))
-        if single:
-            break
 
     if linked is None:
         linked = nodes.limit(0)

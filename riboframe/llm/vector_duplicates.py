@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riboframe.llm.graph import connected_components
+from riboframe.llm.graph import connected_components, local_roots
 from riboframe.llm.tables import saved
 
 SAMPLE_ROWS = 100_000
@@ -153,15 +153,7 @@ def _compare(least: float):
                 nodes, at = np.unique(np.concatenate([a, b]), return_inverse=True)
                 p, q = at[i], at[len(a) + j]
                 links = np.bincount(p, wb[j], len(nodes)) + np.bincount(q, wa[i], len(nodes))
-                root = np.arange(len(nodes))
-                while len(p):
-                    low = np.minimum(root[p], root[q])
-                    before = root.copy()
-                    np.minimum.at(root, root[p], low)
-                    np.minimum.at(root, root[q], low)
-                    root = root[root]
-                    if (before == root).all():
-                        break
+                root = local_roots(p, q, len(nodes))
                 used = links > 0
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(nodes[used]), pa.array(links[used].astype(np.int64)), pa.array(nodes[root][used])],

@@ -6,11 +6,12 @@ import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from riboframe.llm.mixing import fit_mixture, mix
-from riboframe.llm.near_duplicates import near_duplicates
+from riboframe.llm.near_duplicates import near_duplicates, shared_counts
 from riboframe.llm.repeated_passages import remove_repeated_passages
 from riboframe.llm.secrets import find_secrets, redact_secrets
 from riboframe.llm.segmentation import decode_pieces, default_model_path, load_model, sample_segmentations
@@ -41,7 +42,8 @@ def docs(spark, texts):
     return spark.createDataFrame([(i, t, "clash", None) for i, t in enumerate(texts)], SCHEMA).repartition(5).cache()
 
 
-def test_near_duplicates_match_all_pairs(docs, texts):
+def similar_groups(texts):
+    """(number of shingles, smallest linked text) of every text, by comparing all pairs."""
     sets = []
     for text in texts:
         own = words(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -49,11 +51,39 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     group = list(range(len(texts)))
     for a, b in itertools.combinations(range(len(texts)), 2):
         shared = len(sets[a] & sets[b])
-        if shared and 100 * shared >= 85 * (len(sets[a]) + len(sets[b]) - shared):
+        if group[a] != group[b] and shared and 100 * shared >= 85 * (len(sets[a]) + len(sets[b]) - shared):
             low, high = sorted((group[a], group[b]))
             group = [low if g == high else g for g in group]
+    return [(len(s), g) for s, g in zip(sets, group)]
+
+
+def test_near_duplicates_match_all_pairs(docs, texts):
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in near_duplicates(docs).collect()}
-    assert got == {i: (len(s), g, i == g) for i, (s, g) in enumerate(zip(sets, group))}
+    assert got == {i: (n, g, i == g) for i, (n, g) in enumerate(similar_groups(texts))}
+
+
+@pytest.mark.parametrize("passes", [0, 1])
+def test_near_duplicates_in_a_large_group_around_the_threshold(spark, passes):
+    """Invented texts that differ from one text in up to four of 150 words, more than a block holds."""
+    rng = random.Random(3)
+    base = [f"w{k}" for k in range(150)]
+    texts = []
+    for _ in range(700):
+        own = list(base)
+        for k in rng.sample(range(150), rng.randint(2, 4)):
+            own[k] = f"new{rng.random()}"
+        texts.append(" ".join(own))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates(docs, passes=passes).collect()}
+    assert found == dict(enumerate(similar_groups(texts)))
+
+
+def test_sizes_of_intersections():
+    rng = random.Random(9)
+    sides = [[sorted(rng.sample(range(9000), rng.randint(0, 6000))) for _ in range(n)] for n in (4, 3)]
+    packed = [(np.array(sum(side, []), np.uint64), np.array([len(s) for s in side])) for side in sides]
+    counts = shared_counts(*packed[0], *packed[1])
+    assert counts.tolist() == [[len(set(x) & set(y)) for y in sides[1]] for x in sides[0]]
 
 
 def test_repeated_passages_match_a_scan(docs, texts):
