@@ -120,6 +120,10 @@ def _confirm(percent: int):
     return run
 
 
+BLOCK = pa.schema([("bucket", pa.int64()), ("group", pa.int64()),
+                   *((name, pa.binary()) for name in ("ids", "components", "sizes", "sets"))])
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of bounded size from rows sorted by bucket, group and part."""
     held, place, total = [], None, 0
@@ -129,7 +133,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_pydict({
             "bucket": [place[0]], "group": [place[1]], "ids": [np.array(ids, np.int64).tobytes()],
             "components": [np.array(components, np.int64).tobytes()],
-            "sizes": [np.array([len(x) // 8 for x in sets], np.int64).tobytes()], "sets": [b"".join(sets)]})
+            "sizes": [np.array([len(x) // 8 for x in sets], np.int64).tobytes()], "sets": [b"".join(sets)]}, BLOCK)
 
     for batch in batches:
         keys = zip(*(batch.column(c).to_pylist() for c in ("bucket", "group", "part")), strict=True)
