@@ -227,7 +227,10 @@ def check_reading_frame(df: DataFrame) -> DataFrame:
 
 
 def check_kmer_sums(df: DataFrame, tol: float = 1e-6) -> DataFrame:
-    """Per region and k: rows whose k-mer frequencies sum to 1, empty rows and the rest."""
+    """Per region and k: rows whose k-mer frequencies sum to 1, empty rows and the rest.
+
+    Every region and k has a row, also for an empty sheet.
+    """
     base = feat.with_kmer_counts(feat.kmer_rows(df))
     entries = []
     for r in KMER_REGIONS:
@@ -238,10 +241,13 @@ def check_kmer_sums(df: DataFrame, tol: float = 1e-6) -> DataFrame:
             total = F.when(windows > 0, counted / windows).otherwise(F.lit(0.0))
             entries.append(F.struct(F.lit(r).alias("region"), F.lit(k).alias("k"),
                                     (windows <= 0).alias("empty"),
-                                    (F.abs(total - 1) <= tol).alias("ok")))
-    long = base.select(F.inline(F.array(*entries)))
+                                    (F.abs(total - 1) <= tol).alias("ok"), F.lit(1).alias("row")))
+    keys = df.sparkSession.createDataFrame(
+        [(r, k, None, None, None) for r in KMER_REGIONS for k in KMER_SIZES],
+        "region string, k int, empty boolean, ok boolean, row int")
+    long = base.select(F.inline(F.array(*entries))).unionByName(keys)
     return long.groupBy("region", "k").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count("row").cast("bigint").alias("rows"),
         F.count_if("ok").cast("bigint").alias("ok_rows"),
         F.count_if("empty").cast("bigint").alias("empty_rows"),
         F.count_if(~F.col("ok") & ~F.col("empty")).cast("bigint").alias("other_rows"),
@@ -266,15 +272,11 @@ def infinity_report(df: DataFrame, columns: list[str] | None = None) -> DataFram
 
 
 def target_stats(df: DataFrame, targets: tuple[str, ...] = ("eIF3d_logFC", "eIF4e_logFC")) -> DataFrame:
-    """Mean and sample sd of each response target before cleaning."""
-    t = te_targets(df)
-    entries = [F.struct(F.lit(name).alias("target"), F.col(name).alias("y")) for name in targets]
-    long = t.select(F.inline(F.array(*entries)))
-    return long.groupBy("target").agg(
-        F.count("y").cast("bigint").alias("n"),
-        F.avg("y").alias("mean"),
-        F.stddev_samp("y").alias("sd"),
-    )
+    """Mean and sample sd of each response target before cleaning; one row per
+    target, also for an empty sheet."""
+    stats = [F.struct(F.lit(name).alias("target"), F.count(name).cast("bigint").alias("n"),
+                      F.avg(name).alias("mean"), F.stddev_samp(name).alias("sd")) for name in targets]
+    return te_targets(df).agg(F.array(*stats).alias("stats")).select(F.inline("stats"))
 
 
 def incomplete_rows(df: DataFrame) -> DataFrame:

@@ -182,11 +182,14 @@ def codon_usage_totals(df: DataFrame, window: str = "shifted") -> DataFrame:
     Each row contributes its 64 codon counts plus its triplet total as a 65th
     entry; a partial (map-side) aggregate on the entry position means only 65
     partial sums per task are shuffled.  The share divides by all triplets,
-    including those that are not upper-case ACGT.
+    including those that are not upper-case ACGT.  Every codon has a row, also
+    for an empty sheet.
     """
     base = with_codon_counts(with_region_bounds(complete_rows(df)), window)
+    zeros = df.sparkSession.range(len(CODONS) + 1, numPartitions=1).select(
+        F.col("id").cast("int").alias("pos"), F.lit(0).alias("n"))
     entries = F.concat(F.col("codon_counts"), F.array(F.col("triplets")))
-    sums = (base.select(F.posexplode(entries).alias("pos", "n"))
+    sums = (base.select(F.posexplode(entries).alias("pos", "n")).unionByName(zeros)
             .groupBy("pos").agg(F.sum("n").alias("occurrences")))
     all_triplets = F.max(F.when(F.col("pos") == len(CODONS), F.col("occurrences"))).over(
         Window.partitionBy())

@@ -168,3 +168,13 @@ def test_feature_matrix_on_edge_rows(edge):
     assert rows["ambig"]["min_dg_5p60"] is None
     assert rows["plain"]["codon_CGA"] == pytest.approx(2 / 6)
     assert rows["past_end"]["dicodon_count"] is None
+
+
+def test_empty_sheet_keeps_the_fixed_rows(spark):
+    empty = spark.createDataFrame([], TRANSCRIPT_SCHEMA)
+    kmers = audit.check_kmer_sums(empty).collect()
+    assert len(kmers) == 9 and {tuple(r)[2:] for r in kmers} == {(0, 0, 0, 0)}
+    targets = audit.target_stats(empty).collect()
+    assert sorted(map(tuple, targets)) == [("eIF3d_logFC", 0, None, None), ("eIF4e_logFC", 0, None, None)]
+    codons = feat.codon_usage_totals(empty).collect()
+    assert len({r["codon"] for r in codons}) == 64 and {r["occurrences"] for r in codons} == {0}
