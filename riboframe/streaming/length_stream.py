@@ -7,10 +7,12 @@ The aggregation state lives in the checkpoint folder: a restarted query
 resumes from the last committed micro-batch, without losing or re-counting
 records.
 
-Each micro-batch carries only the Names whose latest record changed.  They
-are upserted into the feature table, which is partitioned by a hash bucket
-of the Name: a batch rewrites only the buckets it touches (dynamic partition
-overwrite), never the whole table.
+Each micro-batch carries only the Names whose latest record changed. It is
+written to a folder of its own, named by the batch id, so a batch that runs
+again after a crash replaces exactly what it wrote before and touches nothing
+else. Readers take, per Name, the row of the newest finished batch. Whenever the
+number of batches has doubled, the batch also writes a full copy of the table,
+from which readers start; all copies together stay in proportion to the table.
 """
 
 from __future__ import annotations
@@ -20,14 +22,13 @@ from pyspark.sql import functions as F
 
 from riboframe.operators.features import length_columns
 from riboframe.operators.ingest import RECENCY_ORDER
-from riboframe.session import reliable_checkpoint
+from riboframe.session import table_versions
 from riboframe.sources.transcripts import LENGTH_COLUMNS, TRANSCRIPT_SCHEMA, apply_value_rules
 
 FEATURE_COLUMNS = ["Name", "received_at", "tx_length", "utr5_fraction", "cds_fraction",
                    "utr3_fraction"]
-# Hash buckets of the feature table; a micro-batch rewrites only the buckets
-# holding Names it changed.
-BUCKETS = 64
+FEATURE_SCHEMA = ("Name string, received_at timestamp, tx_length double, utr5_fraction double, "
+                  "cds_fraction double, utr3_fraction double")
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -50,29 +51,38 @@ def to_features(latest: DataFrame) -> DataFrame:
                          *[F.when(complete, x).alias(n) for x, n in zip(feats, names)])
 
 
-def _bucket(col: str = "Name"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
+def read_features(spark: SparkSession, table_path: str, before: int | None = None) -> DataFrame:
+    """The feature table: one row per Name, from the newest finished batch that holds it.
+
+    ``before`` leaves out that batch and later ones.
+    """
+    def finished(kind: str) -> list[int]:
+        return [n for n in table_versions(spark, f"{table_path}/{kind}") if before is None or n < before]
+
+    full = finished("full")[-1:]
+    folders = [f"{table_path}/full/v={n}" for n in full]
+    folders += [f"{table_path}/changes/v={n}" for n in finished("changes") if not full or n > full[0]]
+    if not folders:
+        return spark.createDataFrame([], FEATURE_SCHEMA)
+    rows = spark.read.schema(f"{FEATURE_SCHEMA}, batch long").parquet(*folders)
+    newest = F.max_by(F.struct(*FEATURE_COLUMNS[1:]), "batch").alias("newest")
+    return rows.groupBy("Name").agg(newest).select("Name", "newest.*")
 
 
 def upsert_batch(table_path: str):
-    """A ``foreachBatch`` function upserting changed Names into the table."""
+    """A ``foreachBatch`` function that adds the changed Names to the table."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed = to_features(batch).withColumn("bucket", _bucket())
-        changed = reliable_checkpoint(changed)
-        touched = changed.select("bucket").distinct()
-        try:
-            existing = spark.read.parquet(table_path).join(touched, "bucket", "left_semi")
-            kept = existing.join(changed.select("Name"), "Name", "left_anti")
-            merged = kept.unionByName(changed.select(*kept.columns))
-        except Exception as exc:  # the table does not exist before the first batch
-            if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-                raise
-            merged = changed
-        merged = reliable_checkpoint(merged)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(table_path))
+        number = F.lit(batch_id).cast("long").alias("batch")
+        changes = f"{table_path}/changes/v={batch_id}"
+        to_features(batch).select("*", number).write.mode("overwrite").parquet(changes)
+        if batch_id & (batch_id + 1) == 0 and batch_id:  # 2, 4, 8, ... batches so far
+            current = read_features(spark, table_path, before=batch_id)
+            changed = spark.read.schema(FEATURE_SCHEMA).parquet(changes)
+            kept = current.join(changed, current["Name"].eqNullSafe(changed["Name"]), "left_anti")
+            (kept.unionByName(changed).select("*", number)
+             .write.mode("overwrite").parquet(f"{table_path}/full/v={batch_id}"))
 
     return run
 
@@ -87,7 +97,7 @@ def _stream_folder(spark: SparkSession, path: str) -> tuple[str, str | None]:
 
 
 def run_incremental_lengths(spark: SparkSession, source_path: str, table_path: str,
-                            checkpoint_path: str, files_per_batch: int = 1) -> DataFrame:
+                            checkpoint_path: str, files_per_batch: int = 1000) -> DataFrame:
     """Run the stream over everything available now, then return the table.
 
     ``source_path`` is a Parquet file or folder of the sheet; new files under
@@ -114,7 +124,7 @@ def run_incremental_lengths(spark: SparkSession, source_path: str, table_path: s
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return spark.read.parquet(table_path).select(*FEATURE_COLUMNS)
+    return read_features(spark, table_path)
 
 
 def incremental_length_features(spark: SparkSession, data_dir: str) -> DataFrame:

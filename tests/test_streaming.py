@@ -6,14 +6,17 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from riboframe.operators.features import length_features
 from riboframe.operators.ingest import latest_transcripts
 from riboframe.sources.transcripts import TRANSCRIPT_SCHEMA
-from riboframe.streaming.length_stream import run_incremental_lengths
+from riboframe.streaming import length_stream
+from riboframe.streaming.length_stream import read_features, run_incremental_lengths
 
 T0 = dt.datetime(2026, 3, 1)
 
@@ -50,7 +53,7 @@ def test_order_restart_and_late_update(spark):
     for i, rows in enumerate(reversed(batches)):
         spark.createDataFrame(rows, TRANSCRIPT_SCHEMA).coalesce(1).write.parquet(f"{src}/part{i}")
     table, ckpt = f"{scratch}/table", f"{scratch}/checkpoint"
-    got = _table(run_incremental_lengths(spark, f"{src}/*", table, ckpt))
+    got = _table(run_incremental_lengths(spark, f"{src}/*", table, ckpt, files_per_batch=1))
     want = _expected(spark, [r for b in batches for r in b])
     assert set(got) == set(want) == {"a", "b", "c", "c "}
     for name, row in want.items():
@@ -62,12 +65,46 @@ def test_order_restart_and_late_update(spark):
                 assert got[name][c] == pytest.approx(row[c])
     assert got["c"]["utr5_fraction"] is None
     # Restart on the same checkpoint with nothing new: unchanged.
-    again = _table(run_incremental_lengths(spark, f"{src}/*", table, ckpt))
+    again = _table(run_incremental_lengths(spark, f"{src}/*", table, ckpt, files_per_batch=1))
     assert {k: tuple(v) for k, v in again.items()} == {k: tuple(v) for k, v in got.items()}
     # A newer record for b arrives later.
     spark.createDataFrame(_rows([("b", 30, 0)]), TRANSCRIPT_SCHEMA).coalesce(1).write.parquet(
         f"{src}/part9")
-    late = _table(run_incremental_lengths(spark, f"{src}/*", table, ckpt))
+    late = _table(run_incremental_lengths(spark, f"{src}/*", table, ckpt, files_per_batch=1))
     assert late["b"]["utr5_fraction"] == 0.0
     assert late["a"]["utr5_fraction"] == got["a"]["utr5_fraction"]
-    assert spark.read.parquet(table).groupBy("Name").count().filter(F.col("count") > 1).count() == 0
+    assert read_features(spark, table).groupBy("Name").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_crash_between_write_and_commit_loses_no_name(spark, monkeypatch):
+    scratch = tempfile.mkdtemp(prefix="stream-")
+    src, table, ckpt = (f"{scratch}/{name}" for name in ("source", "table", "checkpoint"))
+    for i, name in enumerate("abcde"):
+        rows = _rows([(name, i, 1), ("shared", i, i)])
+        spark.createDataFrame(rows, TRANSCRIPT_SCHEMA).coalesce(1).write.parquet(f"{src}/part{i}")
+    write = length_stream.upsert_batch
+
+    def crashing(path):
+        def run(batch, batch_id):
+            write(path)(batch, batch_id)
+            if batch_id == 3:
+                raise RuntimeError("stopped after the write")
+        return run
+
+    monkeypatch.setattr(length_stream, "upsert_batch", crashing)
+    with pytest.raises(StreamingQueryException):
+        run_incremental_lengths(spark, f"{src}/*", table, ckpt, files_per_batch=1)
+    monkeypatch.setattr(length_stream, "upsert_batch", write)
+    # A batch that stopped in the middle of its write has no success marker and is not read.
+    spark.createDataFrame([("half",)], "Name string").write.parquet(f"{table}/changes/v=99")
+    Path(f"{table}/changes/v=99/_SUCCESS").unlink()
+    assert "half" not in _table(read_features(spark, table))
+    got = _table(run_incremental_lengths(spark, f"{src}/*", table, ckpt, files_per_batch=1))
+    assert set(got) == {*"abcde", "shared"}
+    assert got["shared"]["received_at"] == T0 + dt.timedelta(days=4)
+
+
+def test_table_without_batches_is_empty(spark):
+    empty = read_features(spark, tempfile.mkdtemp(prefix="stream-"))
+    assert empty.columns == length_stream.FEATURE_COLUMNS
+    assert empty.count() == 0
