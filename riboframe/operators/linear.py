@@ -37,6 +37,7 @@ from pyspark.sql import types as T
 from riboframe.session import broadcast_payload, broadcast_value
 
 BLOCK = 8192
+TASKS = 256
 RIDGE_ALPHAS = np.logspace(-3, 4, 50)
 L1_RATIOS = (0.1, 0.3, 0.5, 0.7, 0.9, 0.95, 1.0)
 
@@ -119,8 +120,9 @@ def cell_moments(df: DataFrame, features: list[str], targets: list[str],
     """Sums per value of the integer column ``cell`` (or one cell ``0``).
 
     One distributed pass: each task emits its partial sums cut into blocks of
-    ``BLOCK`` numbers; blocks are summed per (cell, block) in parallel; the
-    driver receives ``O(p^2)`` numbers per cell.
+    ``BLOCK`` numbers. Blocks are summed in two rounds, first over ``TASKS``
+    neighbouring tasks, then over those sums, so that no group holds the blocks
+    of all tasks. The driver receives ``O(p^2)`` numbers per cell.
     """
     p, t = len(features), len(targets)
     shift = global_means(df, features)
@@ -155,7 +157,9 @@ def cell_moments(df: DataFrame, features: list[str], targets: list[str],
         return pd.DataFrame({"_cell": [pdf["_cell"].iloc[0]], "_block": [pdf["_block"].iloc[0]],
                              "values": [total.tolist()]})
 
-    summed = rows.mapInPandas(partial, schema).groupBy("_cell", "_block").applyInPandas(add, schema)
+    partials = rows.mapInPandas(partial, schema).withColumn("_tasks", F.floor(F.spark_partition_id() / TASKS))
+    nearby = partials.groupBy("_cell", "_block", "_tasks").applyInPandas(add, schema)
+    summed = nearby.groupBy("_cell", "_block").applyInPandas(add, schema)
     blocks: dict[int, dict[int, list[float]]] = {}
     for r in summed.collect():
         blocks.setdefault(r["_cell"], {})[r["_block"]] = r["values"]

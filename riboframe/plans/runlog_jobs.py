@@ -14,9 +14,17 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+FILES_PER_RUN = 16
+
+
 def _write_by_run(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
-    """Write ``df`` partitioned by run, replacing only the partitions present in ``df``."""
-    (df.write.mode("overwrite")
+    """Write ``df`` partitioned by run, replacing only the partitions present in ``df``.
+
+    The rows of a run are gathered first, in a few parts so that a large run is
+    no heavy task; otherwise every task would write a file for every run.
+    """
+    part = F.pmod(F.xxhash64(*[c for c in df.columns if c not in partition_by]), F.lit(FILES_PER_RUN))
+    (df.repartition(*partition_by, part).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)
      .format(fmt)
@@ -25,10 +33,11 @@ def _write_by_run(df: DataFrame, path: str, partition_by: list[str], fmt: str =
 
 def latest_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapsed predictions, written partitioned by run (runs present are replaced)."""
-    latest = runlogs.latest_predictions(_t(spark, data_dir, "model_predictions"))
+    predictions = _t(spark, data_dir, "model_predictions")
+    latest = runlogs.latest_predictions(predictions)
     path = output_path(spark, "latest_predictions")
     _write_by_run(latest, path, ["run_id"])
-    runs = latest.select("run_id").distinct()
+    runs = predictions.select("run_id").distinct()
     written = spark.read.schema(latest.schema).parquet(path).join(runs, "run_id", "left_semi")
     return written.select(*runlogs.PREDICTION_COLUMNS)
 
@@ -108,25 +117,28 @@ def export_run_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     holding ``artifact=predictions``, ``artifact=search``,
     ``artifact=importance`` and ``artifact=summary`` as JSON lines.
 
-    Every artifact is written in one job with dynamic partition overwrite, so
-    rewriting a run replaces exactly that run's folder.
+    Every artifact is written in one job with dynamic partition overwrite. An
+    artifact without rows is written as an empty line, which JSON readers skip,
+    so that no rows of an earlier report of the run remain.
     """
     runs = _t(spark, data_dir, "model_runs")
     predictions = _t(spark, data_dir, "model_predictions")
     trials = _t(spark, data_dir, "search_trials")
     splits = _t(spark, data_dir, "tree_splits")
     summaries = runlogs.run_summaries(runs, predictions, trials)
-    keys = summaries.select("run_id", "feature_subset", "target_col")
-
-    def artifact(df: DataFrame, name: str) -> DataFrame:
-        body = [c for c in df.columns if c != "run_id"]
-        return df.join(keys, "run_id").select(
-            "feature_subset", "target_col", "run_id", F.lit(name).alias("artifact"),
-            F.to_json(F.struct(*[F.col(f"`{c}`") for c in body])).alias("value"))
-
-    reports = (artifact(runlogs.latest_predictions(predictions), "predictions")
-               .unionByName(artifact(runlogs.rank_candidates(trials), "search"))
-               .unionByName(artifact(runlogs.tree_importance(splits), "importance"))
+    keys = runlogs.finished_tree_runs(runs).select("run_id", "feature_subset", "target_col")
+
+    def artifact(df: DataFrame, name: str, source: DataFrame) -> DataFrame:
+        """The rows of ``df`` as JSON, and an empty line for runs that ``source`` lacks."""
+        place = ["feature_subset", "target_col", "run_id", F.lit(name).alias("artifact")]
+        value = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns if c != "run_id"]))
+        absent = keys.join(source.select("run_id").distinct(), "run_id", "left_anti")
+        found = df.join(keys, "run_id").select(*place, value.alias("value"))
+        return found.unionByName(absent.select(*place, F.lit("").alias("value")))
+
+    reports = (artifact(runlogs.latest_predictions(predictions), "predictions", predictions)
+               .unionByName(artifact(runlogs.rank_candidates(trials), "search", trials))
+               .unionByName(artifact(runlogs.tree_importance(splits), "importance", splits))
                .unionByName(summaries.select(
                    "feature_subset", "target_col", "run_id", F.lit("summary").alias("artifact"),
                    F.to_json(F.struct(*[F.col(c) for c in summaries.columns

@@ -6,6 +6,7 @@ from __future__ import annotations
 import glob
 import json
 import math
+import tempfile
 
 import duckdb
 import numpy as np
@@ -183,6 +184,23 @@ def test_export_run_reports_round_trip(spark, sample_dir):
         assert len(preds) == want
 
 
+def test_report_of_a_run_replaces_all_its_artifacts(spark, sample_dir):
+    tables = ("model_runs", "model_predictions", "search_trials", "tree_splits")
+    run = runlog_jobs.export_run_reports_job(spark, sample_dir).filter("n_test > 0").first()["run_id"]
+    folder = tempfile.mkdtemp(prefix="runs-")
+    for name in tables:
+        rows = spark.read.parquet(f"{sample_dir}/{name}.parquet").filter(f"run_id = {run}")
+        if name == "model_predictions":
+            rows = rows.filter("false")
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    again = runlog_jobs.export_run_reports_job(spark, folder).collect()
+    assert [r["n_test"] for r in again] == [0]
+    reports = f"{output_path(spark, 'run_reports')}/*/*/run_id={run}"
+    schema = "Name string, run_id long"
+    assert spark.read.schema(schema).json(f"{reports}/artifact=predictions").count() == 0
+    assert spark.read.schema(schema).json(f"{reports}/artifact=summary").count() == 1
+
+
 def test_leaderboard_is_written_sorted(spark, sample_dir):
     board = runlog_jobs.leaderboard_job(spark, sample_dir).collect()
     keys = [(r["target_col"], -(r["test_r2"] if r["test_r2"] is not None else -1e300))
