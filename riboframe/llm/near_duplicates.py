@@ -246,12 +246,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     member = classes.select(F.explode("bands").alias("bucket"), F.col("rep").alias("x"), F.col("n_shingles").alias("n"))
     crowded = member.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
     member = saved(member.join(crowded, "bucket"), "buckets")
-    sets = saved(source.join(member.select(F.col("x").alias("id")).distinct(), "id")
-                 .mapInArrow(_sets, "id long, shingles binary").dropDuplicates(["id"]), "sets")
+    # Written first, so that Spark knows the size of the ids before it decides whether texts must be shuffled.
+    compared = saved(member.select(F.col("x").alias("id")).distinct(), "compared")
+    sets = saved(source.join(compared, "id").mapInArrow(_sets, "id long, shingles binary").dropDuplicates(["id"]), "sets")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Links among candidate pairs; sizes alone rule out many."""
-        pairs = pairs.where(f"100 * least(n, m) >= {percent} * greatest(n, m)").select("a", "b").distinct()
+        pairs = saved(pairs.where(f"100 * least(n, m) >= {percent} * greatest(n, m)").select("a", "b").distinct(), "pairs")
         left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_x"))
         right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_y"))
         return pairs.join(left, "a").join(right, "b").mapInArrow(_confirm(percent), "a long, b long")
