@@ -129,13 +129,14 @@ def _first_shared(x: list[np.ndarray], y: list[np.ndarray], i: np.ndarray, j: np
 
 
 def _compare(least: float):
-    """Compare two blocks of one leaf, or a block with itself."""
+    """Compare two blocks of one leaf, or a block with itself; then the second side is empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for k in range(batch.num_rows):  # blocks are large: take one at a time out of the batch
+                row = batch.slice(k, 1).to_pylist()[0]
                 blocks = []
-                for side in ("x", "y"):
+                for side in ("x", "x" if row["same"] else "y"):
                     ids = np.frombuffer(row[f"{side}_ids"], np.int64)
                     units = np.frombuffer(row[f"{side}_units"], np.float64).reshape(len(ids), -1)
                     ends = np.cumsum(np.frombuffer(row[f"{side}_sizes"], np.int32))
@@ -231,7 +232,8 @@ def vector_near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_co
         _pack, "leaf long, parts long, ids binary, copies binary, units binary, sizes binary, leaves binary"), "blocks")
     fields = ["ids", "copies", "units", "sizes", "leaves"]
     x, y = (blocks.select("leaf", "parts", *(F.col(c).alias(f"{side}_{c}") for c in fields)) for side in "xy")
-    alone = blocks.select("leaf", *(F.col(c).alias(f"{side}_{c}") for side in "xy" for c in fields), F.lit(True).alias("same"))
+    alone = blocks.select("leaf", *(F.col(c).alias(f"x_{c}") for c in fields),
+                          *(F.lit(None).cast("binary").alias(f"y_{c}") for c in fields), F.lit(True).alias("same"))
     # Only leaves of several blocks have blocks to compare with others.
     pairs = x.where("parts > 1").drop("parts").join(y.where("parts > 1").drop("parts"), "leaf").where("x_ids < y_ids")
     pairs = pairs.repartition(F.xxhash64("leaf", "x_ids", "y_ids")).withColumn("same", F.lit(False))
