@@ -32,8 +32,10 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
           "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
           "time", "tt", "u", "var", "wbr", "img"}
 CONTAINERS = {"body", "main", "article", "section", "div", "td"}
+NAMED = re.compile(r"/(?:article|main)(?:[./]|$)")
 # Elements, and words in class, id and role, that mark what is not the article.
-ASIDE = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "object", "canvas", "head"}
+# Forms and marked elements may also be wrapped around it.
+ASIDE = {"nav", "footer", "aside", "button", "select", "menu", "dialog", "object", "canvas", "head"}
 ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs",
                "comment", "comments", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "masthead", "menu",
                "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "popup", "promo", "related",
@@ -44,26 +46,33 @@ class Page:
     """The text blocks of a page, each with the elements around it."""
 
     def __init__(self, source: str):
-        self.blocks: list[tuple[tuple[str, ...], str]] = []
-        self.seen: dict[str, int] = defaultdict(int)
-        stack: list[tuple[str, str, bool]] = []  # tag, path, whether it is outside the article
+        blocks: list[tuple[tuple[str, ...], str, tuple[int, ...], int]] = []  # paths, text, asides, letters outside links
+        containers: list[tuple[str, tuple[int, ...]]] = []
+        wrappers = [""]  # paths of the asides that may hold the article; number 0 stands for all others
+        stack: list[tuple[str, str, tuple[int, ...]]] = []  # tag, path, numbers of the asides around it
         pieces: list[str] = []
-        article = False
+        article = linked = False
+        links = 0
 
         def close_block():
+            nonlocal linked, links
             text = " ".join(html.unescape("".join(pieces)).split())
             pieces.clear()
-            if text and not (stack and stack[-1][2]):
-                self.blocks.append((tuple(path for _, path, _ in stack), text))
+            if text and not (stack and 0 in stack[-1][2]):
+                blocks.append((tuple(path for _, path, _ in stack), text, stack[-1][2] if stack else (), max(len(text) - links, 0)))
+            linked, links = False, 0
 
         at = 0
         while found := MARKUP.search(source, at):
             if found.start() > at:
                 pieces.append(source[at:found.start()])
+                links += linked * (found.start() - at)
             at = found.end()
             if not found[2]:
                 continue
             tag = found[2].lower()
+            if tag == "a":
+                linked = not found[1] and "href" in found[3].lower()
             if found[1]:
                 if tag not in INLINE:
                     close_block()
@@ -93,17 +102,48 @@ class Page:
                     if stack and stack[-1][0] == open_tag:
                         stack.pop()
             marks = " ".join("".join(m) for m in MARKS.findall(found[3])).lower()
-            aside = (tag in ASIDE or (tag == "header" and not any(t in ("article", "main") for t, _, _ in stack))
-                     or not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", marks)))
+            never = tag in ASIDE or (tag == "header" and not any(t in ("article", "main") for t, _, _ in stack))
+            aside = never or tag == "form" or not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", marks))
             if aside and tag in INLINE:
                 close_block()
-            parent = stack[-1] if stack else ("", "", False)
+            parent = stack[-1] if stack else ("", "", ())
             path = f"{parent[1]}/{tag}" + (f".{marks}" if marks and not re.search(r"\d", marks) else "")
-            stack.append((tag, path, (parent[2] or aside) and tag not in ("html", "body")))
-            if tag in CONTAINERS and not stack[-1][2]:
-                self.seen[path] += 1
+            around = parent[2]
+            if tag in ("html", "body"):
+                around = ()
+            elif never:
+                around = (0,)
+            elif aside and 0 not in around:
+                around = (*around, len(wrappers))
+                wrappers.append(path)
+            stack.append((tag, path, around))
+            if tag in CONTAINERS and 0 not in around:
+                containers.append((path, around))
         pieces.append(source[at:])
         close_block()
+        kept = self._wrappers(blocks, wrappers) if len(wrappers) > 1 else set()
+        self.blocks = [(paths, text) for paths, text, around, _ in blocks if kept.issuperset(around)]
+        self.seen: dict[str, int] = defaultdict(int)
+        for path, around in containers:
+            if kept.issuperset(around):
+                self.seen[path] += 1
+
+    @staticmethod
+    def _wrappers(blocks: list[tuple[tuple[str, ...], str, tuple[int, ...], int]], wrappers: list[str]) -> set[int]:
+        """The marked elements that hold most of the running text, and so the article.
+
+        Where an article element has text of its own, only an element inside it
+        with nearly all its text counts: long comments are not the article.
+        """
+        named = any(not around and paths and NAMED.search(paths[-1]) for paths, _, around, _ in blocks)
+        total, letters = 0, [0] * len(wrappers)
+        for paths, _, around, size in blocks:
+            if not named or (paths and NAMED.search(paths[-1])):
+                total += size
+                for number in around:
+                    letters[number] += size
+        least = total * (0.9 if named else 0.5)
+        return {k for k in range(1, len(wrappers)) if letters[k] > least and (not named or NAMED.search(wrappers[k]))}
 
     def text(self, slot: str | None) -> str:
         """The text inside ``slot``; of the whole page if it has no such element."""

@@ -29,6 +29,19 @@ def test_page_text_keeps_the_article_only(spark):
     assert got[6] == got[7] == "" and got[8] == "just text <"
 
 
+def test_page_text_keeps_an_article_in_a_marked_wrapper(spark):
+    def page(n, before, after):
+        return (f"<html><body>{before}<div class='menu'>" + "<a href='/x'>A long list of links</a> " * 20 + "</div>"
+                f"<div class=text><h1>Title {n}</h1><p>Running text of page {n}.</p></div>"
+                f"<div class='sidebar'>See also</div>{after}<div class=footer>Imprint</div></body></html>")
+    wrappers = {"form": ("<form action=x>", "</form>"), "marked": ("<div class='content no-sidebar'>", "</div>"),
+                "both": ("<form><div class='content no-sidebar'>", "</div></form>"), "none": ("", "")}
+    rows = [(n, f"http://{host}.example/{n}", page(n, *around), host) for host, around in wrappers.items() for n in range(5)]
+    got = page_text(spark.createDataFrame(rows, PAGES)).collect()
+    assert {(r["row"]["row"], r["text"]) for r in got} == {
+        (host, f"Title {n} Running text of page {n}.") for host in wrappers for n in range(5)}
+
+
 def test_archives_round_trip(spark):
     long = "<p>same page é</p>" * 30
     rows = [(1, "http://a\r\nX: y", "short", None), (2, None, "short", None), (5, "u", long, None), (3, "u", long, None),
