@@ -3,7 +3,7 @@
 Pages of one host share a template. Element paths that occur equally often in
 every page of the host form an equivalence class. Classes that occur once in
 most pages are the template; nested by their paths they leave slots, and the
-slot that holds most of the running text is the article. A class is recognised
+slot that holds the text that differs from page to page is the article. A class is recognised
 by a fingerprint of its occurrence vector, which is combined before the
 shuffle, so no page list is ever gathered and a very large host costs no more.
 """
@@ -151,46 +151,74 @@ class Page:
         return " ".join(inside or [text for _, text in self.blocks])
 
 
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["host", "path", "pages", "repeated", "fingerprint", "letters"]
+    """Counts of every container, and of every text by the element it stands in; a whole page's text has no path."""
+    names = ["host", "path", "text", "pages", "repeated", "fingerprint", "letters"]
     for batch in slices(batches, "html"):
-        found: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
+        found: dict[tuple[str, str, int | None], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
         for host, key, source in zip(*(batch.column(c).to_pylist() for c in ("host", "key", "html")), strict=True):
             page = Page(source or "")
             letters: dict[str, int] = defaultdict(int)
+            texts: dict[str, list[str]] = defaultdict(list)
             for paths, text in page.blocks:
+                texts[paths[-1] if paths else "/"].append(text)
                 for path in paths:
                     letters[path] += len(text)
             for path, count in page.seen.items():
-                cell = found[host, path]
+                cell = found[host, path, None]
                 cell[0] += 1
                 cell[1] += count > 1
-                cell[2] ^= int.from_bytes(blake2b(f"{key}:{count}".encode(), digest_size=8).digest(), "big", signed=True)
+                cell[2] ^= _hash(f"{key}:{count}")
                 cell[3] += letters[path]
+            for path, own in [*texts.items(), ("", [text for _, text in page.blocks])]:
+                cell = found[host, path, _hash("\n".join(own))]
+                cell[0] += 1
+                cell[3] += sum(map(len, own))
         rows = [(*place, *cell) for place, cell in found.items()]
-        yield pa.RecordBatch.from_pydict(dict(zip(names, zip(*rows, strict=True) if rows else [[]] * 6, strict=True)),
+        yield pa.RecordBatch.from_pydict(dict(zip(names, zip(*rows, strict=True) if rows else [[]] * 7, strict=True)),
                                          schema=pa.schema([(n, pa.string() if i < 2 else pa.int64()) for i, n in enumerate(names)]))
 
 
+def _own_letters(texts: DataFrame) -> DataFrame:
+    """``(host, path, own, all_own)``: letters inside each element, and in the host, that are not template text.
+
+    An element has template text if its pages share few different texts,
+    compared with how many of the host's pages differ at all.
+    """
+    whole = texts.where("path = ''").select("host", (F.col("texts") / F.col("pages")).alias("different"))
+    own = texts.where("path != ''").join(whole, "host").where("texts > 0.5 * pages * different")
+    steps = F.split("path", "/")
+    around = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))
+    own = own.select("host", F.explode(around).alias("path"), "letters").groupBy("host", "path").agg(F.sum("letters").alias("own"))
+    return own.join(own.where("path = ''").select("host", F.col("own").alias("all_own")), "host")
+
+
 def article_slots(pages: DataFrame, least_share: float = 0.5) -> DataFrame:
     """``(host, slot)``: the element that holds the article in the pages of a host."""
     counts = pages.groupBy("host").agg(F.count("*").alias("all_pages"))
     tokens = pages.select("host", "key", "html").mapInArrow(
-        _occurrences, "host string, path string, pages long, repeated long, fingerprint long, letters long")
-    tokens = tokens.groupBy("host", "path").agg(
+        _occurrences, "host string, path string, text long, pages long, repeated long, fingerprint long, letters long")
+    tokens = saved(tokens.groupBy("host", "path", F.col("text").isNotNull().alias("is_text")).agg(
         F.sum("pages").alias("pages"), F.sum("repeated").alias("repeated"), F.bit_xor("fingerprint").alias("class"),
-        F.sum("letters").alias("letters"))
+        F.sum("letters").alias("letters"), F.approx_count_distinct("text").alias("texts")), "elements")
     # A class is valid if it occurs once a page in enough pages. Its innermost
-    # semantic element, or else the deepest with nearly all text, is the slot.
-    valid = tokens.where("repeated = 0").join(counts, "host").where(F.col("pages") >= least_share * F.col("all_pages"))
+    # semantic element is the slot, or else the deepest that leaves out
+    # nothing but template text.
+    valid = tokens.where("not is_text and repeated = 0").join(counts, "host").where(
+        F.col("pages") >= least_share * F.col("all_pages"))
     host = Window.partitionBy("host")
     valid = valid.withColumn("class_letters", F.max("letters").over(Window.partitionBy("host", "class")))
     valid = valid.withColumn("most", F.max("class_letters").over(host))
+    valid = valid.join(_own_letters(tokens.where("is_text")), ["host", "path"], "left")
     named = F.col("path").rlike(r"/(article|main)(\.[^/]*)?$")
     rank = F.row_number().over(host.orderBy(F.desc(named), F.when(named, -F.col("letters")),
                                             F.desc(F.length(F.regexp_replace("path", "[^/]", ""))), "path"))
-    return valid.where("letters >= 0.9 * most or letters = most").withColumn("rank", rank).where("rank = 1").select(
-        "host", F.col("path").alias("slot"))
+    holds = F.when(named, F.expr("letters >= 0.9 * most or letters = most")).otherwise(F.expr("own = all_own"))
+    return valid.where(holds).withColumn("rank", rank).where("rank = 1").select("host", F.col("path").alias("slot"))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -42,6 +42,15 @@ def test_page_text_keeps_an_article_in_a_marked_wrapper(spark):
         (host, f"Title {n} Running text of page {n}.") for host in wrappers for n in range(5)}
 
 
+def test_page_text_keeps_title_and_lead_next_to_a_long_body(spark):
+    def page(n):
+        return (f"<html><body><div class=top>Name of the site</div><div class=content><h1>Title {n}</h1><p class=lead>Lead {n}</p>"
+                f"<div class=body>{f'Text {n} ' * 60}</div></div><div class=end>All rights reserved</div></body></html>")
+    rows = [(n, f"http://a.example/{n}", page(n), None) for n in range(8)]
+    got = {r["row"]["page_id"]: r["text"] for r in page_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got == {n: f"Title {n} Lead {n} " + " ".join([f"Text {n}"] * 60) for n in range(8)}
+
+
 def test_archives_round_trip(spark):
     long = "<p>same page é</p>" * 30
     rows = [(1, "http://a\r\nX: y", "short", None), (2, None, "short", None), (5, "u", long, None), (3, "u", long, None),
