@@ -2,8 +2,10 @@
 
 Only documents are labelled, yet a few sentences make a document toxic. Each
 sentence gets a probability from its words, and a document is toxic unless all
-its sentences are harmless (noisy-or). Fitting that document probability to the
-labels teaches the sentence scores, which then also point out the sentences.
+its sentences are harmless (noisy-or). The base probability counts once a
+document and a sentence only adds what its words raise above it, so length alone
+makes no text toxic. Fitting that document probability to the labels teaches the
+sentence scores, which then also point out the sentences.
 """
 
 from __future__ import annotations
@@ -52,9 +54,10 @@ def _collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["label", "features", "sentences"])
 
 
-def harmless(logits: np.ndarray) -> np.ndarray:
-    """Logarithm of the probability that a sentence is harmless."""
-    return -np.logaddexp(0.0, logits)
+def harmless(logits: np.ndarray, bias: float, row: np.ndarray, rows: int) -> np.ndarray:
+    """Logarithm of the probability that a document is harmless, from the logits of its sentences."""
+    base = np.logaddexp(0.0, bias)
+    return -base - np.bincount(row, np.maximum(np.logaddexp(0.0, logits) - base, 0), rows)
 
 
 def telling(features: np.ndarray, row: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -95,14 +98,18 @@ def fit(features: np.ndarray, sentences: np.ndarray, first: np.ndarray, labels:
     total, bias_total = np.full(len(known), 1e-8), 1e-8
     for _ in range(epochs):
         logits = bias + np.bincount(at, weights[column], len(sentences))
-        none = np.bincount(row, harmless(logits), len(labels))
+        none = harmless(logits, bias, row, len(labels))
         odds = np.exp(none) / np.maximum(-np.expm1(none), 1e-12)
-        pull = np.where(labels > 0, odds, -1.0)[row] / (1 + np.exp(-np.clip(logits, -30, 30)))
+        gain = np.where(labels > 0, odds, -1.0)
+        base = 1 / (1 + np.exp(-bias))
+        chance = np.where(logits >= bias, 1 / (1 + np.exp(-np.clip(logits, -30, 30))), 0)
+        pull = gain[row] * chance
         step = np.bincount(column, pull[at], len(known)) - 1e-2 * weights
         total += step ** 2
         weights += rate * step / np.sqrt(total)
-        bias_total += pull.sum() ** 2
-        bias += rate * pull.sum() / np.sqrt(bias_total)
+        bias_step = base * gain.sum() + (gain[row] * np.where(chance > 0, chance - base, 0)).sum()
+        bias_total += bias_step ** 2
+        bias += rate * bias_step / np.sqrt(bias_total)
     out = np.zeros(BUCKETS + 1, np.float32)
     out[known], out[-1] = weights, bias
     return out
@@ -152,7 +159,7 @@ def _score(model, least: float):
                 each = sum(weights[features[:, k]] for k in range(features.shape[1])).astype(np.float64)
                 logits = float(weights[-1]) + np.add.reduceat(each, sentences)
                 row = np.repeat(np.arange(batch.num_rows), np.diff(first))
-                none = np.bincount(row, harmless(logits), batch.num_rows)
+                none = harmless(logits, float(weights[-1]), row, batch.num_rows)
                 full = np.diff(first) > 0
                 scores[full] = -np.expm1(none[full])
                 last = np.append(sentences[1:], len(features)) - 1

@@ -119,7 +119,7 @@ def test_toxic_sentences_are_learned_from_document_labels(spark):
         if i % 4 == 0:
             sentences[rng.randrange(6)] += " vile" + rng.choice(["r", "st", "ness"])
         rows.append((i, ". ".join(sentences), int(i % 4 == 0)))
-    rows += [(600, None, None), (601, "", None)]
+    rows += [(600, None, None), (601, "", None), (602, "The sun is on the river. " * 20_000, 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     weights = fit_toxicity(docs.drop("toxic"), docs.where("doc_id < 400"))
     scored = score_toxicity(docs, weights).where("row.doc_id >= 400").collect()
