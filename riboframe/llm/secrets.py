@@ -3,9 +3,11 @@
 Patterns find assignments such as ``token = ...``, access key ids and long
 hexadecimal runs. Every other long token is tested for randomness in its
 inferred encoding: chi-squared uniformity over the alphabet, the number of runs
-above and below the middle, and serial correlation. How often ordinary words of
-the same length or shorter look as random in the same corpus gives a token's
-p-value, and the Benjamini-Hochberg rule bounds the share of false discoveries.
+above and below the middle, and serial correlation. A token that passes them is
+then compared with words, names and paths: the likelihood of such text over that
+of random letters of the encoding bounds the chance that ordinary text looks as
+random, whatever else the corpus holds. With these p-values the
+Benjamini-Hochberg rule bounds the share of false discoveries.
 """
 
 from __future__ import annotations
@@ -27,12 +29,28 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 KINDS = ("assign", "access", "hex", "random")
 TOKEN_LENGTH = 20
-LENGTH_CLASSES = (20, 24, 28, 32, 40, 64)
-BINS = 128
+PATTERNED = 32.0  # departure that random letters exceed about once in 100,000 tokens
+BINS = 128  # of the negative logarithm of the p-value
 DIGITS, UPPER, LOWER = b"0123456789", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"
 ENCODINGS = (DIGITS, DIGITS + LOWER[:6], DIGITS + UPPER[:6], UPPER + DIGITS[2:8], DIGITS + LOWER, DIGITS + UPPER,
              UPPER + LOWER + DIGITS, UPPER + LOWER + DIGITS + b"+/", UPPER + LOWER + DIGITS + b"-_",
              UPPER + LOWER + DIGITS + b"+/-_=")
+# Words, names and paths: how often small letters, capitals, digits and signs
+# follow each other, and how often each letter occurs (in percent, a to z).
+FOLLOWS = ((0.88, 0.04, 0.03, 0.05), (0.30, 0.62, 0.03, 0.05), (0.04, 0.03, 0.87, 0.06), (0.50, 0.20, 0.20, 0.10))
+LETTERS = (8, 2, 3, 4, 12, 2, 2, 5, 7, 0.5, 1, 4, 3, 7, 7, 2, 0.5, 6, 6, 9, 3, 1, 2, 0.5, 2, 0.5)
+
+
+def _ordinary_logs() -> np.ndarray:
+    """Logarithm of the probability of a byte after another in ordinary text."""
+    kind, own = np.full(256, 3), np.full(256, 1 / 5)
+    for number, members in enumerate((LOWER, UPPER, DIGITS)):
+        kind[list(members)] = number
+        own[list(members)] = 1 / 10 if members == DIGITS else np.array(LETTERS) / sum(LETTERS)
+    return np.log(np.array(FOLLOWS)[kind[:, None], kind] * own)
+
+
+ORDINARY = _ordinary_logs()
 
 
 def runs_of(data: np.ndarray, offsets: np.ndarray, members: bytes, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -49,16 +67,22 @@ def runs_of(data: np.ndarray, offsets: np.ndarray, members: bytes, least: int) -
     return starts[long], ends[long]
 
 
-def departure(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """How far each token departs from random letters of its encoding: the sum
-    of the squared normal scores of the three tests."""
+def evidence(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Negative logarithm of each token's p-value as ordinary text; 0 if it fails the tests for randomness.
+
+    The tests are failed if the sum of their squared normal scores is too large.
+    """
     size = ends - starts
-    out = np.full(len(size), np.inf)
+    out = np.zeros(len(size))
     if not len(size):
         return out
     token = np.repeat(np.arange(len(size)), size)
     at = np.concatenate([[0], np.cumsum(size)[:-1]])
     letters = data[np.arange(len(token)) - at[token] + starts[token]]
+    logs = ORDINARY[letters[:-1], letters[1:]]
+    logs = np.concatenate([[0], logs])
+    logs[at] = -np.log(len(ENCODINGS[-1]))
+    ordinary = np.add.reduceat(logs, at)
     open_rows = np.ones(len(size), bool)
     for alphabet in ENCODINGS:
         code = np.full(256, -1)
@@ -83,7 +107,9 @@ def departure(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
             runs = (runs - (n - 1) / 2) / np.sqrt((n - 1) / 4)
             centred = (value - (k - 1) / 2) / np.sqrt((k * k - 1) / 12)
             serial = np.bincount(row[1:], same_row * centred[1:] * centred[:-1], len(part)) / np.sqrt(n - 1)
-            out[part] = np.maximum(uniform, 0) ** 2 + runs ** 2 + serial ** 2
+            departure = np.maximum(uniform, 0) ** 2 + runs ** 2 + serial ** 2
+            likelier = -n * np.log(k) - np.log(len(ENCODINGS)) - ordinary[part]
+            out[part] = np.where(departure < PATTERNED, np.maximum(likelier, 0), 0)
     return out
 
 
@@ -109,48 +135,33 @@ class Scan:
             self.spans[row].append((int(start), 2, int(end)))
         starts, ends = runs_of(data, offsets, ENCODINGS[-1], TOKEN_LENGTH)
         self.row, self.start, self.end = placed(starts, ends)
-        self.bin = np.minimum(departure(data, starts, ends) * 4, BINS - 1).astype(int)
-        self.length_class = np.searchsorted(LENGTH_CLASSES, ends - starts, "right") - 1
-        small = np.zeros(256, bool)
-        small[list(LOWER)] = True
-        all_small = np.concatenate([[0], np.cumsum(small[data])])
-        self.ordinary = all_small[ends] - all_small[np.minimum(starts + 1, ends)] == ends - starts - 1
+        self.bin = np.minimum(evidence(data, starts, ends), BINS - 1).astype(int)
 
 
 def _histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(2 * len(LENGTH_CLASSES) * BINS, np.int64)
+    total = np.zeros(BINS, np.int64)
     for batch in slices(batches, "text", most_bytes=1 << 22):
-        scan = Scan(batch.column("text"))
-        cell = (scan.ordinary * len(LENGTH_CLASSES) + scan.length_class) * BINS + scan.bin
-        total += np.bincount(cell, minlength=len(total))
+        total += np.bincount(Scan(batch.column("text")).bin, minlength=BINS)
     cells = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
 
 
-def random_limits(docs: DataFrame, text_col: str = "text", false_share: float = 0.01) -> np.ndarray:
-    """For each length class, how many departure bins count as random.
-
-    Counts over all documents of a fixed number of cells decide this.
-    """
+def random_limit(docs: DataFrame, text_col: str = "text", false_share: float = 0.01) -> int:
+    """The lowest evidence bin that counts as random, from the number of tokens in each."""
     cells = docs.select(F.col(text_col).alias("text")).mapInArrow(_histogram, "cell long, n long")
-    counts = np.zeros(2 * len(LENGTH_CLASSES) * BINS, np.int64)
+    tokens = np.zeros(BINS, np.int64)
     for cell, n in cells.groupBy("cell").agg(F.sum("n")).collect():
-        counts[cell] = n
-    tokens, ordinary = counts.reshape(2, len(LENGTH_CLASSES), BINS)
-    ordinary = ordinary.cumsum(axis=0)  # shorter words look random more easily
-    p = (1 + ordinary.cumsum(axis=1)) / (1 + ordinary.sum(axis=1, keepdims=True))
-    order = np.argsort(p, axis=None, kind="stable")
-    found = tokens.ravel()[order].cumsum()
-    passed = np.flatnonzero(p.ravel()[order] * tokens.sum() <= false_share * found)
-    level = p.ravel()[order][passed[-1]] if len(passed) else 0.0
-    return (p <= level).sum(axis=1)
-
-
-def _find(limits: np.ndarray):
+        tokens[cell] = n
+    found = tokens[::-1].cumsum()[::-1]
+    passed = np.flatnonzero((found > 0) & (np.exp(-np.arange(BINS)) * tokens.sum() <= false_share * found))
+    return int(passed[0]) if len(passed) else BINS
+
+
+def _find(limit: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", most_bytes=1 << 22):
             scan = Scan(batch.column("text"))
-            chosen = ~scan.ordinary & (scan.bin < limits[scan.length_class])
+            chosen = scan.bin >= limit
             known = [list(spans) for spans in scan.spans]
             for row, start, end in zip(scan.row[chosen], scan.start[chosen], scan.end[chosen], strict=True):
                 if not any(s < end and start < e for s, _, e in known[row]):
@@ -169,10 +180,10 @@ def find_secrets(docs: DataFrame, text_col: str = "text", false_share: float = 0
     Spans hold kind, start and end in code points, the end exclusive, ordered by
     start. Null and empty texts have none.
     """
-    limits = random_limits(docs, text_col, false_share)
+    limit = random_limit(docs, text_col, false_share)
     source = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
     schema = with_fields(source, "spans array<struct<kind:string,start:bigint,end:bigint>>")
-    return source.mapInArrow(_find(limits), schema)
+    return source.mapInArrow(_find(limit), schema)
 
 
 def _redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -111,6 +111,16 @@ def test_secrets_are_found_and_hidden(spark):
     assert hidden[1] == "my [secret] end" and hidden[3] == "é [secret]" and hidden[6] == "plain words only" and hidden[4] is None
 
 
+def test_a_bare_random_key_is_found_in_a_small_table(spark):
+    # The key is made up for this test.
+    key = "q7Zp0LxVb3/TnW9sKfR2+uYdGh5JcE8m"
+    plain = ["The weather was fine and we went to the river.", "see src/main/java/org/example/ApplicationContextFactory",
+             "internationalization_of_user_interfaces", "an-article-about-the-weather-in-2019", "MAXIMUM_NUMBER_OF_CONNECTIONS"]
+    docs = spark.createDataFrame([*enumerate(plain), (9, f"é use {key} for it")], "doc_id long, text string")
+    spans = {r["row"]["doc_id"]: [tuple(s) for s in r["spans"]] for r in find_secrets(docs).collect()}
+    assert spans == {i: [] for i in range(len(plain))} | {9: [("random", 6, 6 + len(key))]}
+
+
 def test_toxic_sentences_are_learned_from_document_labels(spark):
     rng = random.Random(3)
     rows = []
