@@ -26,7 +26,7 @@ from riboframe.llm.tables import with_fields
 from riboframe.llm.words import mix, slices
 
 SPACE = "▁"
-LONGEST = 12  # bytes of the longest piece used
+SLICE = 16 << 20  # most entries of a lattice: bytes of text times bytes of the longest piece
 SLOTS = 18
 BASE = np.uint64(0xD1342543DE82EF95)
 
@@ -59,8 +59,8 @@ class Vocabulary:
                 self.bytes[int(piece[1:-1], 16)] = i
             elif not (self.processor.is_control(i) or self.processor.is_unknown(i)) and SPACE not in piece[1:]:
                 plain = piece.replace(SPACE, " ").encode()
-                if len(plain) <= LONGEST:
-                    pieces[plain] = i
+                pieces[plain] = i
+        self.longest = max(4, *map(len, pieces)) if pieces else 4  # bytes; a character has up to 4
         scores = np.array([self.processor.get_score(i) for i in range(size)])
         self.weight = -np.log(2 - np.minimum(scores, 0)) if (scores == np.round(scores)).all() else scores
         self.letters = mix(np.arange(1, 257, dtype=np.uint64))
@@ -100,24 +100,30 @@ class Vocabulary:
 class Lattice:
     """Piece ids and conditional probabilities for every different rest of a unit."""
 
-    def __init__(self, vocabulary: Vocabulary, data: np.ndarray, at: np.ndarray, room: np.ndarray, after: np.ndarray,
-                 temperature: float):
+    def __init__(self, vocabulary: Vocabulary, data: np.ndarray, at: np.ndarray, room: np.ndarray, place: np.ndarray,
+                 rests: np.ndarray, temperature: float):
         """A rest begins at byte ``at`` and has ``room`` bytes. Rests come in order of
-        ``room``; ``after`` gives the rest that follows 1, 2, ... of its bytes."""
+        ``room``; ``rests`` at ``place`` + 1, 2, ... gives the rest that follows so many of its bytes."""
         n = len(at)
-        self.ids = np.full((n, LONGEST), -1, np.int32)
-        scores = np.full((n, LONGEST), -np.inf, np.float32)
-        weight = (vocabulary.weight / temperature).astype(np.float32)
+        columns, width = [], 4
         value = np.zeros(n, np.uint64)
-        for k in range(LONGEST):
+        for k in range(vocabulary.longest):
             low = int(np.searchsorted(room, k, "right"))  # those long enough
             value[low:] = value[low:] * BASE + vocabulary.letters[data[at[low:] + k]]
             found = vocabulary.find(mix(value[low:]))
+            columns.append((low, found))
+            if (found >= 0).any():
+                width = k + 1
+        width = -(-width // 8) * 8  # sums over whole eights do not depend on how many empty ones follow
+        self.ids = np.full((n, width), -1, np.int32)
+        for k, (low, found) in enumerate(columns[:width]):
             self.ids[low:, k] = found
-            scores[low:, k] = np.where(found >= 0, weight[found], -np.inf)
+        del columns
+        weight = np.append(vocabulary.weight / temperature, -np.inf).astype(np.float32)  # the last for no piece
+        scores = weight[self.ids]
         first = data[at]
-        width = 1 + (first >= 0xC0).astype(int) + (first >= 0xE0) + (first >= 0xF0)
-        single = ((first & 0xC0) == 0x80) | (self.ids[np.arange(n), width - 1] < 0)
+        letter = 1 + (first >= 0xC0).astype(int) + (first >= 0xE0) + (first >= 0xF0)
+        single = ((first & 0xC0) == 0x80) | (self.ids[np.arange(n), letter - 1] < 0)
         self.ids[single, 0] = vocabulary.bytes[first[single]]  # characters without a piece go byte by byte
         scores[single, 0] = -12.0 / temperature
         mass = np.zeros(n, np.float32)
@@ -126,7 +132,8 @@ class Lattice:
             if low == high:
                 continue
             total = scores[low:high, :size]
-            total[:, :size - 1] += mass[after[low:high, :size - 1]]
+            following = np.arange(1, min(size - 1, width) + 1)
+            total[:, :size - 1] += mass[rests[place[low:high, None] + following]]
             top = total.max(axis=1)
             mass[low:high] = top + np.log(np.exp(total - top[:, None]).sum(axis=1))
             total -= mass[low:high, None]
@@ -183,8 +190,8 @@ class Search:
         rank[order] = np.arange(len(order))
         self.places = rank[index]
         place = place[order]
-        after = np.minimum(np.arange(1, LONGEST + 1) + place[:, None], len(inside) - 1)
-        self.lattice = Lattice(vocabulary, data, inside[place], (ends[inside] - inside)[place], self.places.astype(np.int32)[after], temperature)
+        self.lattice = Lattice(vocabulary, data, inside[place], (ends[inside] - inside)[place], place,
+                               self.places.astype(np.int32), temperature)
         self.shift = begin[:-1][same] - self.units  # from a unit's place in the texts to its own bytes
         self.row = np.repeat(np.arange(len(texts)), np.diff(self.first))
         self.keys = keys
@@ -214,7 +221,7 @@ class Search:
         parts = []  # what is left to open: (places, perturbed values, cuts, choices used up at the first place)
         top = np.full(rows, np.nan)
         top[full] = _gumbel(_uniform(self.keys[full], np.full(len(full), -1), 0))
-        opened, used = self.first[:-1].copy(), np.zeros((rows, LONGEST), bool)
+        opened, used = self.first[:-1].copy(), np.zeros((rows, self.lattice.ids.shape[1]), bool)
         cuts = np.zeros(len(self.data), bool)
         self._follow(self.units, cuts, 0)
         alive = np.diff(self.first) > 0
@@ -287,7 +294,7 @@ SAMPLE = pa.struct([("ids", pa.list_(pa.int32())), ("log_prob", pa.float64()), (
 def _encode(model, k: int, temperature: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(model.value)
-        for batch in slices(batches, "text", most_bytes=1 << 20):
+        for batch in slices(batches, "text", most_bytes=SLICE // vocabulary.longest):
             texts = [text or "" for text in batch.column("text").to_pylist()]
             search = Search(vocabulary, texts, batch.column("key").to_numpy().view(np.uint64), temperature)
             columns = []

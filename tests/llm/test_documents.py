@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 from riboframe.llm.mixing import fit_mixture, mix
@@ -148,6 +149,14 @@ def test_segmentations_are_distinct_and_decode(docs, texts):
         assert len({tuple(ids) for ids in own.ids}) == len(own) and own.score.is_monotonic_decreasing
 
 
+def test_long_pieces_are_sampled(spark):
+    model = load_model(default_model_path())
+    docs = spark.createDataFrame([(1, "international")], "doc_id long, text string")
+    samples = sample_segmentations(docs, model, k=5, temperature=0.5).first()["samples"]
+    piece = sentencepiece.SentencePieceProcessor(model_proto=model).piece_to_id("▁international")
+    assert [piece] in [s["ids"] for s in samples]
+
+
 def test_mixing_reaches_the_targets(spark):
     rows = [(i, ("aa bb cc " if i % 5 else "xx yy zz ") * 20, "many" if i % 5 else "few") for i in range(500)] + [(500, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
