@@ -42,7 +42,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def mix_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat good documents until they hold their share of the tokens; none is dropped."""
-    mixture, _ = fit_mixture(docs, queries.quality_labels(spark, data_dir), queries.QUALITY_SHARES, bounds=(1.0, 8.0))
+    mixture, _ = fit_mixture(docs, queries.quality_labels(spark, data_dir), queries.QUALITY_SHARES, bounds=(1.0, float("inf")))
     return mix(docs, mixture)
 
 

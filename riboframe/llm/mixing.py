@@ -101,7 +101,7 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, id_col: str, text_col: str
 
 
 def fit_mixture(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], id_col: str = "doc_id",
-                text_col: str = "text", domain_col: str = "domain", bounds: tuple[float, float] = (0.0, 8.0),
+                text_col: str = "text", domain_col: str = "domain", bounds: tuple[float, float] = (0.0, float("inf")),
                 total: float | None = None, tolerance: float = 1e-3, most_steps: int = 60,
                 most_rows: int = FIT_ROWS) -> tuple[Mixture, DataFrame]:
     """Fit document rates, and return them with the table ``(id, n_tokens, probability)``.

@@ -165,6 +165,15 @@ def test_mixing_reaches_the_targets(spark):
     assert scored.count() == 501 and kept["many"] == 400 and abs(kept["few"] - 400) < 40
 
 
+@pytest.mark.parametrize("least", [0.0, 1.0])
+def test_mixing_repeats_a_rare_domain_as_often_as_needed(spark, least):
+    rows = [(i, ("xx yy zz " if i % 5 < 2 else "aa bb cc ") * 20, "good" if i % 5 < 2 else "other") for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    mixture, _ = fit_mixture(docs.drop("domain"), docs, {"good": 0.9, "other": 0.1}, bounds=(least, float("inf")))
+    kept = {r["domain"]: r["count"] for r in mix(docs, mixture).groupBy("domain").count().collect()}
+    assert abs(kept["good"] / (kept["good"] + kept["other"]) - 0.9) < 0.01 and kept["good"] > 13 * 200
+
+
 @pytest.mark.parametrize("operator", [near_duplicates, remove_repeated_passages, find_secrets, redact_secrets])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
