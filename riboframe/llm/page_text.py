@@ -3,9 +3,9 @@
 Pages of one host share a template. Element paths that occur equally often in
 every page of the host form an equivalence class. Classes that occur once in
 most pages are the template; nested by their paths they leave slots, and the
-slot that holds the text that differs from page to page is the article. A class is recognised
-by a fingerprint of its occurrence vector, which is combined before the
-shuffle, so no page list is ever gathered and a very large host costs no more.
+slot that holds the text that differs from page to page is the article. A class
+is recognised by a fingerprint of its occurrence vector, which is combined before
+the shuffle, so no page list is ever gathered and a very large host costs no more.
 """
 
 from __future__ import annotations
