@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +13,17 @@ from riboframe.llm.page_text import page_text
 from riboframe.llm.repeated_passages import remove_repeated_passages
 from riboframe.llm.secrets import find_secrets
 from riboframe.llm.segmentation import default_model_path, load_model, sample_segmentations
+from riboframe.llm.token_alignment import align_tokens
 from riboframe.llm.toxicity import fit_toxicity, score_toxicity
+from riboframe.llm.url_filter import judge_urls, page_links
 from riboframe.llm.vector_duplicates import vector_near_duplicates
 from riboframe.llm.vector_search import top_k
 from riboframe.llm.warc_archive import archive_path, read_archives, write_archives
+from riboframe.llm.whitening import fit_whitening, identity_error, whiten
 
 QUALITY_SHARES = {"1": 0.9, "0": 0.1}
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+WHITENED_COMPONENTS = 32
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -100,3 +107,37 @@ def document_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two distinct sampled segmentations of every document."""
     found = sample_segmentations(_table(spark, data_dir, "documents").select("doc_id", "text"), load_model(default_model_path()))
     return found.select("row.doc_id", "samples")
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used, by its own rule or those of its aliases."""
+    pages = _table(spark, data_dir, "pages")
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    judged = judge_urls(pages.select("page_id", "url"), rules, page_links(pages))
+    return judged.select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens of two vocabularies, aligned and compared with the corpus."""
+    folder = os.environ["TOKENIZER_DIR"]
+    found = align_tokens(_table(spark, data_dir, "documents").select("doc_id", "text"),
+                         os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    return found.select("row.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first components of every embedding, scaled to unit variance."""
+    finite = F.forall("embedding", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    vectors = _table(spark, data_dir, "embeddings").where(finite).select("vec_id", steps.alias("vector"))
+    fit = fit_whitening(vectors, WHITENED_COMPONENTS)
+    if fit is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    error = identity_error(vectors, fit)
+    sums = F.array(*[F.lit(int(s)) for s in fit.sums])
+    scatter = F.aggregate(F.zip_with("vector", sums, lambda x, s: x * fit.n - s), F.lit(0).cast("long"), lambda a, d: a + d * d)
+    rows = whiten(vectors, fit).select("vec_id", scatter.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    explained = F.array(*[F.lit(float(e)) for e in fit.explained])
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"), "deviation",
+                       "whitened", explained[F.col("at")].alias("explained"), F.lit(error).alias("identity_error"))
