@@ -83,11 +83,13 @@ class Moments:
         return cxx, cxy, cyy
 
     def scale(self) -> np.ndarray:
-        """Population sd of each feature; 1 where the sd is 0."""
-        cxx, _, _ = self.centered()
-        var = np.maximum(np.diag(cxx) / self.n, 0.0)
-        sd = np.sqrt(var)
-        return np.where(sd > 1e-12 * np.maximum(1.0, np.abs(self.mean_x)), sd, 1.0)
+        """Population sd of each feature; 1 where the sd is 0.
+
+        The sd of a constant feature comes out as rounding errors of its mean square.
+        """
+        square = np.diag(self.sxx) / self.n
+        var = square - (self.sx / self.n) ** 2
+        return np.where(var > 1e-12 * square, np.sqrt(np.maximum(var, 0.0)), 1.0)
 
 
 def _layout(p: int, t: int) -> list[tuple[str, tuple[int, ...]]]:
@@ -200,12 +202,27 @@ class RidgeSystem:
 
 def ridge_system(m: Moments, standardize: bool = True) -> RidgeSystem:
     cxx, cxy, cyy = m.centered()
+    # The centred squares of a constant target are rounding errors of its squares.
+    sst = np.diag(cyy).copy()
+    constant = sst <= 1e-12 * np.diag(m.syy)
+    sst[constant], cxy[:, constant] = 0.0, 0.0
     scale = m.scale() if standardize else np.ones(len(m.sx))
     ztz = cxx / np.outer(scale, scale)
     zty = cxy / scale[:, None]
     lam, q = np.linalg.eigh((ztz + ztz.T) / 2)
     lam = np.maximum(lam, 0.0)
-    return RidgeSystem(m.n, m.mean_x, scale, m.mean_y, lam, q, q.T @ zty, np.diag(cyy).copy())
+    return RidgeSystem(m.n, m.mean_x, scale, m.mean_y, lam, q, q.T @ zty, sst)
+
+
+def loo_squares(s: RidgeSystem, x: np.ndarray, y: np.ndarray, alphas: np.ndarray) -> np.ndarray:
+    """Sums of squared leave-one-out residuals of some training rows, per target and penalty."""
+    tz = (x - s.mean_x) / s.scale @ s.eigvecs                    # rows x p
+    inv = 1.0 / (s.eigvals[:, None] + alphas)                    # p x a
+    rest = 1.0 - 1.0 / s.n - (tz ** 2) @ inv                     # rows x a
+    fits = [(tz * s.proj[:, j]) @ inv for j in range(y.shape[1])]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return np.array([np.sum((((y[:, j] - s.mean_y[j])[:, None] - fit) / rest) ** 2, axis=0)
+                         for j, fit in enumerate(fits)])
 
 
 def loo_errors(df: DataFrame, features: list[str], targets: list[str],
@@ -238,14 +255,7 @@ def loo_errors(df: DataFrame, features: list[str], targets: list[str],
                 mask = own != k
                 if not mask.any():
                     continue
-                z = (x_all[mask] - s.mean_x) / s.scale
-                tz = z @ s.eigvecs                                  # rows x p
-                inv = 1.0 / (s.eigvals[None, :] + alphas[:, None])  # a x p
-                h = 1.0 / s.n + (tz ** 2) @ inv.T                   # rows x a
-                for j in range(t):
-                    fit = (tz * s.proj[:, j][None, :]) @ inv.T      # rows x a
-                    e = (y_all[mask, j] - s.mean_y[j])[:, None] - fit
-                    acc[k][j] += np.sum((e / (1.0 - h)) ** 2, axis=0)
+                acc[k] += loo_squares(s, x_all[mask], y_all[mask], alphas)
         for k, v in acc.items():
             yield pd.DataFrame({"_fold": [k], "sse": [v.ravel().tolist()]})
 
@@ -262,10 +272,14 @@ def loo_errors(df: DataFrame, features: list[str], targets: list[str],
 
 def choose_alpha(sse: np.ndarray, sst: np.ndarray, alphas: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per target, the penalty with the highest leave-one-out R^2 (ties: smaller
-    penalty) and that R^2."""
-    with np.errstate(divide="ignore", invalid="ignore"):
-        r2 = 1.0 - sse / sst[:, None]
-    best = np.array([int(np.flatnonzero(row == np.nanmax(row))[0]) for row in r2])
+    penalty) and that R^2.
+
+    A constant target is met exactly, so its R^2 is 1. One training row leaves nothing to
+    tune on: its R^2 is NaN and the smallest penalty is taken.
+    """
+    sst = sst[:, None]
+    r2 = np.where(sst > 0, 1.0 - sse / np.where(sst > 0, sst, 1.0), np.where(np.isnan(sse), np.nan, 1.0))
+    best = np.argmax(np.where(np.isnan(r2), -np.inf, r2), axis=1)
     return alphas[best], r2[np.arange(len(best)), best]
 
 

@@ -108,7 +108,11 @@ def ridge_loo_table(df: DataFrame, features: list[str], targets: list[str],
                     alphas: np.ndarray = L.RIDGE_ALPHAS) -> DataFrame:
     """Ridge on already standardised features; one row per target and feature:
     alpha, coef, intercept and the leave-one-out R^2 of the chosen alpha."""
+    schema = ("target string, feature string, alpha double, coef double, intercept double, "
+              "loo_r2 double")
     cells = L.cell_moments(df, features, targets)
+    if not cells:
+        return df.sparkSession.createDataFrame([], schema)
     system = L.ridge_system(L.total(cells), standardize=False)
     sse = L.loo_errors(df, features, targets, {0: system}, alphas)[0]
     chosen, r2 = L.choose_alpha(sse, system.sst, alphas)
@@ -118,8 +122,6 @@ def ridge_loo_table(df: DataFrame, features: list[str], targets: list[str],
         b = system.mean_y[j] - system.mean_x @ w
         for i, f in enumerate(features):
             rows.append((t, f, float(chosen[j]), float(w[i]), float(b), float(r2[j])))
-    schema = ("target string, feature string, alpha double, coef double, intercept double, "
-              "loo_r2 double")
     return df.sparkSession.createDataFrame(rows, schema)
 
 
@@ -128,6 +130,8 @@ def ridge_fold_models(df: DataFrame, features: list[str], targets: list[str], fo
     """Per held-out fold: standardise on the training folds, choose the penalty
     by leave-one-out R^2 on them, and fit."""
     cells = L.cell_moments(df, features, targets, fold)
+    if len(cells) < 2:
+        return {}, {}
     tot = L.total(cells)
     systems = {k: L.ridge_system(tot - cells[k], standardize=True) for k in cells}
     sse = L.loo_errors(df, features, targets, systems, alphas, fold)

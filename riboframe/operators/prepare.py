@@ -61,27 +61,33 @@ def basic_matrix(df: DataFrame, direction: str = "logFC") -> DataFrame:
     return base.select("Name", *shares, *lengths, *target_columns(direction))
 
 
-def clean_basic_matrix(df: DataFrame) -> DataFrame:
-    """The basic matrix as the linear models take it: infinite features become
-    null, then rows with any null feature or target are dropped.
-
-    Base shares of a complete row are always finite (a count over a length,
-    0.0 for an empty region), so only the length features and the targets can
-    be missing or infinite.  The row filter is stated on those few small
-    expressions, ahead of the wide projection; a filter over the projected
-    columns would have every share formula inlined into it.
+def clean_rows(df: DataFrame) -> DataFrame:
+    """The distinct sheet rows that linear models take, with region bounds: complete, and
+    with finite length features and targets.
+
+    Base shares of a complete row are always finite (a count over a length, 0.0 for an empty
+    region), so only the length features and the targets can be missing or infinite. The filter
+    is stated on those few small expressions, ahead of any wide projection; a filter over
+    projected columns would have every share formula inlined into it.
     """
     distinct = df.select(*TRANSCRIPT_COLUMNS).dropDuplicates()
     base = with_region_bounds(complete_rows(distinct))
-    lengths = feat.length_columns(F.col("tx_length"), F.col("utr5_length"),
-                                  F.col("cds_length"), F.col("utr3_length"))
-    targets = target_columns("logFC")
     keep = F.lit(True)
-    for c in lengths + targets:
+    for c in basic_lengths() + target_columns("logFC"):
         keep = keep & finite(c)
-    kept = feat.with_upper_regions(base.filter(keep))
+    return base.filter(keep)
+
+
+def basic_lengths() -> list[Column]:
+    return feat.length_columns(F.col("tx_length"), F.col("utr5_length"), F.col("cds_length"), F.col("utr3_length"))
+
+
+def clean_basic_matrix(df: DataFrame) -> DataFrame:
+    """The basic matrix as the linear models take it: infinite features become
+    null, then rows with any null feature or target are dropped."""
+    kept = feat.with_upper_regions(clean_rows(df))
     shares = feat.composition_columns_for(kept)[:12]
-    return kept.select("Name", *shares, *lengths, *targets)
+    return kept.select("Name", *shares, *basic_lengths(), *target_columns("logFC"))
 
 
 def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
@@ -143,7 +149,10 @@ def scaling_stats(df: DataFrame, columns: list[str]) -> DataFrame:
     """One row with the mean and population sd of each column."""
     aggs = []
     for c in columns:
-        aggs += [F.avg(c).alias(f"_mean_{c}"), F.stddev_pop(c).alias(f"_sd_{c}")]
+        # Merged variances of equal values need not be exactly 0; the range is.
+        flat = F.min(c) == F.max(c)
+        aggs += [F.when(flat, F.min(c)).otherwise(F.avg(c)).alias(f"_mean_{c}"),
+                 F.when(flat, F.lit(0.0)).otherwise(F.stddev_pop(c)).alias(f"_sd_{c}")]
     return df.agg(*aggs)
 
 

@@ -147,5 +147,5 @@ def predict_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted, _ = models.ridge_fold_models(marked, BASIC_FEATURES, LOGFC_TARGETS, "fold")
     # The model fitted without fold 1 (the hold-out) scores the hold-out rows.
     preds = models.linear_predictions(marked.filter("is_test"), BASIC_FEATURES, LOGFC_TARGETS,
-                                      {1: fitted[1]}, "fold")
+                                      {k: m for k, m in fitted.items() if k == 1}, "fold")
     return preds.select("Name", "target", "y_true_test", "y_pred_test")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riboframe.operators import presets, runlogs
-from riboframe.session import fresh_output_path, output_path
+from riboframe.operators import presets, run_comparison, runlogs
+from riboframe.session import fresh_output_path, output_path, write_and_reload
 from riboframe.sources.tables import read_table
 
 
@@ -146,3 +146,21 @@ def export_run_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = output_path(spark, "run_reports")
     _write_by_run(reports, path, ["feature_subset", "target_col", "run_id", "artifact"], "text")
     return summaries.drop("feature_subset")
+
+
+def run_head_to_head_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two runs of one condition, compared on the transcripts both predicted."""
+    return run_comparison.run_head_to_head(_t(spark, data_dir, "model_predictions"), _t(spark, data_dir, "model_runs"))
+
+
+def transcript_consensus_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What all runs together predict for each transcript, and how far they are off."""
+    return run_comparison.transcript_consensus(_t(spark, data_dir, "model_predictions"), _t(spark, data_dir, "model_runs"))
+
+
+def noise_ceiling_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explained response of each run against what measurement noise leaves to explain; the noise
+    of each transcript is written next to it."""
+    noise = write_and_reload(run_comparison.replicate_noise(_t(spark, data_dir, "te_replicates")),
+                             fresh_output_path(spark, "replicate_noise"))
+    return run_comparison.noise_ceiling(_t(spark, data_dir, "model_predictions"), _t(spark, data_dir, "model_runs"), noise)

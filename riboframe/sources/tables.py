@@ -37,6 +37,15 @@ RUN_LOG_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("y_pred_test", T.DoubleType()),
         T.StructField("scored_at", T.TimestampType()),
     ]),
+    "te_replicates": T.StructType([
+        T.StructField("measure_id", T.LongType()),
+        T.StructField("Name", T.StringType()),
+        T.StructField("condition", T.StringType()),
+        T.StructField("state", T.StringType()),
+        T.StructField("replicate", T.IntegerType()),
+        T.StructField("log_te", T.DoubleType()),
+        T.StructField("measured_at", T.TimestampType()),
+    ]),
     "fold_fits": T.StructType([
         T.StructField("run_id", T.LongType()),
         T.StructField("fold", T.IntegerType()),

@@ -6,14 +6,14 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from riboframe.plans import audit_jobs, model_jobs, runlog_jobs, transcript_jobs
+from riboframe.plans import audit_jobs, model_jobs, preset_jobs, runlog_jobs, transcript_jobs
 from riboframe.plans.oracles import oracle_queries
 from riboframe.streaming import length_stream
 
 from .compare import same_rows
 
 TABLES = ["te_transcripts", "model_predictions", "model_runs", "fold_fits", "run_coefficients",
-          "search_trials", "tree_splits"]
+          "search_trials", "tree_splits", "te_replicates"]
 
 JOBS = {
     "null_counts": audit_jobs.null_counts_job,
@@ -43,6 +43,10 @@ JOBS = {
     "leaderboard": runlog_jobs.leaderboard_job,
     "run_timing_summary": runlog_jobs.run_timing_summary_job,
     "export_run_reports": runlog_jobs.export_run_reports_job,
+    "run_head_to_head": runlog_jobs.run_head_to_head_job,
+    "transcript_consensus": runlog_jobs.transcript_consensus_job,
+    "noise_ceiling": runlog_jobs.noise_ceiling_job,
+    "responder_profile": preset_jobs.responder_profile_job,
     "resolve_feature_sets": runlog_jobs.resolve_feature_sets_job,
     "ingest_transcripts": transcript_jobs.ingest_transcripts_job,
     "latest_transcripts": transcript_jobs.latest_transcripts_job,
