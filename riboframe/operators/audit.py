@@ -341,24 +341,3 @@ def approx_distinct_sequences(df: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.approx_count_distinct("Name", rsd).cast("double").alias("names_estimate"),
         F.approx_count_distinct("tx_sequence", rsd).cast("double").alias("sequences_estimate"))
-
-
-def table_key_parity(tables: list[tuple[str, DataFrame]], key: str = "Name") -> DataFrame:
-    """Distinct keys of each later table missing from / extra to the first table.
-
-    Tables without the key column are skipped.  Each comparison is a pair of
-    anti joins over distinct keys (shuffle joins; no side is assumed small).
-    """
-    first_name, first = tables[0]
-    ref = first.select(key).distinct()
-    parts = []
-    for name, df in tables[1:]:
-        if key not in df.columns:
-            continue
-        keys = df.select(key).distinct()
-        missing_keys = ref.join(keys, ref[key].eqNullSafe(keys[key]), "left_anti").count()
-        extra_keys = keys.join(ref, keys[key].eqNullSafe(ref[key]), "left_anti").count()
-        parts.append((first_name, name, missing_keys, extra_keys))
-    spark = first.sparkSession
-    return spark.createDataFrame(
-        parts, "reference string, table_name string, missing_keys bigint, extra_keys bigint")

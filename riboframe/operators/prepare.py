@@ -100,22 +100,6 @@ def infinities_to_null(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.withColumns({c: F.when(finite(F.col(c)), F.col(c)) for c in columns})
 
 
-def clean_matrix(df: DataFrame, features: list[str], targets: list[str],
-                 drop: str = "any") -> DataFrame:
-    """Infinite features become null, then rows are dropped.
-
-    ``drop="any"``: any null feature or target (the linear models);
-    ``drop="targets"``: only a null target (the benchmark);
-    ``drop=<target>``: only a null in that target (the tree experiments).
-    """
-    cleaned = infinities_to_null(df, features)
-    if drop == "any":
-        return cleaned.na.drop(subset=features + targets)
-    if drop == "targets":
-        return cleaned.na.drop(subset=targets)
-    return cleaned.na.drop(subset=[drop])
-
-
 def column_medians(df: DataFrame, columns: list[str]) -> DataFrame:
     """One row of exact medians of the finite values of ``columns`` (0.0 when a
     column has none)."""

@@ -69,10 +69,6 @@ def preset_features(name: str) -> list[str]:
     return _unique([c for g in PRESET_GROUPS[name] for c in GROUPS[g]])
 
 
-def known_preset(name: str) -> bool:
-    return name in PRESET_GROUPS or name in ALIASES
-
-
 def preset_rows() -> list[tuple[str, int, str]]:
     """(preset or alias, 1-based position, feature) for every known name."""
     rows = []

@@ -7,8 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riboframe.operators import audit, features as feat
-from riboframe.sources.tables import PROJECT_TABLES, read_raw_table, read_table
+from riboframe.operators import audit, features as feat, folding, table_audit
+from riboframe.session import fresh_output_path, write_and_reload
+from riboframe.sources.tables import PROJECT_TABLES, read_raw_table, read_table, read_written_tables
 
 
 def _sheet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +75,27 @@ def length_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_sequences_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.approx_distinct_sequences(_sheet(spark, data_dir))
+
+
+# Feature tables in the order in which they are merged.
+FEATURE_TABLES = {
+    "delta_g": folding.folding_energy,
+    "wobble": feat.wobble_composition,
+    "codon": feat.codon_aa_frequencies,
+    "dicodon": feat.dicodon_density,
+    "kozak": feat.kozak_onehot,
+    "nucleotide": feat.nucleotide_composition,
+    "kmer": feat.kmer_frequencies,
+    "lengths": feat.length_features,
+}
+
+
+def audit_feature_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the eight feature tables, then audit them as stored: size, nulls, repeated, missing and
+    extra Names, and colliding columns. Nulls, minimum and maximum of every column are written too."""
+    sheet, root = _sheet(spark, data_dir), fresh_output_path(spark, "feature_tables")
+    for name, family in FEATURE_TABLES.items():
+        family(sheet).write.parquet(f"{root}/{name}")
+    tables = read_written_tables(spark, {name: f"{root}/{name}" for name in FEATURE_TABLES})
+    profile = write_and_reload(table_audit.profile_tables(spark, tables), f"{root}/column_profile")
+    return table_audit.audit_tables(spark, tables, profile)

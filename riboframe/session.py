@@ -112,13 +112,6 @@ def write_and_reload(df: DataFrame, path: str, mode: str = "overwrite",
     return df.sparkSession.read.parquet(path)
 
 
-def env_path(name: str) -> str:
-    value = os.environ.get(name)
-    if not value:
-        raise RuntimeError(f"environment variable {name} is not set")
-    return value
-
-
 # ---------------------------------------------------------------- versioned tables
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -128,6 +121,11 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return fs.exists(hpath)
+
+
 def table_versions(spark: SparkSession, path: str) -> list[int]:
     """Committed versions of a versioned table folder (``path/v=<n>`` with a
     ``_SUCCESS`` marker), ascending."""

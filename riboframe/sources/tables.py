@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from riboframe.session import path_exists
 from riboframe.sources.transcripts import TRANSCRIPT_SCHEMA, read_transcripts
 
 RUN_LOG_SCHEMAS: dict[str, T.StructType] = {
@@ -116,30 +117,9 @@ def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
-                partition_by: list[str] | None = None) -> None:
-    """Write a table, overwriting; CSV gets a header row and no index."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if fmt == "csv":
-        writer.option("header", True).csv(path)
-    else:
-        writer.format(fmt).save(path)
-
-
-def read_feature_tables(spark: SparkSession, paths: dict[str, str], fmt: str = "parquet",
-                        missing: str = "error") -> dict[str, DataFrame]:
-    """Load named feature tables; ``missing="skip"`` leaves out absent paths."""
-    out: dict[str, DataFrame] = {}
-    for name, path in paths.items():
-        try:
-            if fmt == "csv":
-                out[name] = (spark.read.option("header", True)
-                             .option("inferSchema", True).csv(path))
-            else:
-                out[name] = spark.read.format(fmt).load(path)
-        except Exception:
-            if missing == "error":
-                raise
-    return out
+def read_written_tables(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame | None]:
+    """Written Parquet tables by name; None for a table that does not exist.
+
+    Only a missing folder counts as absent. A folder that cannot be read is an error.
+    """
+    return {name: spark.read.parquet(path) if path_exists(spark, path) else None for name, path in paths.items()}
