@@ -16,9 +16,9 @@ to serve all folds and all penalties at once.
   leave-one-out residuals need each row's leverage, so a second distributed
   pass computes ``h_i = 1/n + sum_j (z_i . q_j)^2 / (l_j + alpha)`` and sums
   ``(e_i / (1 - h_i))^2`` per training set and penalty.
-* Elastic net: covariance-update coordinate descent with warm starts along
-  each penalty path (Friedman, Hastie and Tibshirani, 2010).  Each
-  (target, L1 ratio, training set) path is one Spark task.
+* Elastic net: every penalty path is solved from the Gram matrix alone (see
+  ``operators.elastic_path``).  Each (target, L1 ratio, training set) path is
+  one Spark task.
 
 Features are shifted by their global means before the cross products are
 formed, which keeps the sums well conditioned.
@@ -285,41 +285,6 @@ def choose_alpha(sse: np.ndarray, sst: np.ndarray, alphas: np.ndarray) -> tuple[
 
 # ---------------------------------------------------------------- elastic net
 
-def enet_path(gram: np.ndarray, corr: np.ndarray, n: float, alphas: np.ndarray, l1_ratio: float,
-              tol: float = 1e-10, max_iter: int = 100_000,
-              w0: np.ndarray | None = None) -> np.ndarray:
-    """Coordinate descent for ``|y - Zw|^2/(2n) + a r |w|_1 + a (1 - r) |w|^2 / 2``
-    along a decreasing penalty path, warm-started.
-
-    ``gram`` = Z'Z and ``corr`` = Z'y on centered data.  Returns
-    ``[len(alphas), p]`` coefficients.
-    """
-    p = len(corr)
-    w = np.zeros(p) if w0 is None else w0.copy()
-    out = np.zeros((len(alphas), p))
-    diag = np.diag(gram)
-    grad = corr - gram @ w  # Z'(y - Zw)
-    for ai, a in enumerate(alphas):
-        l1 = a * l1_ratio * n
-        l2 = a * (1.0 - l1_ratio) * n
-        for _ in range(max_iter):
-            biggest = 0.0
-            for j in range(p):
-                if diag[j] <= 0.0:
-                    continue
-                old = w[j]
-                rho = grad[j] + diag[j] * old
-                new = np.sign(rho) * max(abs(rho) - l1, 0.0) / (diag[j] + l2)
-                if new != old:
-                    grad -= gram[:, j] * (new - old)
-                    w[j] = new
-                    biggest = max(biggest, abs(new - old))
-            if biggest <= tol * max(1.0, np.max(np.abs(w))):
-                break
-        out[ai] = w
-    return out
-
-
 def enet_alpha_grid(cxy: np.ndarray, n: float, l1_ratio: float, n_alphas: int = 100,
                     eps: float = 1e-3) -> np.ndarray:
     """Decreasing log grid from ``max|Z'(y - mean y)| / (n r)`` to ``eps`` times that."""

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from riboframe.functions.stats import regression_aggregates
 from riboframe.operators import linear as L
+from riboframe.operators.elastic_path import elastic_path
 from riboframe.session import broadcast_payload, broadcast_value
 
 PRED_SCHEMA = T.StructType([
@@ -164,7 +165,7 @@ def _enet_search_rows(task: dict) -> list[dict]:
     gram, corr, mean_x, scale = L.standardized_system(train, task.get("scale_from"),
                                                       task["standardize"])
     grid = task["grid"]
-    path = L.enet_path(gram, corr[:, j], train.n, grid, r, tol=1e-8)
+    path = elastic_path(gram, corr[:, j], train.n, grid, r)
     out = []
     for ai, a in enumerate(grid):
         w = path[ai]
@@ -183,8 +184,7 @@ def _enet_refit_rows(task: dict) -> list[dict]:
     train = task["train"]
     j = task["j"]
     gram, corr, mean_x, scale = L.standardized_system(train, None, task["standardize"])
-    w = L.enet_path(gram, corr[:, j], train.n, np.array([task["alpha"]]), task["ratio"],
-                    tol=1e-12)[0]
+    w = elastic_path(gram, corr[:, j], train.n, np.array([task["alpha"]]), task["ratio"])[0]
     return [{"key": task["key"], "j": j, "coef": w.tolist(), "mean_x": mean_x.tolist(),
              "scale": scale.tolist(), "intercept": float(train.mean_y[j]),
              "alpha": float(task["alpha"]), "ratio": float(task["ratio"])}]

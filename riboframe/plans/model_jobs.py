@@ -114,27 +114,6 @@ def ridge_cross_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.ridge_cross_validation(folded, BASIC_FEATURES, LOGFC_TARGETS)
 
 
-def elastic_net_cross_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nested cross-validation of the elastic net for the presets the basic
-    matrix carries (``basic`` and ``basic_no5``) and both targets; the
-    per-fold coefficients are written next to the metrics."""
-    from riboframe.operators import models, presets
-    folded = _folded_matrix(spark, data_dir)
-    nested = write_and_reload(
-        split.assign_folds(folded, k=5, seed=42, salt="inner", out="inner_fold"),
-        scratch_table_path(spark, "basic_nested_folds"))
-    metrics, coefs = [], []
-    for preset in ("basic", "basic_no5"):
-        feats = presets.preset_features(preset)
-        m, c = models.elastic_net_nested_cv(nested, feats, LOGFC_TARGETS, preset)
-        metrics.append(m)
-        coefs.append(c)
-    all_metrics = metrics[0].unionByName(metrics[1])
-    write_and_reload(coefs[0].unionByName(coefs[1]),
-                     fresh_output_path(spark, "models/elastic_net_cv_coefficients"))
-    return write_and_reload(all_metrics, fresh_output_path(spark, "models/elastic_net_cv_metrics"))
-
-
 def predict_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leave-one-out-tuned ridge fitted on the 80 percent training rows of the
     cleaned basic matrix, scoring the 20 percent hold-out: Name, target,

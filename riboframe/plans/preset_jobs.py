@@ -3,6 +3,8 @@ and features that repeat one another. All read one packed table of the cleaned s
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,7 +15,8 @@ from riboframe.functions.stats import regression_aggregates
 from riboframe.operators import features as feat
 from riboframe.operators import split
 from riboframe.operators.ingest import latest_transcripts, validity
-from riboframe.operators.packed import FEATURES, matrix, packed_features, positions
+from riboframe.operators.models import elastic_net_nested_cv
+from riboframe.operators.packed import FEATURES, POSITION, matrix, packed_features, positions
 from riboframe.operators.prepare import LOGFC_TARGETS, basic_lengths, clean_rows, target_columns
 from riboframe.operators.preset_ridge import RidgeModel, fit_ridge, held_out_predictions
 from riboframe.operators.presets import preset_features
@@ -24,6 +27,7 @@ from riboframe.sources.tables import read_table
 from riboframe.sources.transcripts import TRANSCRIPT_COLUMNS, with_region_bounds
 
 LINEAR_PRESETS = ["basic", "basic_no5", "elongation", "elongation_dicodon", "morefreq", "full"]
+NARROW_PRESETS = LINEAR_PRESETS[:4]
 FOLDS = 5
 ENERGIES = ("min_dg_5p60", "min_dg_startCentered60")
 
@@ -88,6 +92,28 @@ def ridge_preset_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "sd_pearson", "mean_rmse", "sd_rmse", "mean_alpha", "min_alpha", "max_alpha", "null_rmse", reduction.alias("reduction_pct"))
 
 
+def elastic_net_cross_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nested cross-validation of the elastic net on every preset without word frequencies.
+
+    Folds are those of the ridge report; inside each, five further folds choose the penalty and the
+    L1 ratio. The coefficients of every fold are written next to the metrics.
+    """
+    presets = {p: preset_features(p) for p in NARROW_PRESETS}
+    columns = [F.col("features")[POSITION[f]].alias(f) for f in dict.fromkeys(f for fs in presets.values() for f in fs)]
+    rows = packed_matrix(spark, data_dir).select("Name", "fold", *LOGFC_TARGETS, *columns)
+    nested = write_and_reload(split.assign_folds(rows, k=FOLDS, seed=42, salt="inner", out="inner_fold"),
+                              scratch_table_path(spark, "nested_folds"))
+    metrics, coefficients = [], []
+    for preset, features in presets.items():
+        # Written first: plans of many columns known to be non-null take very long to optimise.
+        complete = write_and_reload(nested.dropna(subset=features), scratch_table_path(spark, "complete_rows"))
+        found = elastic_net_nested_cv(complete, features, LOGFC_TARGETS, preset)
+        metrics.append(found[0])
+        coefficients.append(found[1])
+    write_and_reload(reduce(DataFrame.unionByName, coefficients), fresh_output_path(spark, "models/elastic_net_cv_coefficients"))
+    return write_and_reload(reduce(DataFrame.unionByName, metrics), fresh_output_path(spark, "models/elastic_net_cv_metrics"))
+
+
 def part_of(feature: str) -> str:
     """The kind of feature that a prediction's parts are summed by."""
     if feature.startswith(("codon_", "aa_")):

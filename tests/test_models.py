@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riboframe.operators import linear as L
 from riboframe.operators import models, split
+from riboframe.operators.elastic_path import elastic_path, violation
 
 FEATURES = ["f0", "f1", "f2", "f3"]
 TARGETS = ["y0", "y1"]
@@ -113,12 +114,35 @@ def test_elastic_net_single_feature_soft_threshold():
     y = 0.7 * z + rng.normal(scale=0.2, size=50)
     zc, yc = z - z.mean(), y - y.mean()
     alpha, n = 0.05, 50
-    w = L.enet_path(np.array([[zc @ zc]]), np.array([zc @ yc]), n, np.array([alpha]), 1.0,
-                    tol=1e-14)[0, 0]
+    w = elastic_path(np.array([[zc @ zc]]), np.array([zc @ yc]), n, np.array([alpha]), 1.0)[0, 0]
     want = np.sign(zc @ yc) * max(abs(zc @ yc) / n - alpha, 0) / (zc @ zc / n)
     assert w == pytest.approx(want, rel=1e-10)
 
 
+@pytest.mark.parametrize("ratio", [0.1, 0.7, 1.0])
+def test_elastic_path_is_optimal_on_wide_collinear_features(ratio):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(40, 90))
+    x[:, 10] = x[:, 11]                      # a copy
+    x[:, 20] = -x[:, 21:24].sum(1)           # shares that sum to a constant
+    x[:, 30] = 0.0
+    y = x[:, :5].sum(1) + rng.normal(size=40)
+    z = (x - x.mean(0)) / np.where(np.ptp(x, axis=0) > 0, x.std(0), 1)
+    gram, corr = z.T @ z, z.T @ (y - y.mean())
+    grid = L.enet_alpha_grid(corr, 40, ratio)
+    path = elastic_path(gram, corr, 40, grid, ratio)
+    assert np.abs(path[0]).max() < 1e-12 and len(np.flatnonzero(path[-1])) > 20 and not path[:, 30].any()
+    for alpha, w in zip(grid, path):
+        assert violation(gram, corr, w, alpha * ratio * 40, alpha * (1 - ratio) * 40) < 1e-6 * np.abs(corr).max()
+
+
+def test_elastic_net_of_a_constant_target(spark):
+    rows = [(str(i), float(i % 7), float(i * i % 11), 2.5, float(i)) for i in range(40)]
+    df = spark.createDataFrame(rows, "Name string, f0 double, f1 double, y0 double, y1 double")
+    got = models.elastic_net_table(df, ["f0", "f1"], TARGETS).where("target = 'y0'").collect()
+    assert len(got) == 2 and all(abs(r["coef"]) < 1e-12 and r["intercept"] == pytest.approx(2.5) for r in got)
+
+
 def test_folds_are_balanced_and_stable(design, spark):
     df, pdf = design
     a = {r["Name"]: r["fold"] for r in split.assign_folds(df.drop("fold")).collect()}
