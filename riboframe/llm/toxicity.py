@@ -41,19 +41,6 @@ def sentence_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return features, sentences, np.searchsorted(sentences, words.first), words
 
 
-def _collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
-        features, sentences, first, words = sentence_features(batch.column("text"))
-        rows = []
-        for i, label in enumerate(batch.column("label").to_pylist()):
-            low, high = words.first[i], words.first[i + 1]
-            rows.append((label, features[low:high].tobytes(), (sentences[first[i]:first[i + 1]] - low).astype(np.int32).tobytes()))
-        columns = zip(*rows, strict=True) if rows else ([], [], [])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, (pa.float64(), pa.binary(), pa.binary()), strict=True)],
-            ["label", "features", "sentences"])
-
-
 def harmless(logits: np.ndarray, bias: float, row: np.ndarray, rows: int) -> np.ndarray:
     """Logarithm of the probability that a document is harmless, from the logits of its sentences."""
     base = np.logaddexp(0.0, bias)
@@ -115,38 +102,53 @@ def fit(features: np.ndarray, sentences: np.ndarray, first: np.ndarray, labels:
     return out
 
 
+def _fit_sample(most_words: int):
+    """Fit on the rows of one partition, and return the weights as one row."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        features, sentences, first, labels, total, parts = [], [], [0], [], 0, 0
+        for batch in slices(batches, "text"):
+            found, begins, begin_of, words = sentence_features(batch.column("text"))
+            for i, label in enumerate(batch.column("label").to_pylist()):
+                low, high = words.first[i], words.first[i + 1]
+                if low == high or total + high - low > most_words:
+                    continue
+                own = begins[begin_of[i]:begin_of[i + 1]]
+                features.append(found[low:high].copy())
+                sentences.append(own - low + total)
+                total, parts = total + high - low, parts + len(own)
+                first.append(parts)
+                labels.append(label)
+        labels = np.array(labels)
+        if len(labels) and labels.min() < labels.max():
+            weights = fit(np.concatenate(features), np.concatenate(sentences), np.array(first), labels)
+        else:
+            weights = np.zeros(BUCKETS + 1, np.float32)
+            weights[-1] = 4.0 if len(labels) and labels[0] > 0 else -4.0
+        yield pa.RecordBatch.from_pydict({"weights": [weights.tobytes()]})
+
+    return run
+
+
 def fit_toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  label_col: str = "toxic", most_rows: int = FIT_ROWS, most_words: int = FIT_WORDS) -> np.ndarray:
-    """Fit sentence weights on at most ``most_rows`` labelled documents.
+    """Fit sentence weights on at most ``most_rows`` labelled documents with ``most_words`` words in all.
 
-    The documents are chosen by a hash of their id; documents are left out of
-    the fit once ``most_words`` words are reached, which bounds the driver's
-    memory. Null labels, ids and texts are not used. Without a positive or a
-    negative example the weights are zero and the bias is the base rate's.
+    One task fits this bounded sample. Documents are chosen and ordered by a hash of their id;
+    one that would exceed the words is left out, so the model does not depend on how the table is
+    stored. Of repeated labels the higher counts; repeated documents are all used. Null labels, ids
+    and texts are not used. Without a positive or a negative example the weights are zero and
+    the bias is the base rate's.
     """
     chosen = (labelled.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
               .groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("double").alias("label"))
               .orderBy(F.xxhash64("id"), "id").limit(most_rows))
     source = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = source.join(F.broadcast(chosen), "id").select("label", "text").mapInArrow(
-        _collect, "label double, features binary, sentences binary")
-    features, sentences, first, labels, words, parts = [], [], [0], [], 0, 0
-    for row in found.toLocalIterator():
-        own = np.frombuffer(row.features, np.int32).reshape(-1, len(PREFIXES))
-        if not len(own) or words + len(own) > most_words:
-            continue
-        begins = np.frombuffer(row.sentences, np.int32)
-        features.append(own)
-        sentences.append(begins + words)
-        words, parts = words + len(own), parts + len(begins)
-        first.append(parts)
-        labels.append(row.label)
-    labels = np.array(labels)
-    if not len(labels) or labels.min() == labels.max():
-        weights = np.zeros(BUCKETS + 1, np.float32)
-        weights[-1] = 4.0 if len(labels) and labels[0] > 0 else -4.0
-        return weights
-    return fit(np.concatenate(features), np.concatenate(sentences), np.array(first), labels)
+    sample = source.join(F.broadcast(chosen), "id").repartition(1).sortWithinPartitions(F.xxhash64("id"), "id", "text")
+    fitted = sample.select("label", "text").mapInArrow(_fit_sample(most_words), "weights binary").first()
+    if fitted is None:
+        return np.append(np.zeros(BUCKETS, np.float32), np.float32(-4.0))
+    return np.frombuffer(fitted["weights"], np.float32)
 
 
 def _score(model, least: float):
