@@ -24,6 +24,7 @@ BUCKETS = 1 << 20
 FIT_ROWS = 8000
 FIT_WORDS = 8_000_000
 PREFIXES = (None, 4, 5)  # whole words and their first bytes, for inflected forms
+Document = tuple[np.ndarray, np.ndarray]  # buckets of each word, first word of each sentence
 NO_LETTERS = bytes(b for b in range(128) if not chr(b).isalnum())
 
 
@@ -47,45 +48,53 @@ def harmless(logits: np.ndarray, bias: float, row: np.ndarray, rows: int) -> np.
     return -base - np.bincount(row, np.maximum(np.logaddexp(0.0, logits) - base, 0), rows)
 
 
-def telling(features: np.ndarray, row: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def telling(documents: list[Document], labels: np.ndarray) -> np.ndarray:
     """Buckets that occur in more toxic documents than chance would have it.
 
     The bound on the divergence from the base rate allows for the number of
     buckets, so that hardly any bucket passes by chance.
     """
     base = labels.mean()
-    documents, toxic = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    for k in range(features.shape[1]):
-        pairs = np.unique(features[:, k].astype(np.int64) * len(labels) + row)
-        documents += np.bincount(pairs // len(labels), minlength=BUCKETS)
-        toxic += np.bincount(pairs // len(labels), labels[pairs % len(labels)], BUCKETS)
-    share = toxic / np.maximum(documents, 1)
+    counts, toxic = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for (features, _), label in zip(documents, labels):
+        for column in features.T:
+            seen = np.unique(column)
+            counts[seen] += 1
+            toxic[seen] += label
+    share = toxic / np.maximum(counts, 1)
     with np.errstate(divide="ignore", invalid="ignore"):
         divergence = (np.nan_to_num(share * np.log(share / base))
                       + np.nan_to_num((1 - share) * np.log((1 - share) / (1 - base))))
-    return np.flatnonzero((share > base) & (documents * divergence >= np.log(max(2, np.count_nonzero(documents)))))
+    return np.flatnonzero((share > base) & (counts * divergence >= np.log(max(2, np.count_nonzero(counts)))))
 
 
-def fit(features: np.ndarray, sentences: np.ndarray, first: np.ndarray, labels: np.ndarray, epochs: int = 200,
-        rate: float = 0.3) -> np.ndarray:
+def fit(documents: list[Document], labels: np.ndarray, epochs: int = 200, rate: float = 0.3) -> np.ndarray:
     """Weights of all buckets, and the bias as the last entry.
 
     Buckets without a significant link to the labels stay at zero: they would
-    only memorise the sample.
+    only memorise the sample. Most words hold no other, so ``documents`` are let go
+    one by one as their telling words are noted.
     """
-    sentence = np.repeat(np.arange(len(sentences)), np.diff(np.append(sentences, len(features))))
-    row = np.repeat(np.arange(len(labels)), np.diff(first))
-    known = telling(features, row[sentence], labels)
+    known = telling(documents, labels)
     place = np.full(BUCKETS, -1, np.int32)
     place[known] = np.arange(len(known))
-    columns = place[features]
-    word, k = np.nonzero(columns >= 0)
-    at, column = sentence[word], columns[word, k]
+    rows = len(documents)
+    row = np.repeat(np.arange(rows), [len(sentences) for _, sentences in documents])
+    places, columns, passed = [], [], 0
+    for i in range(rows):
+        features, sentences = documents[i]
+        documents[i] = None
+        found = place[features]
+        word, k = np.nonzero(found >= 0)
+        places.append(np.searchsorted(sentences, word, "right") - 1 + passed)
+        columns.append(found[word, k])
+        passed += len(sentences)
+    at, column = np.concatenate(places), np.concatenate(columns)
     weights, bias = np.zeros(len(known)), -7.0
     total, bias_total = np.full(len(known), 1e-8), 1e-8
     for _ in range(epochs):
-        logits = bias + np.bincount(at, weights[column], len(sentences))
-        none = harmless(logits, bias, row, len(labels))
+        logits = bias + np.bincount(at, weights[column], len(row))
+        none = harmless(logits, bias, row, rows)
         odds = np.exp(none) / np.maximum(-np.expm1(none), 1e-12)
         gain = np.where(labels > 0, odds, -1.0)
         base = 1 / (1 + np.exp(-bias))
@@ -106,22 +115,18 @@ def _fit_sample(most_words: int):
     """Fit on the rows of one partition, and return the weights as one row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        features, sentences, first, labels, total, parts = [], [], [0], [], 0, 0
-        for batch in slices(batches, "text"):
-            found, begins, begin_of, words = sentence_features(batch.column("text"))
+        documents, labels, total = [], [], 0
+        for batch in slices(batches, "text", 1 << 20):
+            features, sentences, first, words = sentence_features(batch.column("text"))
             for i, label in enumerate(batch.column("label").to_pylist()):
                 low, high = words.first[i], words.first[i + 1]
-                if low == high or total + high - low > most_words:
-                    continue
-                own = begins[begin_of[i]:begin_of[i + 1]]
-                features.append(found[low:high].copy())
-                sentences.append(own - low + total)
-                total, parts = total + high - low, parts + len(own)
-                first.append(parts)
-                labels.append(label)
+                if low < high and total + high - low <= most_words:
+                    documents.append((features[low:high].copy(), sentences[first[i]:first[i + 1]] - low))
+                    labels.append(label)
+                    total += high - low
         labels = np.array(labels)
         if len(labels) and labels.min() < labels.max():
-            weights = fit(np.concatenate(features), np.concatenate(sentences), np.array(first), labels)
+            weights = fit(documents, labels)
         else:
             weights = np.zeros(BUCKETS + 1, np.float32)
             weights[-1] = 4.0 if len(labels) and labels[0] > 0 else -4.0
