@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riboframe.operators import presets, run_comparison, runlogs
+from riboframe.plans.transcript_jobs import source_tag
 from riboframe.session import fresh_output_path, output_path, write_and_reload
 from riboframe.sources.tables import read_table
 
@@ -35,7 +36,7 @@ def latest_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapsed predictions, written partitioned by run (runs present are replaced)."""
     predictions = _t(spark, data_dir, "model_predictions")
     latest = runlogs.latest_predictions(predictions)
-    path = output_path(spark, "latest_predictions")
+    path = output_path(spark, f"latest_predictions-{source_tag(data_dir)}")
     _write_by_run(latest, path, ["run_id"])
     runs = predictions.select("run_id").distinct()
     written = spark.read.schema(latest.schema).parquet(path).join(runs, "run_id", "left_semi")
@@ -113,7 +114,7 @@ def resolve_feature_sets_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_run_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per finished boosted-tree run, a report folder under
-    ``<out>/run_reports/feature_subset=<set>/target_col=<target>/run_id=<id>/``
+    ``<out>/run_reports-<source>/feature_subset=<set>/target_col=<target>/run_id=<id>/``
     holding ``artifact=predictions``, ``artifact=search``,
     ``artifact=importance`` and ``artifact=summary`` as JSON lines.
 
@@ -143,7 +144,7 @@ def export_run_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
                    "feature_subset", "target_col", "run_id", F.lit("summary").alias("artifact"),
                    F.to_json(F.struct(*[F.col(c) for c in summaries.columns
                                         if c != "feature_subset"])).alias("value"))))
-    path = output_path(spark, "run_reports")
+    path = output_path(spark, f"run_reports-{source_tag(data_dir)}")
     _write_by_run(reports, path, ["feature_subset", "target_col", "run_id", "artifact"], "text")
     return summaries.drop("feature_subset")
 

@@ -64,9 +64,10 @@ def latest_transcripts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incomplete_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows the extractors' validation would drop, with the reasons; logs their number."""
+    """Rows the extractors' validation would drop, with the reasons. Their number is logged as a
+    warning, so that it shows without any logging set-up."""
     found = audit.incomplete_rows(transcripts(spark, data_dir))
-    LOG.info("%d incomplete rows", found.count())
+    LOG.warning("%d incomplete rows", found.count())
     return found
 
 

@@ -169,7 +169,7 @@ def test_feature_matrix_matches_families(spark, sample_dir):
 
 def test_export_run_reports_round_trip(spark, sample_dir):
     summaries = runlog_jobs.export_run_reports_job(spark, sample_dir).collect()
-    root = output_path(spark, "run_reports")
+    root = output_path(spark, f"run_reports-{transcript_jobs.source_tag(sample_dir)}")
     assert summaries
     for s in summaries:
         folders = glob.glob(f"{root}/feature_subset=*/target_col={s['target_col']}/run_id={s['run_id']}")
@@ -185,22 +185,29 @@ def test_export_run_reports_round_trip(spark, sample_dir):
 
 
 def test_report_of_a_run_replaces_all_its_artifacts(spark, sample_dir):
-    tables = ("model_runs", "model_predictions", "search_trials", "tree_splits")
-    run = runlog_jobs.export_run_reports_job(spark, sample_dir).filter("n_test > 0").first()["run_id"]
+    run = runlog_jobs.rank_candidates_job(spark, sample_dir).first()["run_id"]
     folder = tempfile.mkdtemp(prefix="runs-")
-    for name in tables:
-        rows = spark.read.parquet(f"{sample_dir}/{name}.parquet").filter(f"run_id = {run}")
-        if name == "model_predictions":
-            rows = rows.filter("false")
-        rows.write.parquet(f"{folder}/{name}.parquet")
+    for name in ("model_runs", "model_predictions", "search_trials", "tree_splits"):
+        spark.read.parquet(f"{sample_dir}/{name}.parquet").filter(f"run_id = {run}").write.parquet(f"{folder}/{name}.parquet")
+    reports = f"{output_path(spark, 'run_reports-' + transcript_jobs.source_tag(folder))}/*/*/run_id={run}"
+    schema = "Name string, run_id long"
+    before = runlog_jobs.export_run_reports_job(spark, folder).collect()
+    assert spark.read.schema(schema).json(f"{reports}/artifact=predictions").count() >= before[0]["n_test"] > 0
+    empty = spark.read.parquet(f"{sample_dir}/model_predictions.parquet").filter("false")
+    empty.write.mode("overwrite").parquet(f"{folder}/model_predictions.parquet")
     again = runlog_jobs.export_run_reports_job(spark, folder).collect()
     assert [r["n_test"] for r in again] == [0]
-    reports = f"{output_path(spark, 'run_reports')}/*/*/run_id={run}"
-    schema = "Name string, run_id long"
     assert spark.read.schema(schema).json(f"{reports}/artifact=predictions").count() == 0
     assert spark.read.schema(schema).json(f"{reports}/artifact=summary").count() == 1
 
 
+def test_sources_with_equal_run_ids_keep_their_own_tables(spark, sample_dir, odd_dir):
+    first = runlog_jobs.latest_predictions_job(spark, sample_dir)
+    rows = first.count()
+    runlog_jobs.latest_predictions_job(spark, odd_dir).count()
+    assert first.count() == rows
+
+
 def test_leaderboard_is_written_sorted(spark, sample_dir):
     board = runlog_jobs.leaderboard_job(spark, sample_dir).collect()
     keys = [(r["target_col"], -(r["test_r2"] if r["test_r2"] is not None else -1e300))
