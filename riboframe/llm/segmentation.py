@@ -26,7 +26,7 @@ from riboframe.llm.tables import with_fields
 from riboframe.llm.words import mix, slices
 
 SPACE = "▁"
-SLICE = 16 << 20  # most entries of a lattice: bytes of text times bytes of the longest piece
+SLICE = 4 << 20  # most entries of a lattice: bytes of text times bytes of the longest piece
 SLOTS = 18
 BASE = np.uint64(0xD1342543DE82EF95)
 
