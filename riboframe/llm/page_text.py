@@ -1,65 +1,100 @@
 """Main text of web pages by template deduction.
 
-Pages of one host share a template. Element paths that occur equally often in
-every page of the host form an equivalence class. Classes that occur once in
-most pages are the template; nested by their paths they leave slots, and the
-slot that holds the text that differs from page to page is the article. A class
-is recognised by a fingerprint of its occurrence vector, which is combined before
-the shuffle, so no page list is ever gathered and a very large host costs no more.
+Pages of one host share a template. Elements and texts that occur in exactly the
+same pages of the host, once in each, form an equivalence class. A class that
+holds an element and texts inside it is template: wherever that element stands,
+it says the same. What no such class covers are the slots, which differ from page
+to page, and their text is the main text. Where a page marks its article as such,
+the article is taken whole, and classes decide about menus and notices inside it.
+
+An occurrence vector is kept as a sum of page hashes, combined before the
+shuffle, so no list of pages is ever gathered.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from hashlib import blake2b
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riboframe.llm.tables import saved, with_fields
 from riboframe.llm.words import slices
 
-MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+>|[^>]*(?:>|\Z))""", re.DOTALL)
-MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+# Elements of kind "never" and "comments" are left out with everything inside.
+LEFT_OUT = ("never", "comments")
+# A quote opens an attribute value only right after the equals sign.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|"""
+                    r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+(?:>|\Z))""", re.DOTALL)
+MARKS = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "xmp", "noembed", "noframes"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins",
           "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
           "time", "tt", "u", "var", "wbr", "img"}
-CONTAINERS = {"body", "main", "article", "section", "div", "td"}
-NAMED = re.compile(r"/(?:article|main)(?:[./]|$)")
-# Elements, and words in class, id and role, that mark what is not the article.
-# Forms and marked elements may also be wrapped around it.
+NAMED = {"article", "main"}
+# Elements that are never part of the article.
 ASIDE = {"nav", "footer", "aside", "button", "select", "menu", "dialog", "object", "canvas", "head"}
-ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs",
-               "comment", "comments", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "masthead", "menu",
-               "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "popup", "promo", "related",
-               "replies", "respond", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
+# Names in class, id and role. Comments never count as article; the second group
+# does only as a wrapper around it; the third also if its text is the page's own.
+COMMENTS = {"comment", "comments", "disqus", "replies", "respond"}
+ADDED = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "breadcrumb", "breadcrumbs", "consent", "contentinfo",
+         "cookie", "cookies", "footer", "masthead", "modal", "navbar", "navigation", "newsletter", "popup", "promo", "sharing",
+         "sidebar", "sponsor", "sponsored", "subscribe"}
+DOUBTFUL = {"banner", "menu", "nav", "notice", "notices", "related", "share", "social", "widget"}
+# Words that may stand beside those in one name, as in "comment-list".
+NEUTRAL = {"", "area", "bar", "block", "body", "bottom", "box", "buttons", "container", "content", "form", "icons", "inner", "item",
+           "left", "links", "list", "main", "outer", "panel", "posts", "right", "section", "site", "text", "thread", "top", "wrap",
+           "wrapper"}
+
+MIN_PAGES = 3
+LEAST_SHARE = 0.1
+SALTS = 16
+
+
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def _kind(marks: str) -> str:
+    """What the names of an element say: ``comments``, ``added``, ``doubtful`` or nothing."""
+    found = ""
+    for name in marks.split():
+        words = set(re.split(r"[^a-z]+", name)) - NEUTRAL
+        if words and words <= COMMENTS:
+            return "comments"
+        if words and words <= COMMENTS | ADDED | DOUBTFUL:
+            found = "doubtful" if words <= DOUBTFUL and found != "added" else "added"
+    return found
 
 
 class Page:
-    """The text blocks of a page, each with the elements around it."""
+    """The text blocks of a page and the elements around them.
+
+    ``elements`` holds (parent, tag, token, kind), parents first; ``blocks``
+    holds (element, text, letters outside links, token). The token of an element
+    stands for its path, that of a block for its text in that place.
+    """
 
-    def __init__(self, source: str):
-        blocks: list[tuple[tuple[str, ...], str, tuple[int, ...], int]] = []  # paths, text, asides, letters outside links
-        containers: list[tuple[str, tuple[int, ...]]] = []
-        wrappers = [""]  # paths of the asides that may hold the article; number 0 stands for all others
-        stack: list[tuple[str, str, tuple[int, ...]]] = []  # tag, path, numbers of the asides around it
+    def __init__(self, source: str, unclosed: bool = False):
+        self.elements: list[tuple[int, str, int, str]] = [(-1, "", 0, "")]
+        self.blocks: list[tuple[int, str, int, int]] = []
+        stack = [0]
         pieces: list[str] = []
-        article = linked = False
-        links = 0
+        linked, links = False, 0
 
         def close_block():
             nonlocal linked, links
             text = " ".join(html.unescape("".join(pieces)).split())
             pieces.clear()
-            if text and not (stack and 0 in stack[-1][2]):
-                blocks.append((tuple(path for _, path, _ in stack), text, stack[-1][2] if stack else (), max(len(text) - links, 0)))
+            if text and self.elements[stack[-1]][3] not in LEFT_OUT:
+                token = _hash(f"{self.elements[stack[-1]][2]}:{text}")
+                self.blocks.append((stack[-1], text, max(len(text) - links, 0), token))
             linked, links = False, 0
 
         at = 0
@@ -74,157 +109,160 @@ class Page:
             if tag == "a":
                 linked = not found[1] and "href" in found[3].lower()
             if found[1]:
-                if tag not in INLINE:
+                depth = next((i for i in range(len(stack) - 1, 0, -1) if self.elements[stack[i]][1] == tag), None)
+                if tag not in INLINE or depth is not None:
                     close_block()
-                depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
                 if depth is not None:
                     del stack[depth:]
                 continue
             if tag == "br":
                 pieces.append(" ")
                 continue
-            if tag in INLINE and tag not in VOID and not MARKS.search(found[3]):
-                continue
             if tag in RAW:
                 end = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.IGNORECASE).search(source, at)
                 at = end.end() if end else len(source)
                 continue
-            if tag not in INLINE:
-                close_block()
+            marks = " ".join("".join(m) for m in MARKS.findall(found[3])).lower()
+            kind = _kind(marks) if marks else ""
+            if tag in INLINE and (tag in VOID or not kind and self.elements[stack[-1]][1] not in INLINE):
+                continue
+            close_block()
             if tag in VOID:
                 continue
-            if tag in ("article", "main") and not article:
-                article = True  # whatever was left open before the article does not hold it
-                while stack and stack[-1][2]:
+            while unclosed and tag in NAMED and self.elements[stack[-1]][3] == "never":
+                stack.pop()
+            for open_tag in {"p", tag} if tag in ("li", "tr", "td", "dt", "dd", "option") else {"p"}:
+                if tag not in INLINE and self.elements[stack[-1]][1] == open_tag:
                     stack.pop()
-            if tag not in INLINE:
-                for open_tag in ("p", tag if tag in ("li", "tr", "td", "dt", "dd", "option") else "p"):
-                    if stack and stack[-1][0] == open_tag:
-                        stack.pop()
-            marks = " ".join("".join(m) for m in MARKS.findall(found[3])).lower()
-            never = tag in ASIDE or (tag == "header" and not any(t in ("article", "main") for t, _, _ in stack))
-            aside = never or tag == "form" or not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", marks))
-            if aside and tag in INLINE:
-                close_block()
-            parent = stack[-1] if stack else ("", "", ())
-            path = f"{parent[1]}/{tag}" + (f".{marks}" if marks and not re.search(r"\d", marks) else "")
-            around = parent[2]
+            parent = self.elements[stack[-1]]
             if tag in ("html", "body"):
-                around = ()
-            elif never:
-                around = (0,)
-            elif aside and 0 not in around:
-                around = (*around, len(wrappers))
-                wrappers.append(path)
-            stack.append((tag, path, around))
-            if tag in CONTAINERS and 0 not in around:
-                containers.append((path, around))
+                kind = ""
+            elif parent[3] in LEFT_OUT:
+                kind = parent[3]
+            elif kind != "comments" and (tag in ASIDE or (
+                    tag == "header" and not any(self.elements[i][1] in NAMED for i in stack))):
+                kind = "never"
+            elif tag == "form" and kind != "comments":
+                kind = "added"
+            name = marks if marks and not re.search(r"\d", marks) else ""
+            self.elements.append((stack[-1], tag, _hash(f"{parent[2]}/{tag}.{name}"), kind))
+            stack.append(len(self.elements) - 1)
         pieces.append(source[at:])
         close_block()
-        kept = self._wrappers(blocks, wrappers) if len(wrappers) > 1 else set()
-        self.blocks = [(paths, text) for paths, text, around, _ in blocks if kept.issuperset(around)]
-        self.seen: dict[str, int] = defaultdict(int)
-        for path, around in containers:
-            if kept.issuperset(around):
-                self.seen[path] += 1
-
-    @staticmethod
-    def _wrappers(blocks: list[tuple[tuple[str, ...], str, tuple[int, ...], int]], wrappers: list[str]) -> set[int]:
-        """The marked elements that hold most of the running text, and so the article.
-
-        Where an article element has text of its own, only an element inside it
-        with nearly all its text counts: long comments are not the article.
-        """
-        named = any(not around and paths and NAMED.search(paths[-1]) for paths, _, around, _ in blocks)
-        total, letters = 0, [0] * len(wrappers)
-        for paths, _, around, size in blocks:
-            if not named or (paths and NAMED.search(paths[-1])):
-                total += size
-                for number in around:
-                    letters[number] += size
-        least = total * (0.9 if named else 0.5)
-        return {k for k in range(1, len(wrappers)) if letters[k] > least and (not named or NAMED.search(wrappers[k]))}
-
-    def text(self, slot: str | None) -> str:
-        """The text inside ``slot``; of the whole page if it has no such element."""
-        inside = [text for paths, text in self.blocks if slot in paths] if slot in self.seen else []
-        return " ".join(inside or [text for _, text in self.blocks])
+        # An article found only inside menus and the like means that one of them was left open.
+        named = {kind for _, tag, _, kind in self.elements if tag in NAMED}
+        if not unclosed and "never" in named and named.issubset(LEFT_OUT):
+            self.__init__(source, unclosed=True)
 
+    def _within(self, roots: set[int]) -> list[bool]:
+        """For every element, whether it is one of ``roots`` or inside one."""
+        inside: list[bool] = []
+        for i, (parent, *_) in enumerate(self.elements):
+            inside.append(i in roots or (parent >= 0 and inside[parent]))
+        return inside
 
-def _hash(text: str) -> int:
-    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+    def _template_blocks(self, classes: dict[int, int]) -> list[bool]:
+        """For every block, whether an element around it is of its class."""
+        around: list[frozenset[int]] = []
+        for parent, _, token, _ in self.elements:
+            outer = around[parent] if parent >= 0 else frozenset()
+            own = classes.get(token)
+            around.append(outer if own is None or own in outer else outer | {own})
+        return [token in classes and classes[token] in around[element] for element, _, _, token in self.blocks]
+
+    def _letters(self, sizes: list[int]) -> list[int]:
+        """Sums of ``sizes``, one a block, over everything inside each element."""
+        total = [0] * len(self.elements)
+        for (element, *_), size in zip(self.blocks, sizes, strict=True):
+            total[element] += size
+        for i in range(len(total) - 1, 0, -1):
+            total[self.elements[i][0]] += total[i]
+        return total
+
+    def _articles(self, tags: set[str], letters: list[int]) -> tuple[set[int], set[int]]:
+        """The outermost elements of these tags that hold text, and those of them that are teasers of other articles.
+
+        Teasers stand several times in the same place, next to an article with a place of its own.
+        """
+        inside = self._within({i for i, e in enumerate(self.elements) if e[1] in tags})
+        found = {i for i, e in enumerate(self.elements) if e[1] in tags and letters[i] and not inside[e[0]]}
+        seen = Counter(self.elements[i][2] for i in found)
+        teasers = {i for i in found if seen[self.elements[i][2]] > 1}
+        return found, teasers if teasers != found else set()
+
+    def text(self, classes: dict[int, int]) -> str:
+        """The main text, given the template of the host as a class for each of its tokens."""
+        template = self._template_blocks(classes)
+        letters = self._letters([len(text) for _, text, _, _ in self.blocks])
+        own = self._letters([0 if same else size for (_, _, size, _), same in zip(self.blocks, template, strict=True)])
+        named, teasers = self._articles(NAMED, letters)
+        articles, more_teasers = self._articles({"article"}, letters)
+        named -= teasers
+        total = sum(own[i] for i in named) if named else own[0]
+        left_out = teasers | more_teasers
+        for i, (_, _, _, kind) in enumerate(self.elements):
+            wraps = own[i] > total * (0.9 if named else 0.5)
+            if kind == "added" and not wraps or kind == "doubtful" and not wraps and (not named or 2 * own[i] <= letters[i]):
+                left_out.add(i)
+        for i in named:  # whatever the article and the elements around it are called
+            while i > 0:
+                left_out.discard(i)
+                i = self.elements[i][0]
+        scope, dropped, whole = self._within(named or {0}), self._within(left_out), self._within(articles)
+        kept = [(text, whole[element] or not same) for (element, text, _, _), same in zip(self.blocks, template, strict=True)
+                if scope[element] and not dropped[element]]
+        return " ".join([text for text, slot in kept if slot] or [text for text, _ in kept])
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of every container, and of every text by the element it stands in; a whole page's text has no path."""
-    names = ["host", "path", "text", "pages", "repeated", "fingerprint", "letters"]
+    """How often each element (kind 0), text in its place (1) and text of a whole page (2) occurs, by host."""
+    names = ["host", "token", "kind", "pages", "repeated", "vector"]
     for batch in slices(batches, "html"):
-        found: dict[tuple[str, str, int | None], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
+        found: dict[tuple[int, int, int], list[int]] = defaultdict(lambda: [0, 0, 0])
         for host, key, source in zip(*(batch.column(c).to_pylist() for c in ("host", "key", "html")), strict=True):
             page = Page(source or "")
-            letters: dict[str, int] = defaultdict(int)
-            texts: dict[str, list[str]] = defaultdict(list)
-            for paths, text in page.blocks:
-                texts[paths[-1] if paths else "/"].append(text)
-                for path in paths:
-                    letters[path] += len(text)
-            for path, count in page.seen.items():
-                cell = found[host, path, None]
+            tokens = Counter((token, 0) for _, _, token, kind in page.elements if kind not in LEFT_OUT)
+            tokens.update((token, 1) for *_, token in page.blocks)
+            tokens[_hash("\n".join(text for _, text, _, _ in page.blocks)), 2] = 1
+            for token, count in tokens.items():
+                cell = found[host, *token]
                 cell[0] += 1
                 cell[1] += count > 1
-                cell[2] ^= _hash(f"{key}:{count}")
-                cell[3] += letters[path]
-            for path, own in [*texts.items(), ("", [text for _, text in page.blocks])]:
-                cell = found[host, path, _hash("\n".join(own))]
-                cell[0] += 1
-                cell[3] += sum(map(len, own))
+                cell[2] += key
         rows = [(*place, *cell) for place, cell in found.items()]
-        yield pa.RecordBatch.from_pydict(dict(zip(names, zip(*rows, strict=True) if rows else [[]] * 7, strict=True)),
-                                         schema=pa.schema([(n, pa.string() if i < 2 else pa.int64()) for i, n in enumerate(names)]))
+        yield pa.RecordBatch.from_pydict(dict(zip(names, zip(*rows, strict=True) if rows else [[]] * 6, strict=True)),
+                                         schema=pa.schema([(n, pa.int64()) for n in names]))
 
 
-def _own_letters(texts: DataFrame) -> DataFrame:
-    """``(host, path, own, all_own)``: letters inside each element, and in the host, that are not template text.
+def templates(pages: DataFrame) -> DataFrame:
+    """``(host, template)``: the class of every element and text that belongs to the template of a host.
 
-    An element has template text if its pages share few different texts,
-    compared with how many of the host's pages differ at all.
+    ``pages`` has ``host`` and ``key`` as numbers, and ``html``. A class counts if
+    it occurs in at least three pages and a tenth of the host's, so a template
+    has at most ten times as many tokens as a page. Hosts with fewer than three
+    different texts have none.
     """
-    whole = texts.where("path = ''").select("host", (F.col("texts") / F.col("pages")).alias("different"))
-    own = texts.where("path != ''").join(whole, "host").where("texts > 0.5 * pages * different")
-    steps = F.split("path", "/")
-    around = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))
-    own = own.select("host", F.explode(around).alias("path"), "letters").groupBy("host", "path").agg(F.sum("letters").alias("own"))
-    return own.join(own.where("path = ''").select("host", F.col("own").alias("all_own")), "host")
-
-
-def article_slots(pages: DataFrame, least_share: float = 0.5) -> DataFrame:
-    """``(host, slot)``: the element that holds the article in the pages of a host."""
-    counts = pages.groupBy("host").agg(F.count("*").alias("all_pages"))
-    tokens = pages.select("host", "key", "html").mapInArrow(
-        _occurrences, "host string, path string, text long, pages long, repeated long, fingerprint long, letters long")
-    tokens = saved(tokens.groupBy("host", "path", F.col("text").isNotNull().alias("is_text")).agg(
-        F.sum("pages").alias("pages"), F.sum("repeated").alias("repeated"), F.bit_xor("fingerprint").alias("class"),
-        F.sum("letters").alias("letters"), F.approx_count_distinct("text").alias("texts")), "elements")
-    # A class is valid if it occurs once a page in enough pages. Its innermost
-    # semantic element is the slot, or else the deepest that leaves out
-    # nothing but template text.
-    valid = tokens.where("not is_text and repeated = 0").join(counts, "host").where(
-        F.col("pages") >= least_share * F.col("all_pages"))
-    host = Window.partitionBy("host")
-    valid = valid.withColumn("class_letters", F.max("letters").over(Window.partitionBy("host", "class")))
-    valid = valid.withColumn("most", F.max("class_letters").over(host))
-    valid = valid.join(_own_letters(tokens.where("is_text")), ["host", "path"], "left")
-    named = F.col("path").rlike(r"/(article|main)(\.[^/]*)?$")
-    rank = F.row_number().over(host.orderBy(F.desc(named), F.when(named, -F.col("letters")),
-                                            F.desc(F.length(F.regexp_replace("path", "[^/]", ""))), "path"))
-    holds = F.when(named, F.expr("letters >= 0.9 * most or letters = most")).otherwise(F.expr("own = all_own"))
-    return valid.where(holds).withColumn("rank", rank).where("rank = 1").select("host", F.col("path").alias("slot"))
+    tokens = pages.mapInArrow(_occurrences, "host long, token long, kind long, pages long, repeated long, vector long")
+    tokens = tokens.groupBy("host", "token", "kind").agg(
+        F.sum("pages").alias("pages"), F.sum("repeated").alias("repeated"),
+        F.sum(F.col("vector").cast("decimal(20,0)")).alias("vector"))
+    tokens = saved(tokens.where(f"kind = 2 or (repeated = 0 and pages >= {MIN_PAGES})"), "tokens")
+    hosts = tokens.where("kind = 2").groupBy("host").agg(F.sum("pages").alias("all_pages"), F.count("*").alias("texts"))
+    valid = tokens.where("kind < 2").join(hosts.where(f"texts >= {MIN_PAGES}"), "host").where(
+        F.col("pages") >= LEAST_SHARE * F.col("all_pages")).select("host", "token", "kind", F.xxhash64("vector", "pages").alias("class"))
+    # Texts in the class of no element differ between the pages that hold their element.
+    elements = valid.where("kind = 0")
+    texts = valid.where("kind = 1").join(elements.select("host", "class").distinct(), ["host", "class"], "left_semi")
+    both = elements.select("host", "token", "class").unionByName(texts.select("host", "token", "class"))
+    return both.groupBy("host").agg(F.collect_list(F.struct("token", "class")).alias("template"))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
-        texts = [Page(source or "").text(slot)
-                 for source, slot in zip(batch.column("html").to_pylist(), batch.column("slot").to_pylist(), strict=True)]
+        texts = []
+        for source, template in zip(batch.column("html"), batch.column("template"), strict=True):
+            tokens = template.values.flatten() if template.is_valid else ([], [])
+            texts.append(Page(source.as_py() or "").text(dict(zip(*(t.to_pylist() if t else [] for t in tokens), strict=True))))
         yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], ["row", "text"])
 
 
@@ -233,14 +271,18 @@ def page_text(pages: DataFrame, html_col: str = "html", url_col: str = "url") ->
 
     Blocks are joined by one space in page order, with white space inside a
     block made single and character references decoded. Null and empty pages
-    have empty text. Pages without a url form a host of their own, and a page
-    that lacks its host's article element gives all its text outside menus,
-    footers, forms and the like.
+    have empty text. Pages without a url form a host of their own. A page that
+    marks no article gives all text that is not template, comments, menus, forms
+    and the like; if that leaves nothing, its template text stays. Repeated rows
+    count as pages of their own.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^[^:/?#]*:?//([^/?#]*)", 1)), F.lit(""))
     rest = [c for c in pages.columns if c != html_col]
-    source = pages.select(F.struct(*rest).alias("row"), F.col(html_col).alias("html"), host.alias("host"))
-    keyed = source.select("host", F.xxhash64("row").alias("key"), "html")
-    slots = saved(article_slots(keyed), "slots")
-    joined = source.join(slots, "host", "left").select("row", "html", "slot")
+    source = pages.select(F.struct(*rest).alias("row"), F.col(html_col).alias("html"), F.xxhash64(host).alias("host"))
+    # Keys of 44 bits: a batch can add half a million of them.
+    keyed = source.select("host", F.shiftrightunsigned(F.xxhash64("row"), 20).alias("key"), "html")
+    # Templates are small; copies of them spread the pages of one host over several tasks.
+    copies = saved(templates(keyed), "templates").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = source.withColumn("salt", F.pmod(F.xxhash64("row"), F.lit(SALTS)).cast("int"))
+    joined = salted.join(copies, ["host", "salt"], "left").select("row", "html", "template")
     return joined.mapInArrow(_extract, with_fields(joined.select("row"), "text string"))

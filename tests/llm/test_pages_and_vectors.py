@@ -51,6 +51,40 @@ def test_page_text_keeps_title_and_lead_next_to_a_long_body(spark):
     assert got == {n: f"Title {n} Lead {n} " + " ".join([f"Text {n}"] * 60) for n in range(8)}
 
 
+def test_page_text_leaves_out_comments_longer_than_the_article(spark):
+    def page(n, tag):
+        comments = "".join(f"<li class=comment><{tag}>Reader {k} on {n}: {'long words ' * 30}</{tag}></li>" for k in range(3))
+        return (f"<html><body><{tag} class='post no-sidebar'><h1>Title {n}</h1><p>Story {n}</p></{tag}>"
+                f"<ol id='comment-list'>{comments}</ol></body></html>")
+    rows = [(n, f"http://{tag}.example/{n}", page(n, tag), None) for tag in ("article", "div") for n in range(5)]
+    got = page_text(spark.createDataFrame(rows, PAGES)).collect()
+    assert len(got) == 10 and all(r["text"] == f"Title {r['row']['page_id']} Story {r['row']['page_id']}" for r in got)
+
+
+def test_page_text_keeps_what_only_looks_like_a_menu(spark):
+    page = ("<article><p title=it's>One</p><p class=related-work>Two</p><section id=social-history>Three</section>"
+            "<ul class=menu><li>Soup</ul><ul class=menu><li><a href=/>Home</a></ul><p>It's</p></article>")
+    got = page_text(spark.createDataFrame([(1, "http://a.example", page, None)], PAGES)).first()
+    assert got["text"] == "One Two Three Soup It's"
+
+
+def test_page_text_leaves_out_what_always_stands_with_its_element(spark):
+    """Nothing but the classes tells these boxes apart: no names, no article element, one box on some pages only."""
+    def page(n):
+        offer = "<div class=k7><p>Buy two, pay one</p></div>" if n % 3 else ""
+        return (f"<html><body><div class=k1>The Daily Page</div><div class=k2><p>Start {n}</p>{offer}"
+                f"<p>{'Seen before' if n % 2 else f'End {n}'}</p></div><div class=k3>Imprint</div></body></html>")
+    rows = [(n, "http://a.example/x", page(n), None) for n in range(12)] + [(3, "http://a.example/x", page(3), None)] * 2
+    got = page_text(spark.createDataFrame(rows, PAGES)).collect()
+    assert sorted((r["row"]["page_id"], r["text"]) for r in got) == sorted(
+        (n, f"Start {n} " + ("Seen before" if n % 2 else f"End {n}")) for n, *_ in rows)
+
+
+def test_page_text_of_copies_is_not_all_template(spark):
+    rows = [(n, "http://a.example/x", "<div>Same <b>story</b></div>", None) for n in range(6)]
+    assert {r["text"] for r in page_text(spark.createDataFrame(rows, PAGES)).collect()} == {"Same story"}
+
+
 def test_archives_round_trip(spark):
     long = "<p>same page é</p>" * 30
     rows = [(1, "http://a\r\nX: y", "short", None), (2, None, "short", None), (5, "u", long, None), (3, "u", long, None),
