@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riboframe.llm.page_text import page_text
 from riboframe.llm.vector_duplicates import vector_near_duplicates
-from riboframe.llm.vector_search import top_k
+from riboframe.llm.vector_search import search_block, top_k
 from riboframe.llm.warc_archive import archive_path, read_archives, write_archives
 
 PAGES = "page_id long, url string, html string, row string"
@@ -132,6 +132,28 @@ def test_top_k_matches_sorting(vectors):
         assert [got[query, k + 1] for k in range(7)] == [(i, int(scores[i])) for i in order]
 
 
+def test_top_k_scores_large_components_exactly(spark):
+    rows = np.random.default_rng(5).integers(-4e8, 4e8, (60, 12))
+    table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    scores = rows @ rows.T
+    for r in top_k(table, F.col("vec_id") < 30, k=5, scale=1).collect():
+        order = [i for i in np.lexsort((np.arange(60), -scores[r["query_id"]])) if i != r["query_id"]]
+        assert (r["vec_id"], r["score"]) == (order[r["rank"] - 1], scores[r["query_id"], r["vec_id"]])
+
+
+def test_bounds_rule_out_most_rows_of_other_clusters():
+    rng = np.random.default_rng(6)
+    rows = np.round(40 * rng.standard_normal((24, 32))[rng.integers(0, 24, 6000)] + 3 * rng.standard_normal((6000, 32))).astype(int)
+    ids = np.arange(6000)
+    (query, found, score), computed = search_block(rows[::10], ids[::10], rows, ids, 5)
+    assert computed < 0.3
+    assert search_block(rows[::10], ids[::10], rows, ids, 5, resolutions=())[1] == 1
+    for q in ids[::200]:
+        every = rows @ rows[q]
+        order = [i for i in np.lexsort((ids, -every)) if i != q][:5]
+        assert found[query == q].tolist() == order and score[query == q].tolist() == every[order].tolist()
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert vector_near_duplicates(none).count() == top_k(none, F.col("vec_id") > 0).count() == 0
