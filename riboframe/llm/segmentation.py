@@ -7,8 +7,9 @@ of the space splits into the segmentations that first differ from it at each
 step. The mass of every such part is known from the lattice, so an A-star search
 draws the best perturbed value of each part and opens only the best part next.
 
-Pieces do not cross the start of a word, so equal words share one lattice, and
-a slice of texts is searched with array operations.
+Pieces do not cross the start of a word, which includes the spaces before it, so
+equal words share one lattice, and a slice of texts is searched with array
+operations. Runs of more than 64 spaces are cut after every 64.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from riboframe.llm.words import mix, slices
 SPACE = "▁"
 SLICE = 4 << 20  # most entries of a lattice: bytes of text times bytes of the longest piece
 SLOTS = 18
+BEGINNING = -2
+SPACES = 64
 BASE = np.uint64(0xD1342543DE82EF95)
 
 
@@ -57,22 +60,24 @@ class Vocabulary:
             piece = self.processor.id_to_piece(i)
             if self.processor.is_byte(i):
                 self.bytes[int(piece[1:-1], 16)] = i
-            elif not (self.processor.is_control(i) or self.processor.is_unknown(i)) and SPACE not in piece[1:]:
+            elif not (self.processor.is_control(i) or self.processor.is_unknown(i)) and SPACE not in piece.lstrip(SPACE):
                 plain = piece.replace(SPACE, " ").encode()
                 pieces[plain] = i
         self.longest = max(4, *map(len, pieces)) if pieces else 4  # bytes; a character has up to 4
         scores = np.array([self.processor.get_score(i) for i in range(size)])
         self.weight = -np.log(2 - np.minimum(scores, 0)) if (scores == np.round(scores)).all() else scores
         self.letters = mix(np.arange(1, 257, dtype=np.uint64))
-        hashes = np.zeros(len(pieces), np.uint64)
-        for k, piece in enumerate(pieces):
+        known: dict[int, int] = {}  # piece ids by hash, BEGINNING for what only begins a piece
+        letters = self.letters.tolist()
+        for piece, i in pieces.items():
             value = 0
             for byte in piece:
-                value = (value * int(BASE) + int(self.letters[byte])) & 0xFFFFFFFFFFFFFFFF
-            hashes[k] = value
-        self.hashes, self.ids = mix(hashes), np.array(list(pieces.values()), np.int32)
+                value = (value * int(BASE) + letters[byte]) & 0xFFFFFFFFFFFFFFFF
+                known.setdefault(value, BEGINNING)
+            known[value] = i
+        self.hashes, self.ids = mix(np.array(list(known), np.uint64)), np.array(list(known.values()), np.int32)
         self.tables = []
-        left = np.arange(len(pieces))
+        left = np.arange(len(known))
         while len(left):  # pieces whose place is taken go to the next table
             table = np.full(1 << SLOTS, -1, np.int32)
             slot = self._slot(self.hashes[left], len(self.tables))
@@ -85,7 +90,7 @@ class Vocabulary:
         return ((hashes >> np.uint64(7 * number)) & np.uint64((1 << SLOTS) - 1)).astype(np.int64)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
-        """Piece ids by hash, -1 where there is none."""
+        """Piece ids by hash, BEGINNING for the first bytes of longer pieces only, else -1."""
         out = np.full(len(hashes), -1, np.int32)
         at = np.arange(len(hashes))
         for number, table in enumerate(self.tables):
@@ -106,18 +111,25 @@ class Lattice:
         ``room``; ``rests`` at ``place`` + 1, 2, ... gives the rest that follows so many of its bytes."""
         n = len(at)
         columns, width = [], 4
-        value = np.zeros(n, np.uint64)
+        open_rests, value = np.arange(n), np.zeros(n, np.uint64)
         for k in range(vocabulary.longest):
-            low = int(np.searchsorted(room, k, "right"))  # those long enough
-            value[low:] = value[low:] * BASE + vocabulary.letters[data[at[low:] + k]]
-            found = vocabulary.find(mix(value[low:]))
-            columns.append((low, found))
-            if (found >= 0).any():
-                width = k + 1
+            # Only rests that are long enough and begin like some longer piece go on.
+            low = int(np.searchsorted(room[open_rests], k, "right"))
+            open_rests, value = open_rests[low:], value[low:]
+            if not len(open_rests):
+                break
+            value = value * BASE + vocabulary.letters[data[at[open_rests] + k]]
+            found = vocabulary.find(mix(value))
+            piece = found >= 0
+            if piece.any():
+                columns.append((k, open_rests[piece], found[piece]))
+                width = max(width, k + 1)
+            more = found != -1
+            open_rests, value = open_rests[more], value[more]
         width = -(-width // 8) * 8  # sums over whole eights do not depend on how many empty ones follow
         self.ids = np.full((n, width), -1, np.int32)
-        for k, (low, found) in enumerate(columns[:width]):
-            self.ids[low:, k] = found
+        for k, rows, found in columns:
+            self.ids[rows, k] = found
         del columns
         weight = np.append(vocabulary.weight / temperature, -np.inf).astype(np.float32)  # the last for no piece
         scores = weight[self.ids]
@@ -138,6 +150,7 @@ class Lattice:
             mass[low:high] = top + np.log(np.exp(total - top[:, None]).sum(axis=1))
             total -= mass[low:high, None]
         self.chance = np.exp(scores, out=scores)
+        self.passed = np.cumsum(self.chance, axis=1)
 
 
 def _uniform(key: np.ndarray, place: np.ndarray, turn: int) -> np.ndarray:
@@ -150,9 +163,8 @@ def _gumbel(uniform: np.ndarray) -> np.ndarray:
     return -np.log(-np.log(uniform))
 
 
-def _choose(chance: np.ndarray, uniform: np.ndarray) -> np.ndarray:
-    """A column of each row, drawn in proportion to its entries."""
-    passed = np.cumsum(chance, axis=1)
+def _choose(passed: np.ndarray, uniform: np.ndarray) -> np.ndarray:
+    """A column of each row, drawn in proportion to the entries that add up to ``passed``."""
     return (passed <= (uniform * passed[:, -1])[:, None]).sum(axis=1)
 
 
@@ -165,7 +177,12 @@ class Search:
         self.first = np.concatenate([[0], np.cumsum([len(m) for m in marked], dtype=np.int64)])
         data, n = self.data, len(self.data)
         is_unit = np.zeros(n + 1, bool)
-        is_unit[:-1] = data == 32
+        space = data == 32
+        begins = space.copy()
+        begins[1:] &= ~space[:-1]
+        begins[self.first[:-1][np.diff(self.first) > 0]] = True
+        since = np.arange(n) - np.maximum.accumulate(np.where(begins, np.arange(n), 0))
+        is_unit[:-1] = space & (since % SPACES == 0)
         self.units = np.flatnonzero(is_unit)
         self.unit_ends = np.append(self.units[1:], n)[:len(self.units)]
         powers, inverse = np.full(n + 1, BASE), np.full(n + 1, np.uint64(pow(int(BASE), -1, 1 << 64)))
@@ -201,9 +218,9 @@ class Search:
         ends, shift = self.unit_ends[self.unit_of[at]], self.shift[self.unit_of[at]]
         while len(at):
             cuts[at] = True
-            chance = self.lattice.chance[self.places[at + shift]]
+            passed = self.lattice.passed[self.places[at + shift]]
             row = self.row[at]
-            at = at + _choose(chance, _uniform(self.keys[row], at - self.first[row], turn)) + 1
+            at = at + _choose(passed, _uniform(self.keys[row], at - self.first[row], turn)) + 1
             more = at < ends
             at, ends, shift = at[more], ends[more], shift[more]
 
@@ -280,7 +297,7 @@ class Search:
             at = opened[live]
             new_cuts[at] = True
             chance = self.lattice.chance[self.places[at + self.shift[self.unit_of[at]]]] * ~new_used[live]
-            after = at + _choose(chance, _uniform(self.keys[live], at - self.first[live], 2000 + turn)) + 1
+            after = at + _choose(np.cumsum(chance, axis=1), _uniform(self.keys[live], at - self.first[live], 2000 + turn)) + 1
             inside = after < self.unit_ends[self.unit_of[at]]
             self._follow(after[inside], new_cuts, turn + 1)
             later = self.units[(self.units > opened[self.row[self.units]]) & alive[self.row[self.units]]]

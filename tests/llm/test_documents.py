@@ -157,6 +157,43 @@ def test_long_pieces_are_sampled(spark):
     assert [piece] in [s["ids"] for s in samples]
 
 
+def test_indented_code_uses_pieces_of_several_spaces(spark):
+    model = load_model(default_model_path())
+    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+    text = "a       b" + " " * 200 + "\n        return x  "
+    samples = sample_segmentations(spark.createDataFrame([(1, text)], "doc_id long, text string"), model).first()["samples"]
+    for sample in samples:
+        pieces = [processor.id_to_piece(i) for i in sample["ids"]]
+        assert any(len(piece) > 3 and set(piece) == {"▁"} for piece in pieces)
+        assert processor.decode(sample["ids"]) == text
+
+
+def test_samples_follow_the_probabilities_of_all_segmentations(spark):
+    model = load_model(default_model_path())
+    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+
+    def every(text):
+        if not text:
+            yield (), 1.0
+        for end in range(1, len(text) + 1):
+            piece = processor.piece_to_id(text[:end])
+            if piece != processor.unk_id():
+                for rest, weight in every(text[end:]):
+                    yield (piece, *rest), weight / (2 - processor.get_score(piece))
+
+    chance = dict(every("▁that"))
+    total, n = sum(chance.values()), 20_000
+    chance = {ids: weight / total for ids, weight in chance.items()}
+    docs = spark.range(n).select(F.col("id").alias("doc_id"), F.lit("that").alias("text"))
+    pairs = [[tuple(s["ids"]) for s in r["samples"]] for r in sample_segmentations(docs, model).select("samples").collect()]
+    assert len(chance) > 5 and all(len(set(pair)) == 2 for pair in pairs)
+    for ids, p in chance.items():
+        second = sum(q * p / (1 - q) for other, q in chance.items() if other != ids)
+        for turn, expected in enumerate((p, second)):
+            found = sum(pair[turn] == ids for pair in pairs) / n
+            assert abs(found - expected) < 5 * (expected * (1 - expected) / n) ** 0.5 + 1e-3
+
+
 def test_mixing_reaches_the_targets(spark):
     rows = [(i, ("aa bb cc " if i % 5 else "xx yy zz ") * 20, "many" if i % 5 else "few") for i in range(500)] + [(500, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
