@@ -53,8 +53,16 @@ def redundant_features(rows: DataFrame, apart: tuple[str, ...] = (), limit: floa
         x = matrix(batch.column("features"), width) - shift
         seen = np.isfinite(x).astype(float)
         x = np.nan_to_num(x)
-        pairs = [(seen, seen), (x, seen), (seen, x), (x * x, seen), (seen, x * x), (x, x)]
-        yield 0, np.stack([a.T @ b for a, b in pairs], axis=1)
+        gaps = np.flatnonzero(seen.min(0) == 0)
+
+        def where_seen(values: np.ndarray) -> np.ndarray:
+            """Sums of each column of ``values`` over the rows in which each feature is present."""
+            sums = np.repeat(values.sum(0)[:, None], width, axis=1)
+            sums[:, gaps] = values.T @ seen[:, gaps]
+            return sums
+
+        of_x, of_squares = where_seen(x), where_seen(x * x)
+        yield 0, np.stack([where_seen(seen), of_x, of_x.T, of_squares, of_squares.T, x.T @ x], axis=1)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
