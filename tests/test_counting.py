@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import time
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from riboframe.functions.constants import INHIBITORY_DICODONS
-from riboframe.functions.counting import codon_pairs, region_letters
+from riboframe.functions.counting import codon_pairs, region_letters, region_word_shares
 from riboframe.functions.folding import min_free_energy
 from riboframe.operators import features as feat
 from riboframe.sources.transcripts import TRANSCRIPT_SCHEMA, complete_rows
@@ -33,6 +34,17 @@ def test_region_letters_equal_plain_counts():
                 assert found[region][i].tolist() == want, (region, s, u, c, v)
 
 
+def test_word_shares_of_regions_equal_plain_counts():
+    names = [(r, k, w) for r in (2, 0) for k in (1, 3) for w in map("".join, product("ACGT", repeat=k))]
+    for u, c in {(u, c) for u, c, _ in BOUNDS}:
+        found = region_word_shares(pa.array(STRINGS), *[pa.array([x] * len(STRINGS)) for x in (u, c)], (1, 3), [2, 0])
+        for i, s in enumerate(STRINGS):
+            parts = [(s or "")[:u], None, (s or "")[u + c:]]
+            windows = {(r, k): [parts[r][at:at + k] for at in range(len(parts[r]) - k + 1)] for r in (0, 2) for k in (1, 3)}
+            want = [windows[r, k].count(w) / max(len(windows[r, k]), 1) for r, k, w in names]
+            assert found[i].tolist() == want, (s, u, c)
+
+
 def test_codon_pairs_equal_plain_scan():
     for u in (0, 1, 2, 5, 39, 90):
         hits, counted = codon_pairs(pa.array(STRINGS), pa.array([u] * len(STRINGS)), INHIBITORY_DICODONS)

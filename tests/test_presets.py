@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riboframe.operators import features as feat
 from riboframe.operators import linear as L
-from riboframe.operators.packed import FEATURES, packed_features, positions
+from riboframe.operators.packed import FEATURES, features_as_bytes, named_features, packed_features, positions
 from riboframe.operators.preset_ridge import fit_ridge, held_out_predictions
 from riboframe.operators.presets import preset_features
 from riboframe.operators.redundancy import redundant_features
@@ -51,6 +51,24 @@ def test_packed_features_equal_the_feature_tables(spark, sample_dir):
         assert seen > 50
 
 
+def test_named_features_equal_packed_ones_without_counting_words(spark, sample_dir):
+    sheet = read_table(spark, sample_dir, "te_transcripts").where("Name < 'TRX000000000150'").dropDuplicates(["Name"])
+    base = with_region_bounds(complete_rows(sheet))
+    names = ["utr3_fraction", *preset_features("elongation_dicodon"), "utr5_A_pct"]
+    found = named_features(base, ["Name"], names)
+    packed = {r["Name"]: [r["features"][i] for i in positions(names)] for r in packed_features(base, ["Name"]).collect()}
+    assert {r["Name"]: list(r)[1:] for r in found.collect()} == packed and found.columns == ["Name", *names]
+    assert "_kmers" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_models_are_the_same_on_features_stored_as_bytes(spark):
+    rows = table(spark, *made_up_rows())
+    stored = features_as_bytes(rows)
+    assert dict(stored.dtypes)["features"] == "binary"
+    one, other = [fit_ridge(r, {"elongation": PRESETS["elongation"]}, TARGETS, [2])["elongation", 2] for r in (rows, stored)]
+    assert one.n == other.n and np.allclose(one.coef, other.coef, atol=1e-12) and (one.alpha == other.alpha).all()
+
+
 def direct_ridge(x, y, alpha):
     scale = np.where(np.ptp(x, axis=0) > 0, x.std(0), 1)
     z = (x - x.mean(0)) / scale
