@@ -53,7 +53,7 @@ def fit_ridge(rows: DataFrame, presets: dict[str, list[str]], targets: list[str]
               alphas: np.ndarray = L.RIDGE_ALPHAS) -> dict[tuple[str, int], RidgeModel]:
     """Fit every preset on the rows outside each fold of ``held_out``.
 
-    ``rows`` has ``fold`` (1 to 255), ``features`` and the targets. A row takes part in a preset if
+    ``rows`` has ``fold`` (1 to 255), ``features`` (arrays or bytes) and the targets. A row takes part in a preset if
     all its features and all targets are finite. Penalties are chosen per target by leave-one-out
     R^2, ties to the smaller one. A fold that no row has (such as 0) leaves all rows in; training
     sets without rows have no model.
@@ -118,9 +118,12 @@ def fit_ridge(rows: DataFrame, presets: dict[str, list[str]], targets: list[str]
                 part = batch.slice(at, ROWS)
                 x, y = matrix(part.column("features"), len(FEATURES)), matrix(part.column("y"), len(targets))
                 fold, complete = part.column("fold").to_numpy(), _complete(x, y, columns)
-                for (bit, out), system in systems.items():
-                    used = complete[bit] & (fold != out)
-                    errors[bit, out] += L.loo_squares(system, x[np.ix_(used, columns[bit])], y[used], alphas)
+                for preset, own in enumerate(columns):
+                    chosen = x[:, own]
+                    for (bit, out), system in systems.items():
+                        if bit == preset:
+                            used = complete[bit] & (fold != out)
+                            errors[bit, out] += L.loo_squares(system, chosen[used], y[used], alphas)
         for (bit, out), error in errors.items():
             yield pa.RecordBatch.from_pydict({
                 "cell": pa.array([(bit << FOLD_BITS) + out], pa.int64()), "strip": pa.array([0], pa.int32()), "values": [error.tobytes()]})
