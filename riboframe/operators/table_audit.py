@@ -7,19 +7,22 @@ there is reported as such and the others are still audited.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+READ_TOGETHER = 64  # columns
 COLUMN_STATS = ("column_name string, nulls long, minimum double, maximum double, first_text string, last_text string")
 
 
 def column_profile(table: DataFrame) -> DataFrame:
     """Nulls, minimum and maximum of every column; texts have ``first_text`` and ``last_text``.
 
-    Each task reduces its batches column by column, so a thousand columns cost no wide plan.
+    Columns are read a few at a time, which Spark scans in batches; rows of a thousand columns are
+    taken apart value by value. Each task reduces its batches column by column.
     NaN is neither minimum nor maximum, infinities can be.
     """
 
@@ -37,7 +40,9 @@ def column_profile(table: DataFrame) -> DataFrame:
                 zip(*rows), (pa.string(), pa.int64(), pa.float64(), pa.float64(), pa.string(), pa.string()))]
             yield pa.RecordBatch.from_arrays(columns, names=[f.split()[0] for f in COLUMN_STATS.split(", ")])
 
-    return table.mapInArrow(profile, COLUMN_STATS).groupBy("column_name").agg(
+    groups = [table.columns[at:at + READ_TOGETHER] for at in range(0, len(table.columns), READ_TOGETHER)]
+    parts = [table.select(*group).mapInArrow(profile, COLUMN_STATS) for group in groups]
+    return reduce(DataFrame.unionByName, parts).groupBy("column_name").agg(
         F.sum("nulls").alias("nulls"), F.min("minimum").alias("minimum"), F.max("maximum").alias("maximum"),
         F.min("first_text").alias("first_text"), F.max("last_text").alias("last_text"))
 

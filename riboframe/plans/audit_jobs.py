@@ -95,7 +95,8 @@ def audit_feature_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     extra Names, and colliding columns. Nulls, minimum and maximum of every column are written too."""
     sheet, root = _sheet(spark, data_dir), fresh_output_path(spark, "feature_tables")
     for name, family in FEATURE_TABLES.items():
-        family(sheet).write.parquet(f"{root}/{name}")
+        # Shares seldom repeat: a dictionary per column costs more time than it saves space.
+        family(sheet).write.option("parquet.enable.dictionary", "false").parquet(f"{root}/{name}")
     tables = read_written_tables(spark, {name: f"{root}/{name}" for name in FEATURE_TABLES})
     profile = write_and_reload(table_audit.profile_tables(spark, tables), f"{root}/column_profile")
     return table_audit.audit_tables(spark, tables, profile)

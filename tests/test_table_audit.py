@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riboframe.operators.features import fold_windows, length_features
-from riboframe.operators.table_audit import audit_tables, profile_tables
+from riboframe.operators.table_audit import audit_tables, column_profile, profile_tables
 from riboframe.plans.audit_jobs import audit_feature_tables_job, key_parity_job
 from riboframe.sources.tables import read_table, read_written_tables
 
@@ -43,3 +43,12 @@ def test_absent_tables_are_reported_and_broken_ones_fail(spark, tmp_path):
     (tmp_path / "broken" / "part.parquet").write_text("not a table")
     with pytest.raises(Exception):
         read_written_tables(spark, {"broken": f"{tmp_path}/broken"})["broken"].agg(F.count(F.lit(1))).collect()
+
+
+def test_wide_tables_are_scanned_in_batches(spark, tmp_path):
+    spark.range(3).select("id", *[(F.col("id") * i).cast("double").alias(f"x{i}") for i in range(150)]).write.parquet(f"{tmp_path}/wide")
+    profile = column_profile(spark.read.parquet(f"{tmp_path}/wide"))
+    plan = profile._jdf.queryExecution().executedPlan().toString()
+    assert "Batched: true" in plan and "Batched: false" not in plan
+    got = {r["column_name"]: (r["nulls"], r["minimum"], r["maximum"]) for r in profile.collect()}
+    assert got == {"id": (0, 0, 2), **{f"x{i}": (0, 0, 2 * i) for i in range(150)}}
