@@ -45,8 +45,8 @@ class RidgeModel:
 
 
 def _complete(x: np.ndarray, y: np.ndarray, columns: list[np.ndarray]) -> list[np.ndarray]:
-    usable = np.isfinite(y).all(1)
-    return [usable & np.isfinite(x[:, c]).all(1) for c in columns]
+    usable, finite = np.isfinite(y).all(1), np.isfinite(x)
+    return [usable & finite[:, c].all(1) for c in columns]
 
 
 def fit_ridge(rows: DataFrame, presets: dict[str, list[str]], targets: list[str], held_out: list[int],
@@ -56,20 +56,26 @@ def fit_ridge(rows: DataFrame, presets: dict[str, list[str]], targets: list[str]
     ``rows`` has ``fold`` (1 to 255), ``features`` (arrays or bytes) and the targets. A row takes part in a preset if
     all its features and all targets are finite. Penalties are chosen per target by leave-one-out
     R^2, ties to the smaller one. A fold that no row has (such as 0) leaves all rows in; training
-    sets without rows have no model.
+    sets without rows have no model. Folds that are never held out share their sums.
     """
     names, columns = list(presets), [positions(p) for p in presets.values()]
     shift = feature_means(rows)
     size = 1 + len(FEATURES) + len(targets)
-    slim = rows.select("fold", "features", F.array(*[F.col(f"`{t}`").cast("double") for t in targets]).alias("y"))
+    always_in = min(set(range(1, 1 << FOLD_BITS)) - set(held_out), default=0)
+    fold = F.when(F.col("fold").isin(held_out), F.col("fold")).otherwise(F.lit(always_in)).alias("fold")
+    slim = rows.select(fold, "features", F.array(*[F.col(f"`{t}`").cast("double") for t in targets]).alias("y"))
 
     def products(batch: pa.RecordBatch) -> Iterable[tuple[int, np.ndarray]]:
         x, y = matrix(batch.column("features"), len(FEATURES)), matrix(batch.column("y"), len(targets))
         complete = sum(ok.astype(np.int64) << bit for bit, ok in enumerate(_complete(x, y, columns)))
         cells = (complete << FOLD_BITS) + batch.column("fold").to_numpy()
-        z = np.nan_to_num(np.hstack([np.ones((len(x), 1)), x - shift, y]))
+        z = np.empty((len(x), size))
+        z[:, 0], z[:, 1 + len(FEATURES):] = 1, y
+        np.subtract(x, shift, out=z[:, 1:1 + len(FEATURES)])
+        z[np.isnan(z)] = 0
         for cell in np.unique(cells[complete > 0]):
-            part = z[cells == cell]
+            own = cells == cell
+            part = z if own.all() else z[own]
             yield int(cell), part.T @ part
 
     places = [np.concatenate([[0], c + 1, np.arange(1 + len(FEATURES), size)]) for c in columns]
@@ -101,7 +107,7 @@ def fit_ridge(rows: DataFrame, presets: dict[str, list[str]], targets: list[str]
                          "system": [pickle.dumps(vars(L.ridge_system(moments)))]})
 
     spark = rows.sparkSession
-    sums = summed_products(slim.sortWithinPartitions("fold"), products).mapInArrow(of_presets, SUMS)
+    sums = summed_products(slim, products).mapInArrow(of_presets, SUMS)
     sums = write_and_reload(sums.groupBy("cell", "strip").applyInArrow(lambda t: add_strips(t), SUMS),
                             scratch_table_path(spark, "products"))
     held = F.explode(F.array(*[F.lit(h) for h in held_out]))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from riboframe.functions.constants import INHIBITORY_DICODONS
-from riboframe.functions.counting import codon_pairs, region_letters, region_word_shares
+from riboframe.functions.counting import codon_counts, codon_pairs, region_letters, region_word_shares
 from riboframe.functions.folding import min_free_energy
 from riboframe.operators import features as feat
 from riboframe.sources.transcripts import TRANSCRIPT_SCHEMA, complete_rows
@@ -45,6 +45,16 @@ def test_word_shares_of_regions_equal_plain_counts():
             assert found[i].tolist() == want, (s, u, c)
 
 
+def test_codon_counts_equal_plain_counts():
+    names = ["".join(w) for w in product("ACGT", repeat=3)]
+    for start, length in product((0, 3, 10, 93), (0, 5, 30, 500)):
+        counts, triplets = codon_counts(pa.array(STRINGS), *[np.full(len(STRINGS), x) for x in (start, length)])
+        for i, s in enumerate(STRINGS):
+            window = (s or "")[start:start + length]
+            codons = [window[at:at + 3] for at in range(0, len(window) - 2, 3)]
+            assert triplets[i] == len(codons) and counts[i].tolist() == [codons.count(w) for w in names], (s, start, length)
+
+
 def test_codon_pairs_equal_plain_scan():
     for u in (0, 1, 2, 5, 39, 90):
         hits, counted = codon_pairs(pa.array(STRINGS), pa.array([u] * len(STRINGS)), INHIBITORY_DICODONS)

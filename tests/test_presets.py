@@ -69,6 +69,20 @@ def test_models_are_the_same_on_features_stored_as_bytes(spark):
     assert one.n == other.n and np.allclose(one.coef, other.coef, atol=1e-12) and (one.alpha == other.alpha).all()
 
 
+def test_features_are_packed_with_two_calls_to_python_a_batch(spark, sample_dir):
+    base = with_region_bounds(complete_rows(read_table(spark, sample_dir, "te_transcripts")))
+    plan = features_as_bytes(packed_features(base, ["Name"], energies=False))._jdf.queryExecution().executedPlan().toString()
+    # Dicodon densities are rounded before they are packed; all other counts are made while packing.
+    assert plan.split("== Initial Plan ==")[-1].count("ArrowEvalPython") == 2
+
+
+def test_folds_that_are_never_held_out_share_their_sums(spark):
+    x, y, fold = made_up_rows()
+    preset = {"basic": PRESETS["basic"]}
+    several, single = [fit_ridge(table(spark, x, y, f), preset, TARGETS, [2])["basic", 2] for f in (fold, np.where(fold == 2, 2, 1))]
+    assert several.n == single.n == 72 and np.allclose(several.coef, single.coef, atol=1e-12)
+
+
 def direct_ridge(x, y, alpha):
     scale = np.where(np.ptp(x, axis=0) > 0, x.std(0), 1)
     z = (x - x.mean(0)) / scale
