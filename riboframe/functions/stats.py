spearman_correlation: rank predictions in place instead of joining ranks back

Symptom: spearman_correlation wrote 249 MB of shuffle for 36 MB of stored predictions and collapsed the retried predictions twice.
Evidence: every distinct value was shuffled three times to be ranked, then rows and ranks were shuffled again for two joins by value; the plan had 18 exchanges.
Fix: the collapsed rows are stored once and both ranks are window functions over the same groups, so they share one shuffle. Only groups of more than 100,000 rows are cut into slices of their values, which keeps a large group spread over many tasks.
Effect: at 1 GB of input CPU 686 -> 498 s, shuffle 2.47 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.36 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 470 -> 168 MB; at 6 GB of input CPU 2355 -> 1415 s, shuffle 13.99 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 2.19 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 503 -> 369 MB; with hot keys, at 1 GB of input CPU 597 -> 529 s, shuffle 2.07 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.36 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 470 -> 134 MB.

@@ -3,9 +3,9 @@
 * Regression metrics are single aggregates (partial aggregation, no sort).
 * Exact medians count each distinct value and find the middle by cumulative
   counts, so a column that is mostly one value is as cheap as any other.
-* Average ranks (for Spearman correlation) are a distributed prefix sum over
-  range-partitioned distinct values, so one large group is spread over many
-  tasks instead of being sorted by a single window task.
+* Average ranks (for Spearman correlation) stay on the rows they rank, so nothing
+  is joined back by value. A large group is ranked in slices of its values, which
+  spreads it over many tasks instead of one.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ def exact_medians(long: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 
 BROADCAST_ROWS = 100_000
+SORTED_ROWS = 100_000  # of one group in a task that ranks them
 
 
 def _maybe_broadcast(small: DataFrame, keys: list[str]) -> DataFrame:
@@ -109,24 +110,39 @@ def cumulative_counts(df: DataFrame, keys: list[str], value: str,
 
 
 def average_ranks(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
-    """Per-group average ranks of ``value`` (ties get the mean of their ranks), as
-    the distinct ``(keys, value)`` pairs with column ``out``."""
-    counted = cumulative_counts(df, keys, value)
-    return counted.select(*keys, value, (F.col("_before") + (F.col("_cnt") + 1) / 2.0).alias(out))
+    """``df`` with ``out``, the average rank of ``value`` within its group: ties get the mean of
+    their ranks. ``df`` is read several times and should be stored.
+
+    A task sorts whole groups. Only if some are larger than ``SORTED_ROWS``, values are cut into slices of
+    about equal size; ranks within a slice are raised by the rows of the group in lower slices.
+    """
+    largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    sliced = largest > SORTED_ROWS
+    if sliced:
+        from pyspark.ml.feature import QuantileDiscretizer
+
+        df = df.withColumn(value, F.col(value) + 0.0)  # slices would tell -0.0 from 0.0
+        slices = -(-largest // SORTED_ROWS)
+        cut = QuantileDiscretizer(numBuckets=slices, relativeError=0.25 / slices, handleInvalid="keep",
+                                  inputCol=value, outputCol="_slice")
+        df = cut.fit(df).transform(df).withColumn("_slice", F.col("_slice").cast("int"))
+    together = [*keys, "_slice"] if sliced else keys
+    order = Window.partitionBy(*together).orderBy(value)
+    up_to = F.count(F.lit(1)).over(order.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = df.withColumn(out, (F.rank().over(order) + up_to) / 2)
+    if not sliced:
+        return ranked
+    lower = cumulative_counts(df, keys, "_slice").select(*together, "_before")
+    return join_small(ranked, lower, together).withColumn(out, F.col(out) + F.col("_before")).drop("_slice", "_before")
 
 
 def spearman_by(df: DataFrame, keys: list[str], x: str, y: str) -> DataFrame:
-    """Spearman correlation of ``x`` and ``y`` per group: Pearson on average ranks."""
-    # Both sides are ranked in one pass: the two columns are stacked with a
-    # side marker that becomes part of the ranking group.
-    stacked = (df.select(*keys, F.lit(0).alias("_side"), F.col(x).alias("_v"))
-               .unionByName(df.select(*keys, F.lit(1).alias("_side"), F.col(y).alias("_v"))))
-    ranks = average_ranks(stacked, [*keys, "_side"], "_v", "_r")
-    rx = ranks.filter(F.col("_side") == 0).select(*keys, F.col("_v").alias(x),
-                                                  F.col("_r").alias("_rx"))
-    ry = ranks.filter(F.col("_side") == 1).select(*keys, F.col("_v").alias(y),
-                                                  F.col("_r").alias("_ry"))
-    with_ranks = df.select(*keys, x, y).join(rx, [*keys, x]).join(ry, [*keys, y])
-    return with_ranks.groupBy(*keys).agg(
+    """Spearman correlation of ``x`` and ``y`` per group: Pearson on average ranks.
+
+    Rows without a key belong to no group; those without ``x`` or ``y`` have no pair of ranks.
+    """
+    rows = reliable_checkpoint(df.select(*keys, x, y).dropna(subset=keys))
+    ranked = average_ranks(average_ranks(rows, keys, x, "_rx"), keys, y, "_ry")
+    return ranked.where(F.col(x).isNotNull() & F.col(y).isNotNull()).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         pearson(F.col("_rx"), F.col("_ry")).alias("spearman"))

@@ -9,9 +9,9 @@ metrics, summaries and rankings.  All of them are aggregations:
   partial results meet.
 * Rankings are windows over groups whose size is bounded by the number of
   features or candidates of one run, never by the number of predictions.
-* Spearman correlation needs ranks over a whole group; those come from a
-  range-partitioned prefix sum (``functions.stats.average_ranks``), so a large
-  group is spread over many tasks.
+* Spearman correlation needs ranks over a whole group; a large group is ranked
+  in slices of its values (``functions.stats.average_ranks``), so it is spread
+  over many tasks.
 """
 
 from __future__ import annotations

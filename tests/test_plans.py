@@ -55,3 +55,9 @@ def test_fold_metrics_shuffle_twice(spark, sample_dir):
     preds = read_table(spark, sample_dir, "model_predictions")
     plan = _plan(runlogs.fold_regression_metrics(preds))
     assert plan.count("Exchange") <= 2
+
+
+def test_rank_correlation_deals_out_stored_rows_once(spark, sample_dir):
+    preds = read_table(spark, sample_dir, "model_predictions")
+    plan = _plan(runlogs.spearman_correlation(preds))
+    assert plan.count("Exchange") == 1 and "Join" not in plan

@@ -49,3 +49,22 @@ def test_metrics_of_constant_groups(spark):
     assert got["truth"]["r2"] == 0.0 and got["both"]["r2"] == 1.0
     ranks = {r["g"]: r["spearman"] for r in stats.spearman_by(df, ["g"], "y", "p").collect()}
     assert set(ranks.values()) == {None}
+
+
+def test_ranks_keep_ties_nulls_and_slices_of_large_groups(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    x = np.concatenate([rng.normal(size=400).round(1), [0.0, -0.0] * 50, [7.0] * 300])
+    y = (x + rng.normal(size=800)).round(1)
+    rows = [("large", float(a), float(b)) for a, b in zip(x, y)] + [("small", 1.0, 2.0), ("small", 2.0, 5.0), ("small", None, 9.0)]
+    rows += [("one", 1.0, 1.0), (None, 1.0, 2.0), (None, 2.0, 1.0)]
+    df = spark.createDataFrame(rows, "g string, x double, y double").repartition(5)
+
+    def ranks(v):
+        return np.array([(v < a).sum() + ((v == a).sum() + 1) / 2 for a in v])
+
+    expected = {"large": (800, pytest.approx(np.corrcoef(ranks(x), ranks(y))[0, 1], abs=1e-12)), "small": (2, pytest.approx(1.0)), "one": (1, None)}
+    for together in (stats.SORTED_ROWS, 60):
+        monkeypatch.setattr(stats, "SORTED_ROWS", together)
+        found = {r["g"]: (r["n"], r["spearman"]) for r in stats.spearman_by(df, ["g"], "x", "y").collect()}
+        assert found == expected
+    assert stats.spearman_by(df.limit(0), ["g"], "x", "y").collect() == []
