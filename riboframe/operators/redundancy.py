@@ -16,6 +16,7 @@ from riboframe.operators.packed import FEATURES, STRIP, feature_means, matrix, p
 
 TIE = 1e-9        # absolute correlations closer than this are equal
 FLAT = 1e-12      # variance of a constant side, as a share of its mean square
+SUMMED = 20_000   # rows in a task; its sums of all pairs are as large as 7,000 rows
 
 
 def correlations(sums: np.ndarray) -> np.ndarray:
@@ -41,12 +42,14 @@ def group_members(links: list[tuple[int, int]], size: int) -> np.ndarray:
 
 
 def redundant_features(rows: DataFrame, apart: tuple[str, ...] = (), limit: float = 0.95) -> DataFrame:
-    """One row per feature of the packed ``rows``: its ``nearest`` other feature with their
+    """One row per feature of the packed, stored ``rows``: its ``nearest`` other feature with their
     ``pearson``, the earliest member ``group_feature`` of its group, and ``group_size``.
 
     Features with an absolute correlation of ``limit`` or more share a group, also through
     others. Those named in ``apart`` are nobody's nearest and stay alone.
     """
+    spark, rows = rows.sparkSession, rows.select("features")
+    rows = rows.coalesce(max(-(-rows.count() // SUMMED), 1))
     shift, alone, width = feature_means(rows), positions(list(apart)) if apart else np.zeros(0, int), len(FEATURES)
 
     def products(batch: pa.RecordBatch) -> Iterable[tuple[int, np.ndarray]]:
@@ -81,7 +84,7 @@ def redundant_features(rows: DataFrame, apart: tuple[str, ...] = (), limit: floa
                     "pearson": pa.array(found[np.arange(len(found)), nearest], mask=~known),
                     "linked": pa.array([list(map(int, row)) for row in linked], pa.list_(pa.int32()))})
 
-    judged = summed_products(rows.select("features"), products).mapInArrow(
+    judged = summed_products(rows, products).mapInArrow(
         judge, "at int, nearest int, pearson double, linked array<int>").collect()
     judged = {r["at"]: r for r in judged}
     group = group_members([(i, j) for i, r in judged.items() for j in r["linked"]], width)
@@ -92,4 +95,4 @@ def redundant_features(rows: DataFrame, apart: tuple[str, ...] = (), limit: floa
         near = None if r is None or r["nearest"] is None else FEATURES[r["nearest"]]
         out.append((name, near, r["pearson"] if near else None, FEATURES[group[i]], int(sizes[group[i]])))
     schema = "feature string, nearest string, pearson double, group_feature string, group_size int"
-    return rows.sparkSession.createDataFrame(out, schema)
+    return spark.createDataFrame(out, schema)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riboframe.operators import features as feat
 from riboframe.operators import linear as L
+from riboframe.operators import redundancy
 from riboframe.operators.packed import FEATURES, features_as_bytes, named_features, packed_features, positions
 from riboframe.operators.preset_ridge import fit_ridge, held_out_predictions
 from riboframe.operators.presets import preset_features
@@ -173,3 +174,15 @@ def test_redundant_features_equal_pairwise_correlations(spark):
     assert members[FEATURES[50]] == (FEATURES[50], 1)
     empty = redundant_features(table(spark, x, y, fold).where(F.col("fold") > 9))
     assert {(r["nearest"], r["group_size"]) for r in empty.collect()} == {(None, 1)}
+
+
+def test_few_rows_make_few_sums_of_all_pairs(spark, monkeypatch):
+    x, y, fold = made_up_rows(40, 1)
+    x[3:9, 101] = np.nan
+    rows, tasks, summed = table(spark, x, y, fold).repartition(7), [], redundancy.summed_products
+    monkeypatch.setattr(redundancy, "summed_products", lambda r, products: tasks.append(r.rdd.getNumPartitions()) or summed(r, products))
+    found = []
+    for together in (redundancy.SUMMED, 15):
+        monkeypatch.setattr(redundancy, "SUMMED", together)
+        found.append([(r["nearest"], r["group_feature"]) for r in redundant_features(rows).collect()])
+    assert tasks == [1, 3] and found[0] == found[1]
