@@ -59,7 +59,7 @@ def fit_ridge(rows: DataFrame, presets: dict[str, list[str]], targets: list[str]
     sets without rows have no model. Folds that are never held out share their sums.
     """
     names, columns = list(presets), [positions(p) for p in presets.values()]
-    shift = feature_means(rows)
+    shift, _ = feature_means(rows)
     size = 1 + len(FEATURES) + len(targets)
     always_in = min(set(range(1, 1 << FOLD_BITS)) - set(held_out), default=0)
     fold = F.when(F.col("fold").isin(held_out), F.col("fold")).otherwise(F.lit(always_in)).alias("fold")

@@ -48,9 +48,8 @@ def redundant_features(rows: DataFrame, apart: tuple[str, ...] = (), limit: floa
     Features with an absolute correlation of ``limit`` or more share a group, also through
     others. Those named in ``apart`` are nobody's nearest and stay alone.
     """
-    spark, rows = rows.sparkSession, rows.select("features")
-    rows = rows.coalesce(max(-(-rows.count() // SUMMED), 1))
-    shift, alone, width = feature_means(rows), positions(list(apart)) if apart else np.zeros(0, int), len(FEATURES)
+    shift, present = feature_means(rows)
+    alone, width = positions(list(apart)) if apart else np.zeros(0, int), len(FEATURES)
 
     def products(batch: pa.RecordBatch) -> Iterable[tuple[int, np.ndarray]]:
         x = matrix(batch.column("features"), width) - shift
@@ -84,7 +83,9 @@ def redundant_features(rows: DataFrame, apart: tuple[str, ...] = (), limit: floa
                     "pearson": pa.array(found[np.arange(len(found)), nearest], mask=~known),
                     "linked": pa.array([list(map(int, row)) for row in linked], pa.list_(pa.int32()))})
 
-    judged = summed_products(rows, products).mapInArrow(
+    # The most complete feature tells how many rows there are.
+    together = rows.select("features").coalesce(max(-(-int(present.max()) // SUMMED), 1))
+    judged = summed_products(together, products).mapInArrow(
         judge, "at int, nearest int, pearson double, linked array<int>").collect()
     judged = {r["at"]: r for r in judged}
     group = group_members([(i, j) for i, r in judged.items() for j in r["linked"]], width)
@@ -95,4 +96,4 @@ def redundant_features(rows: DataFrame, apart: tuple[str, ...] = (), limit: floa
         near = None if r is None or r["nearest"] is None else FEATURES[r["nearest"]]
         out.append((name, near, r["pearson"] if near else None, FEATURES[group[i]], int(sizes[group[i]])))
     schema = "feature string, nearest string, pearson double, group_feature string, group_size int"
-    return spark.createDataFrame(out, schema)
+    return rows.sparkSession.createDataFrame(out, schema)
